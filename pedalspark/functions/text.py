@@ -39,8 +39,8 @@ def is_integer_text(c) -> Column:
 def is_decimal_text(c) -> Column:
     """True when the text, trimmed, is a finite decimal number."""
     t = strip_space(c)
-    return t.rlike(DECIMAL_TEXT) & ~F.isnan(F.try_cast(t, "double")) & (
-        F.abs(F.try_cast(t, "double")) < F.lit(float("inf"))
+    return t.rlike(DECIMAL_TEXT) & ~F.isnan(t.try_cast("double")) & (
+        F.abs(t.try_cast("double")) < F.lit(float("inf"))
     )
 
 
@@ -62,7 +62,7 @@ def precipitation_code(value) -> Column:
     t = strip_space(v)
     return (
         F.when(v.isNull() | (v == ""), F.lit(0).cast("long"))
-        .when(t.rlike(INTEGER_TEXT), F.try_cast(t, "long"))
+        .when(t.rlike(INTEGER_TEXT), t.try_cast("long"))
     )
 
 
@@ -75,3 +75,34 @@ def precipitation_label(value) -> Column:
 def thousands(c) -> Column:
     """An integer as decimal text with commas between groups of three digits."""
     return F.format_number(_c(c).cast("long"), 0)
+
+
+def round_half_even_text(x, places: int = 1) -> Column:
+    """A double as text rounded to ``places`` decimals by its exact binary value.
+
+    Exact ties go to the even digit, as C's printf does. Spark's own rounding reads
+    the shortest decimal form instead (0.35 would become 0.4, though the double is
+    just below 0.35), so the product ``x * 10**places`` is computed exactly as a
+    rounded value plus its error term (Dekker's two-product) and the error decides
+    the ties. ``places`` is at most 3, so the scale factor splits exactly.
+    """
+    if not 0 <= places <= 3:
+        raise ValueError("places must be between 0 and 3")
+    scale = float(10 ** places)
+    v = _c(x).cast("double")
+    p = v * F.lit(scale)
+    c = v * F.lit(134217729.0)
+    hi = c - (c - v)
+    lo = v - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    f = F.floor(p)
+    frac = p - f
+    up = (frac > 0.5) | (
+        (frac == 0.5) & ((err > 0) | ((err == 0) & (F.pmod(f, F.lit(2)) == 1)))
+    )
+    k = f + F.when(up, 1).otherwise(0)
+    text = F.format_string(f"%.{places}f", k / F.lit(scale))
+    negative_zero = (k == 0) & (v < 0)
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(
+        negative_zero, F.concat(F.lit("-"), text)
+    ).otherwise(text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalspark.plans import marts, staging
+from pedalspark.plans import marts, quality, serving, staging
 from pedalspark.session import configure
 from pedalspark.sources.tables import read_table
 
@@ -52,3 +52,123 @@ def fct_bike_status(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_bike_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
     return marts.fct_bike_weather_hourly(stg_bike_realtime(spark, root), stg_weather(spark, root))
+
+
+# Dashboard
+
+
+def _fct(spark, root):
+    return fct_bike_status(spark, root)
+
+
+def last_update(spark: SparkSession, root: str) -> DataFrame:
+    return serving.last_update(_fct(spark, root))
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return serving.latest_snapshot(_fct(spark, root))
+
+
+def snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return serving.snapshot_kpis(_fct(spark, root))
+
+
+def latest_issue(spark: SparkSession, root: str) -> DataFrame:
+    return serving.latest_issue(_tables(spark, root, "forecast_items"))
+
+
+def latest_issue_rows(spark: SparkSession, root: str) -> DataFrame:
+    return serving.latest_issue_rows(_tables(spark, root, "forecast_items"))
+
+
+def current_weather(spark: SparkSession, root: str) -> DataFrame:
+    return serving.current_weather(_tables(spark, root, "forecast_items"))
+
+
+def station_map(spark: SparkSession, root: str) -> DataFrame:
+    stg = stg_bike_realtime(spark, root)
+    return serving.station_map(marts.fct_bike_status(stg), marts.dim_station(stg))
+
+
+def monitored_stations(spark: SparkSession, root: str) -> DataFrame:
+    return serving.monitored_stations(station_map(spark, root))
+
+
+def top_congested_stations(spark: SparkSession, root: str, k: int = serving.DEFAULT_TOP_K) -> DataFrame:
+    return serving.top_congested_stations(station_map(spark, root), k)
+
+
+def station_preview(spark: SparkSession, root: str, n: int = serving.DEFAULT_PREVIEW_ROWS) -> DataFrame:
+    return serving.station_preview(station_map(spark, root), n)
+
+
+def _as_of(spark, root, as_of):
+    if as_of is not None:
+        return as_of
+    return default_as_of(_tables(spark, root, "bike_status"))
+
+
+def trailing_24h(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return serving.trailing_24h(fct_bike_weather_hourly(spark, root), _as_of(spark, root, as_of))
+
+
+def wet_hours(spark: SparkSession, root: str) -> DataFrame:
+    return serving.wet_hours(fct_bike_weather_hourly(spark, root))
+
+
+def freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return serving.freshness_status(last_update(spark, root), _as_of(spark, root, as_of))
+
+
+def precipitation_label(spark: SparkSession, root: str) -> DataFrame:
+    return serving.precipitation_labels(_tables(spark, root, "forecast_items"))
+
+
+def kpi_format(spark: SparkSession, root: str) -> DataFrame:
+    items = _tables(spark, root, "forecast_items")
+    return serving.kpi_format(
+        snapshot_kpis(spark, root), monitored_stations(spark, root), serving.current_weather(items)
+    )
+
+
+def dashboard_refresh_parts(spark: SparkSession, root: str, as_of=None) -> serving.DashboardRefresh:
+    stg = stg_bike_realtime(spark, root)
+    items = _tables(spark, root, "forecast_items")
+    return serving.dashboard_refresh(
+        marts.fct_bike_status(stg),
+        marts.dim_station(stg),
+        marts.fct_bike_weather_hourly(stg, staging.stg_weather(items)),
+        items,
+        _as_of(spark, root, as_of),
+    )
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return dashboard_refresh_parts(spark, root, as_of).summary
+
+
+# Data quality
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(stg_bike_realtime(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(stg_bike_realtime(spark, root))
+
+
+def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_non_negative(stg_bike_realtime(spark, root))
+
+
+def check_not_future(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return quality.check_not_future(stg_bike_realtime(spark, root), _as_of(spark, root, as_of))
+
+
+def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return quality.quality_report(stg_bike_realtime(spark, root), _as_of(spark, root, as_of))
+
+
+def forecast_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.forecast_quality_report(_tables(spark, root, "forecast_items"))
