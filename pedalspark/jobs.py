@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalspark.plans import marts, quality, serving, staging
-from pedalspark.session import configure
+from pedalspark.plans import analytics, ingest, marts, quality, reports, serving, staging
+from pedalspark.sinks import writers
+from pedalspark.sources import pages
+from pedalspark.session import configure, ensure_checkpoint_dir, run_dir
 from pedalspark.sources.tables import read_table
 
 
@@ -172,3 +174,177 @@ def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def forecast_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.forecast_quality_report(_tables(spark, root, "forecast_items"))
+
+
+# Landed pages and loads
+
+
+def station_page_status(spark: SparkSession, root: str) -> DataFrame:
+    return pages.station_page_status(_tables(spark, root, "station_pages"))
+
+
+def station_page_ranges(spark: SparkSession, root: str, size: int = ingest.PAGE_SIZE) -> DataFrame:
+    return ingest.station_page_ranges(_tables(spark, root, "station_pages"), size)
+
+
+def missing_station_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.missing_station_pages(_tables(spark, root, "station_pages"))
+
+
+def _writable(spark: SparkSession, name: str) -> str:
+    ensure_checkpoint_dir(spark)
+    return run_dir(spark, name)
+
+
+def station_append_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append every usable landed row to a new raw table and read it back."""
+    target = _writable(spark, "station_append_load") + "/raw"
+    writers.append(ingest.station_append_rows(_tables(spark, root, "station_pages")), target)
+    return spark.read.schema(ingest.station_append_rows(_tables(spark, root, "station_pages")).schema).parquet(target)
+
+
+def station_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed station page idempotently into a new raw table and read it back."""
+    base = _writable(spark, "station_snapshot_load")
+    loader = ingest.StationPageLoader(spark, f"{base}/raw", f"{base}/kept", f"{base}/quarantine")
+    loader.load(_tables(spark, root, "station_pages"))
+    return loader.table()
+
+
+def forecast_page_status(spark: SparkSession, root: str) -> DataFrame:
+    return pages.forecast_page_status(_tables(spark, root, "forecast_pages"))
+
+
+def forecast_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.forecast_payload_rows(_tables(spark, root, "forecast_pages"))
+
+
+def forecast_issue_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed forecast poll idempotently into a new raw table and read it back."""
+    base = _writable(spark, "forecast_issue_load")
+    loader = ingest.ForecastIssueLoader(spark, f"{base}/raw", f"{base}/kept", f"{base}/quarantine")
+    loader.load(_tables(spark, root, "forecast_pages"))
+    return loader.table()
+
+
+def forecast_issue_slot(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.forecast_issue_slot(_tables(spark, root, "forecast_pages"))
+
+
+def forecast_poll_changes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.forecast_poll_changes(_tables(spark, root, "forecast_pages"))
+
+
+def backlog_cast_violations(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.backlog_cast_violations(_tables(spark, root, "bike_backlog"))
+
+
+def backlog_relayout(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the backlog as a typed table partitioned by month and read it back."""
+    target = _writable(spark, "backlog_relayout") + "/bike_history"
+    typed = ingest.backlog_typed(_tables(spark, root, "bike_backlog"))
+    ingest.relayout_by_month(typed, target)
+    return spark.read.schema(typed.schema).parquet(target).select(*typed.columns)
+
+
+def bike_status_monthly_compaction(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Compact closed months of the raw table into a new month-partitioned table and read it back."""
+    target = _writable(spark, "bike_status_monthly_compaction") + "/bike_status_monthly"
+    raw = _tables(spark, root, "bike_status")
+    closed = ingest.closed_months(raw, _as_of(spark, root, as_of))
+    ingest.relayout_by_month(closed, target)
+    return spark.read.schema(closed.schema).parquet(target).select(*closed.columns)
+
+
+# Operational reports
+
+
+def raw_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.raw_duplicate_summary(_tables(spark, root, "bike_status"))
+
+
+def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_load_report(_tables(spark, root, "bike_status"))
+
+
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.snapshot_gaps(_tables(spark, root, "bike_status"))
+
+
+def stale_stations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return reports.stale_stations(_fct(spark, root), _as_of(spark, root, as_of))
+
+
+def fleet_totals_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fleet_totals_by_snapshot(_fct(spark, root))
+
+
+def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw, landing = _tables(spark, root, "bike_status", "station_pages")
+    landed = ingest.typed_station_rows(ingest.station_snapshot_rows(landing))
+    return reports.landing_reconciliation(raw, landed)
+
+
+# Analytics
+
+
+def forecast_wide_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_wide_hourly(stg_weather(spark, root))
+
+
+def _stg_dim_w(spark, root):
+    stg = stg_bike_realtime(spark, root)
+    return stg, marts.dim_station(stg), stg_weather(spark, root)
+
+
+def station_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_weather_hourly(*_stg_dim_w(spark, root))
+
+
+def cell_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cell_hourly_usage(*_stg_dim_w(spark, root))
+
+
+def station_rentals_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_rentals_daily(stg_bike_realtime(spark, root))
+
+
+def rentals_by_rain_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rentals_by_rain_type(fct_bike_weather_hourly(spark, root))
+
+
+def utilization_by_temperature_band(spark: SparkSession, root: str, width: float = analytics.DEFAULT_BAND_WIDTH) -> DataFrame:
+    return analytics.utilization_by_temperature_band(fct_bike_weather_hourly(spark, root), width)
+
+
+def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_revisions(_tables(spark, root, "forecast_items"))
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_history(stg_bike_realtime(spark, root))
+
+
+def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_hourly_profile(_fct(spark, root))
+
+
+def top_congested_stations_daily(spark: SparkSession, root: str, k: int = analytics.DEFAULT_DAILY_TOP_K) -> DataFrame:
+    return analytics.top_congested_stations_daily(_fct(spark, root), k)
+
+
+def station_empty_periods(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_empty_periods(_fct(spark, root))
+
+
+def stations_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    stg = stg_bike_realtime(spark, root)
+    return analytics.stations_per_cell(marts.dim_station(stg), _tables(spark, root, "forecast_items"))
+
+
+def latlon_to_grid(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.latlon_to_grid(_tables(spark, root, "bike_status"))
+
+
+def grid_to_latlon(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.grid_to_latlon(_tables(spark, root, "forecast_items"))

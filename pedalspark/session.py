@@ -55,3 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a writing job."""
     return f"{shared_dir(spark)}/pedalspark/{name}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = f"{shared_dir(spark)}/pedalspark/checkpoints"
+    sc.setCheckpointDir(target)
+    return target
