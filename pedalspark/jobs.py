@@ -11,11 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalspark.plans import analytics, ingest, marts, quality, reports, serving, staging
+from pedalspark.plans import (
+    analytics,
+    estimates,
+    ingest,
+    marts,
+    models,
+    quality,
+    refresh,
+    reports,
+    serving,
+    staging,
+)
 from pedalspark.sinks import writers
 from pedalspark.sources import pages
 from pedalspark.session import configure, ensure_checkpoint_dir, run_dir
-from pedalspark.sources.tables import read_table
+from pedalspark.sources.tables import read_table, table_path
+from pedalspark.streaming import feeds
 
 
 def _tables(spark: SparkSession, root: str, *names: str):
@@ -348,3 +360,105 @@ def latlon_to_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_to_latlon(spark: SparkSession, root: str) -> DataFrame:
     return analytics.grid_to_latlon(_tables(spark, root, "forecast_items"))
+
+
+# Streams: each job runs its stream over the landed table until it is drained
+# (an available-now trigger) and returns the resulting table.
+
+
+def _landing(root: str, name: str) -> str:
+    """The landed table as a stream source path.
+
+    A file stream source lists a folder or a glob; the one-character class makes
+    the table's own file a glob that matches nothing else.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = _writable(spark, "stream_station_refresh")
+    paths = feeds.StationRefreshPaths(
+        raw=f"{base}/raw", kept=f"{base}/kept", quarantine=f"{base}/quarantine",
+        marts=f"{base}/marts", checkpoint=f"{base}/_checkpoint",
+    )
+    items = _tables(spark, root, "forecast_items")
+    feeds.stream_station_refresh(spark, _landing(root, "station_pages"), items, paths).awaitTermination()
+    return ingest.read_raw_station_table(spark, paths.raw)
+
+
+def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = _writable(spark, "stream_forecast_ingest")
+    feeds.stream_forecast_ingest(
+        spark, _landing(root, "forecast_pages"), f"{base}/raw", f"{base}/kept",
+        f"{base}/quarantine", f"{base}/_checkpoint",
+    ).awaitTermination()
+    return ingest.read_raw_forecast_table(spark, f"{base}/raw")
+
+
+def stream_snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = _writable(spark, "stream_snapshot_kpis")
+    feeds.stream_snapshot_kpis(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
+    return feeds.read_snapshot_kpis(spark, base)
+
+
+def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = _writable(spark, "stream_hourly_rentals")
+    feeds.stream_hourly_rentals(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/hourly_rentals")
+
+
+def stream_late_pages(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    base = _writable(spark, "stream_late_pages")
+    feeds.stream_late_pages(
+        spark, _landing(root, "station_pages"), f"{base}/late_pages", f"{base}/_checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{base}/late_pages")
+
+
+# The ten-minute rebuild
+
+
+def bike_mart_refresh(spark: SparkSession, root: str, as_of=None, raise_on_failure: bool = False) -> DataFrame:
+    """Rebuild staging and the three marts into a new folder and return the check report."""
+    base = _writable(spark, "bike_mart_refresh")
+    raw, items = _tables(spark, root, "bike_status", "forecast_items")
+    return refresh.bike_mart_refresh(
+        spark, raw, items, refresh.MartPaths.under(base), as_of, raise_on_failure
+    )
+
+
+# Estimates and models
+
+
+def hourly_active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.hourly_active_stations_approx(stg_bike_realtime(spark, root))
+
+
+def load_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.load_rate_quantiles_approx(_fct(spark, root))
+
+
+def congestion_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.congestion_heavy_hitters(_fct(spark, root))
+
+
+def rentals_weather_regression(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.rentals_weather_regression(fct_bike_weather_hourly(spark, root))
+
+
+def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.hourly_demand_model(fct_bike_weather_hourly(spark, root), stg_weather(spark, root))
+
+
+def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.station_usage_clusters(_fct(spark, root))
+
+
+def station_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.station_availability_forecast(*_stg_dim_w(spark, root))
