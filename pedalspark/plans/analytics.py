@@ -405,3 +405,34 @@ GRID_TO_LATLON_SQL = f"""
 SELECT nx, ny, {_inverse_sql()}
 FROM (SELECT DISTINCT nx, ny FROM forecast_items WHERE nx IS NOT NULL AND ny IS NOT NULL)
 """
+
+
+STATION_HISTORY_SQL = f"""
+WITH stg AS ({STG_BIKE_REALTIME_SQL}),
+i AS (SELECT station_id, created_at, station_name, latitude, longitude FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id, created_at ORDER BY station_name ASC NULLS LAST,
+               latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+        FROM stg WHERE station_id IS NOT NULL) WHERE rn = 1),
+c AS (SELECT *, CASE WHEN row_number() OVER w > 1
+                      AND lag(station_name) OVER w IS NOT DISTINCT FROM station_name
+                      AND lag(latitude) OVER w IS NOT DISTINCT FROM latitude
+                      AND lag(longitude) OVER w IS NOT DISTINCT FROM longitude THEN 0 ELSE 1 END AS chg,
+             lead(created_at) OVER w AS nxt
+      FROM i WINDOW w AS (PARTITION BY station_id ORDER BY created_at)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY station_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS run FROM c)
+SELECT station_id, min(created_at) AS valid_from, arg_max_null(nxt, created_at) AS valid_to,
+       any_value(station_name) AS station_name, any_value(latitude) AS latitude,
+       any_value(longitude) AS longitude, count(*) AS readings
+FROM r GROUP BY station_id, run
+"""
+
+STATION_EMPTY_PERIODS_SQL = f"""
+WITH i AS (SELECT station_id, created_at, max(bike_count) AS b FROM ({FCT_BIKE_STATUS_SQL}) GROUP BY ALL),
+s AS (SELECT *, CASE WHEN b = 0 THEN 'empty' WHEN b > 0 THEN 'occupied' ELSE 'unknown' END AS state FROM i),
+c AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(state) OVER w = state THEN 0 ELSE 1 END AS chg,
+             lead(created_at) OVER w AS nxt
+      FROM s WINDOW w AS (PARTITION BY station_id ORDER BY created_at)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY station_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS run FROM c)
+SELECT station_id, min(created_at) AS started_at, arg_max_null(nxt, created_at) AS ended_at, count(*) AS readings
+FROM r WHERE state = 'empty' GROUP BY station_id, run
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from pedalspark.functions.measures import is_full
 from pedalspark.functions.timeslots import hour_bucket
+from pedalspark.plans.marts import FCT_BIKE_STATUS_SQL
 
 #: Relative standard error of the distinct-station sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -116,3 +117,12 @@ def solve_normal_equations(xtx_sums: dict, xty: list, names: list[str]) -> np.nd
         i, j = names.index(a), names.index(b)
         xtx[i, j] = xtx[j, i] = v or 0.0
     return np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ np.array([v or 0.0 for v in xty])
+
+
+CONGESTION_HEAVY_HITTERS_APPROX_SQL = f"""
+WITH f AS (SELECT station_id FROM ({FCT_BIKE_STATUS_SQL})
+           WHERE rack_count > 0 AND bike_count >= rack_count),
+c AS (SELECT station_id, count(*) AS n FROM f GROUP BY 1)
+SELECT station_id, CAST(n AS DOUBLE) AS est_full FROM c
+WHERE n >= (SELECT count(*) FROM f) * {HEAVY_SHARE}
+"""

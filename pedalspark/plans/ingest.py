@@ -599,3 +599,45 @@ BIKE_STATUS_MONTHLY_COMPACTION_SQL = """
 SELECT *, strftime(execution_date, '%Y-%m') AS month FROM bike_status
 WHERE execution_date < date_trunc('month', (SELECT max(execution_date) FROM bike_status))
 """
+
+#: The raw rows of loading every landed station body into an empty table, in DuckDB.
+STATION_SNAPSHOT_ROWS_SQL = f"""
+WITH s AS ({STATION_PAGE_STATUS_SQL}),
+b AS (SELECT p.*, row_number() OVER (PARTITION BY p.feed, p.snapshot_at, p.page_start
+                                     ORDER BY p.fetched_at DESC, p.page_id DESC) AS rn
+      FROM station_pages p JOIN s USING (page_id) WHERE s.status = 'ok'),
+k AS (SELECT * FROM b WHERE rn = 1),
+l AS (SELECT * FROM k WHERE EXISTS (SELECT 1 FROM k k1 WHERE k1.feed = k.feed
+                                    AND k1.snapshot_at = k.snapshot_at AND k1.page_start = 1)),
+e AS (SELECT l.feed, l.snapshot_at, unnest(json_extract(body, '$.rentBikeStatus.row[*]')) AS r FROM l)
+SELECT feed, json_extract_string(r, '$.stationId') AS station_id,
+       json_extract_string(r, '$.stationName') AS station_name, json_extract_string(r, '$.rackTotCnt') AS rack_cnt,
+       json_extract_string(r, '$.parkingBikeTotCnt') AS bike_cnt, json_extract_string(r, '$.shared') AS shared,
+       json_extract_string(r, '$.stationLatitude') AS latitude, json_extract_string(r, '$.stationLongitude') AS longitude,
+       snapshot_at AS execution_date
+FROM e
+"""
+
+#: The same rows cast strictly to the typed raw bike columns.
+LANDED_STATUS_SQL = f"""
+SELECT CAST(rack_cnt AS INTEGER) AS rack_cnt, station_name, CAST(bike_cnt AS INTEGER) AS bike_cnt,
+       CAST(shared AS INTEGER) AS shared, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
+       station_id, execution_date, feed
+FROM ({STATION_SNAPSHOT_ROWS_SQL})
+"""
+
+FORECAST_POLL_CHANGES_SQL = f"""
+WITH s AS ({FORECAST_PAGE_STATUS_SQL}),
+i AS ({FORECAST_ITEMS_SQL}),
+pl AS (SELECT page_id, list(struct_pack(base_date, base_time, fcst_date, fcst_time, category, fcst_value, nx, ny)
+                            ORDER BY base_date, base_time, fcst_date, fcst_time, category, fcst_value, nx, ny) AS payload
+       FROM i GROUP BY page_id),
+p AS (SELECT f.nx, f.ny, f.base_date, f.base_time, f.polled_at, s.status, pl.payload
+      FROM forecast_pages f JOIN s USING (page_id) LEFT JOIN pl USING (page_id))
+SELECT nx, ny, base_date, base_time, count(*) AS polls, count(*) FILTER (WHERE status = 'ok') AS usable,
+       count(DISTINCT payload) FILTER (WHERE status = 'ok') AS distinct_payloads,
+       count(DISTINCT payload) FILTER (WHERE status = 'ok') > 1 AS changed,
+       min(polled_at) FILTER (WHERE status = 'ok') AS first_polled,
+       max(polled_at) FILTER (WHERE status = 'ok') AS last_polled
+FROM p GROUP BY nx, ny, base_date, base_time
+"""

@@ -180,3 +180,21 @@ def landing_reconciliation(raw: DataFrame, landed_typed: DataFrame) -> DataFrame
     return out.where((F.col("raw_rows") > 0) & (F.col("landed_rows") > 0)).withColumn(
         "match", (F.col("only_raw") == 0) & (F.col("only_landed") == 0)
     )
+
+
+def _landing_reconciliation_sql() -> str:
+    from pedalspark.plans.ingest import LANDED_STATUS_SQL
+
+    cols = "station_id, station_name, rack_cnt, bike_cnt, shared, latitude, longitude, execution_date"
+    return f"""
+WITH u AS (SELECT {cols}, 1 AS a, 0 AS b FROM bike_status UNION ALL
+           SELECT {cols}, 0, 1 FROM ({LANDED_STATUS_SQL})),
+g AS (SELECT {cols}, sum(a) AS a, sum(b) AS b FROM u GROUP BY ALL),
+e AS (SELECT execution_date, CAST(sum(a) AS BIGINT) AS raw_rows, CAST(sum(b) AS BIGINT) AS landed_rows,
+             CAST(sum(a - least(a, b)) AS BIGINT) AS only_raw, CAST(sum(b - least(a, b)) AS BIGINT) AS only_landed
+      FROM g GROUP BY execution_date)
+SELECT *, only_raw = 0 AND only_landed = 0 AS match FROM e WHERE raw_rows > 0 AND landed_rows > 0
+"""
+
+
+LANDING_RECONCILIATION_SQL = _landing_reconciliation_sql()
