@@ -28,9 +28,9 @@ from pedalspark.sources.pages import (
     FORECAST_FIELDS,
     STATION_FIELDS,
     _integer,
-    forecast_page,
+    decode_forecast_pages,
     forecast_page_status,
-    station_page,
+    decode_station_pages,
     station_page_status,
 )
 
@@ -90,9 +90,7 @@ def _station_columns(rows_col: str = "r"):
 
 def station_append_rows(pages: DataFrame) -> DataFrame:
     """Every row of every usable body, re-deliveries included, stamped with the load time."""
-    p = pages.select(
-        "page_id", "feed", "snapshot_at", station_page(F.col("body")).alias("p")
-    ).where(F.col("p.status") == "ok")
+    p = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "body")).where(F.col("p.status") == "ok")
     return p.select("page_id", "feed", "snapshot_at", F.explode("p.rows").alias("r")).select(
         "page_id",
         "feed",
@@ -182,10 +180,7 @@ class StationPageLoader:
 
     def load(self, pages: DataFrame) -> bool:
         """Load one batch of landed bodies; returns whether any snapshot was (re)written."""
-        decoded = pages.select(
-            "page_id", "feed", "snapshot_at", "page_start", "fetched_at",
-            station_page(F.col("body")).alias("p"),
-        )
+        decoded = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "page_start", "fetched_at", "body"))
         decoded = _checkpointed(decoded)
         self._report(decoded)
         new = decoded.where(F.col("p.status") == "ok").select(
@@ -259,7 +254,7 @@ class StationPageLoader:
 
 def forecast_payload_rows(pages: DataFrame) -> DataFrame:
     """Every item of every usable forecast body, with page_id and polled_at."""
-    p = pages.select("page_id", "polled_at", forecast_page(F.col("body")).alias("p")).where(
+    p = decode_forecast_pages(pages.select("page_id", "polled_at", "body")).where(
         F.col("p.status") == "ok"
     )
     return p.select("page_id", "polled_at", F.explode("p.items").alias("i")).select(
@@ -330,7 +325,7 @@ class ForecastIssueLoader:
 
     def load(self, pages: DataFrame) -> bool:
         decoded = _checkpointed(
-            pages.select("page_id", "polled_at", forecast_page(F.col("body")).alias("p"))
+            decode_forecast_pages(pages.select("page_id", "polled_at", "body"))
         )
         if self.quarantine_path:
             bad = decoded.where(F.col("p.status").isin("malformed", "no_items")).select(
@@ -394,9 +389,7 @@ def forecast_poll_changes(pages: DataFrame) -> DataFrame:
     Two usable bodies are equal when their items form the same multiset; the
     items are sorted inside each body, so the comparison is a plain distinct count.
     """
-    decoded = pages.select(
-        "nx", "ny", "base_date", "base_time", "polled_at", forecast_page(F.col("body")).alias("p")
-    )
+    decoded = decode_forecast_pages(pages.select("nx", "ny", "base_date", "base_time", "polled_at", "body"))
     usable = F.col("p.status") == "ok"
     payload = F.when(usable, F.array_sort(F.transform("p.items", lambda x: F.struct(
         *[x[src].alias(dst) for src, dst in FORECAST_FIELDS],
@@ -483,10 +476,7 @@ def station_snapshot_rows(pages: DataFrame) -> DataFrame:
     The same selection as :class:`StationPageLoader`, as one plan without writing:
     per page the latest usable body, and only snapshots whose first page is kept.
     """
-    p = pages.select(
-        "page_id", "feed", "snapshot_at", "page_start", "fetched_at",
-        station_page(F.col("body")).alias("p"),
-    ).where(F.col("p.status") == "ok")
+    p = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "page_start", "fetched_at", "body")).where(F.col("p.status") == "ok")
     kept = p.groupBy("feed", "snapshot_at", "page_start").agg(
         F.max_by(F.col("p.rows"), F.struct("fetched_at", "page_id")).alias("rows")
     )

@@ -36,44 +36,55 @@ def _integer(text: Column, dtype: str = "int") -> Column:
     return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(text).try_cast(dtype))
 
 
-def station_page(body: Column) -> Column:
-    """Classify and decode one station-feed body.
+def decode_station_pages(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``p``, the classification and decoded rows of each station-feed body.
 
-    Returns ``struct<status, warned, code, message, total, row_count, rows>``:
+    ``p`` is ``struct<status, warned, code, message, total, row_count, rows>``:
     status is 'malformed' (NULL or not one JSON document), 'no_envelope' (no
     object member rentBikeStatus), 'no_rows' (no array member row) or 'ok'. code
     and message come from the top-level RESULT only; warned is true when that
-    code exists and is not INFO-000. rows is the decoded row array for 'ok' bodies.
+    code exists and is not INFO-000. rows is the decoded row array of 'ok' bodies.
+
+    Each level is parsed once, in its own projection, so no parse is repeated for
+    the several fields that read it.
     """
-    top = F.from_json(body, _TOP, _PERMISSIVE)
-    malformed = body.isNull() | top.isNull() | top["_corrupt"].isNotNull()
-    env_text = top["rentBikeStatus"]
-    has_env = ~malformed & _is_object(env_text)
-    env = F.from_json(F.when(has_env, env_text), _ENVELOPE)
-    has_rows = has_env & _is_array(env["row"])
-    result = F.from_json(F.when(~malformed & _is_object(top["RESULT"]), top["RESULT"]), _RESULT)
-    code = result["CODE"]
+    top = pages.withColumn("_top", F.from_json(F.col(body), _TOP, _PERMISSIVE))
+    malformed = F.col(body).isNull() | F.col("_top").isNull() | F.col("_top._corrupt").isNotNull()
+    lvl1 = top.withColumn("_bad", malformed).withColumn(
+        "_has_env", ~F.col("_bad") & _is_object(F.col("_top.rentBikeStatus"))
+    )
+    lvl2 = lvl1.withColumn(
+        "_env", F.from_json(F.when(F.col("_has_env"), F.col("_top.rentBikeStatus")), _ENVELOPE)
+    ).withColumn(
+        "_res",
+        F.from_json(F.when(~F.col("_bad") & _is_object(F.col("_top.RESULT")), F.col("_top.RESULT")), _RESULT),
+    )
+    lvl3 = lvl2.withColumn("_has_rows", F.col("_has_env") & _is_array(F.col("_env.row"))).withColumn(
+        "_rows", F.from_json(F.when(F.col("_has_env") & _is_array(F.col("_env.row")), F.col("_env.row")),
+                             T.ArrayType(STATION_ROW))
+    )
     status = (
-        F.when(malformed, "malformed")
-        .when(~has_env, "no_envelope")
-        .when(~has_rows, "no_rows")
+        F.when(F.col("_bad"), "malformed")
+        .when(~F.col("_has_env"), "no_envelope")
+        .when(~F.col("_has_rows"), "no_rows")
         .otherwise("ok")
     )
-    rows = F.from_json(F.when(has_rows, env["row"]), T.ArrayType(STATION_ROW))
-    return F.struct(
+    code = F.col("_res.CODE")
+    out = lvl3.withColumn("p", F.struct(
         status.alias("status"),
         F.coalesce(code != STATION_OK_CODE, F.lit(False)).alias("warned"),
         code.alias("code"),
-        result["MESSAGE"].alias("message"),
-        F.when(has_env, _integer(env["list_total_count"])).alias("total"),
-        F.when(has_rows, F.size(rows)).cast("int").alias("row_count"),
-        rows.alias("rows"),
-    )
+        F.col("_res.MESSAGE").alias("message"),
+        F.when(F.col("_has_env"), _integer(F.col("_env.list_total_count"))).alias("total"),
+        F.when(F.col("_has_rows"), F.size("_rows")).cast("int").alias("row_count"),
+        F.col("_rows").alias("rows"),
+    ))
+    return out.drop("_top", "_bad", "_has_env", "_env", "_res", "_has_rows", "_rows")
 
 
 def station_page_status(pages: DataFrame) -> DataFrame:
     """One row per landed station body: its status, result code, total and row count."""
-    p = pages.select("page_id", "feed", "snapshot_at", "page_start", station_page(F.col("body")).alias("p"))
+    p = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "page_start", "body"))
     return p.select(
         "page_id", "feed", "snapshot_at", "page_start",
         "p.status", "p.warned", "p.code", "p.message", "p.total", "p.row_count",
@@ -99,9 +110,7 @@ def station_rows(pages: DataFrame, provenance=("page_id", "feed", "snapshot_at",
     Values stay text as delivered; missing fields are NULL and unknown fields are
     dropped. ``execution_date`` is the body's snapshot time.
     """
-    p = pages.select(*provenance, station_page(F.col("body")).alias("p")).where(
-        F.col("p.status") == "ok"
-    )
+    p = decode_station_pages(pages.select(*provenance, "body")).where(F.col("p.status") == "ok")
     exploded = p.select(*provenance, F.explode("p.rows").alias("r"))
     return exploded.select(
         *provenance,
@@ -113,41 +122,42 @@ def station_rows(pages: DataFrame, provenance=("page_id", "feed", "snapshot_at",
 _FC_TOP = "response STRING, _corrupt STRING"
 
 
-def forecast_page(body: Column) -> Column:
-    """Classify and decode one forecast body.
+def decode_forecast_pages(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``p``, the classification and decoded items of each forecast body.
 
-    Returns ``struct<status, result_code, item_count, items>``: status is
+    ``p`` is ``struct<status, result_code, item_count, items>``: status is
     'malformed', 'no_items' (response.body.items.item is not an array), 'empty'
-    or 'ok'.
+    or 'ok'. The item array is located with one JSON-path lookup and parsed once.
     """
-    top = F.from_json(body, _FC_TOP, _PERMISSIVE)
-    malformed = body.isNull() | top.isNull() | top["_corrupt"].isNotNull()
-    resp_text = F.when(~malformed & _is_object(top["response"]), top["response"])
-    resp = F.from_json(resp_text, "header STRING, body STRING")
-    header = F.from_json(F.when(_is_object(resp["header"]), resp["header"]), "resultCode STRING")
-    inner = F.from_json(F.when(_is_object(resp["body"]), resp["body"]), "items STRING")
-    items_obj = F.from_json(F.when(_is_object(inner["items"]), inner["items"]), "item STRING")
-    item_text = items_obj["item"]
-    is_array = _is_array(item_text)
-    items = F.from_json(F.when(is_array, item_text), T.ArrayType(FORECAST_ITEM))
-    n = F.size(items)
+    top = pages.withColumn("_top", F.from_json(F.col(body), _FC_TOP, _PERMISSIVE))
+    malformed = F.col(body).isNull() | F.col("_top").isNull() | F.col("_top._corrupt").isNotNull()
+    lvl1 = top.withColumn("_bad", malformed).withColumn(
+        "_item_text", F.when(~F.col("_bad"), F.get_json_object(F.col(body), "$.response.body.items.item"))
+    ).withColumn(
+        "_code", F.when(~F.col("_bad"), F.get_json_object(F.col(body), "$.response.header.resultCode"))
+    )
+    lvl2 = lvl1.withColumn("_is_array", _is_array(F.col("_item_text"))).withColumn(
+        "_items", F.from_json(F.when(_is_array(F.col("_item_text")), F.col("_item_text")), T.ArrayType(FORECAST_ITEM))
+    )
+    n = F.size("_items")
     status = (
-        F.when(malformed, "malformed")
-        .when(~is_array, "no_items")
+        F.when(F.col("_bad"), "malformed")
+        .when(~F.col("_is_array"), "no_items")
         .when(n == 0, "empty")
         .otherwise("ok")
     )
-    return F.struct(
+    out = lvl2.withColumn("p", F.struct(
         status.alias("status"),
-        header["resultCode"].alias("result_code"),
-        F.when(is_array, n).cast("int").alias("item_count"),
-        items.alias("items"),
-    )
+        F.col("_code").alias("result_code"),
+        F.when(F.col("_is_array"), n).cast("int").alias("item_count"),
+        F.col("_items").alias("items"),
+    ))
+    return out.drop("_top", "_bad", "_item_text", "_code", "_is_array", "_items")
 
 
 def forecast_page_status(pages: DataFrame) -> DataFrame:
     """One row per landed forecast body with its status, result code and item count."""
-    p = pages.select("page_id", "nx", "ny", "base_date", "base_time", forecast_page(F.col("body")).alias("p"))
+    p = decode_forecast_pages(pages.select("page_id", "nx", "ny", "base_date", "base_time", "body"))
     return p.select(
         "page_id", "nx", "ny", "base_date", "base_time", "p.status", "p.result_code", "p.item_count"
     )
@@ -170,9 +180,7 @@ def forecast_rows(pages: DataFrame, provenance=("page_id", "polled_at")) -> Data
     Adds ``_pos`` (the item's position in its body) so that loaders can find the
     first item, which names the body's issue and cell.
     """
-    p = pages.select(*provenance, forecast_page(F.col("body")).alias("p")).where(
-        F.col("p.status") == "ok"
-    )
+    p = decode_forecast_pages(pages.select(*provenance, "body")).where(F.col("p.status") == "ok")
     exploded = p.select(*provenance, F.posexplode("p.items").alias("_pos", "i"))
     return exploded.select(
         *provenance,
