@@ -31,6 +31,8 @@ from pedalspark.sources.pages import (
     decode_forecast_pages,
     forecast_page_status,
     decode_station_pages,
+    explode_decoded,
+    forecast_rows,
     station_page_status,
 )
 
@@ -48,13 +50,21 @@ def station_page_ranges(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     The total comes from the latest-fetched first page whose envelope was read
     (status 'ok' or 'no_rows'); the first range is always (1, size).
     """
-    status = station_page_status(pages).join(
-        pages.select("page_id", "fetched_at"), "page_id"
+    first = decode_station_pages(
+        pages.where(F.col("page_start") == 1).select("page_id", "feed", "snapshot_at", "fetched_at", "body")
+    )
+    read = F.col("p.status").isin("ok", "no_rows")
+    # Conditions on the decoded status stay inside the aggregate: a filter on
+    # them would be pushed below the decoding and repeat its parses.
+    totals = (
+        first.groupBy("feed", "snapshot_at")
+        .agg(
+            F.count_if(read).alias("n"),
+            F.max_by(F.col("p.total"), F.when(read, F.struct("fetched_at", "page_id"))).alias("total"),
+        )
+        .where(F.col("n") > 0)
+        .select("feed", "snapshot_at", F.coalesce("total", F.lit(0)).alias("total"))
     )
-    first = status.where((F.col("page_start") == 1) & F.col("status").isin("ok", "no_rows"))
-    totals = first.groupBy("feed", "snapshot_at").agg(
-        F.max_by(F.col("total"), F.struct("fetched_at", "page_id")).alias("total")
-    ).withColumn("total", F.coalesce("total", F.lit(0)))
     starts = F.sequence(F.lit(1), F.greatest(F.col("total"), F.lit(1)), F.lit(size))
     ranges = totals.select("feed", "snapshot_at", "total", F.posexplode(starts).alias("i", "page_start"))
     return ranges.select(
@@ -73,8 +83,12 @@ def station_page_ranges(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 def missing_station_pages(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Required ranges with no usable ('ok') body of the same feed, snapshot and start."""
     ranges = station_page_ranges(pages, size)
-    covered = station_page_status(pages).where(F.col("status") == "ok").select(
-        "feed", "snapshot_at", "page_start"
+    covered = (
+        decode_station_pages(pages.select("feed", "snapshot_at", "page_start", "body"))
+        .groupBy("feed", "snapshot_at", "page_start")
+        .agg(F.count_if(F.col("p.status") == "ok").alias("n_ok"))
+        .where(F.col("n_ok") > 0)
+        .select("feed", "snapshot_at", "page_start")
     )
     return ranges.join(covered, ["feed", "snapshot_at", "page_start"], "left_anti").select(
         "feed", "snapshot_at", "page_no", "page_start", "page_end"
@@ -90,8 +104,8 @@ def _station_columns(rows_col: str = "r"):
 
 def station_append_rows(pages: DataFrame) -> DataFrame:
     """Every row of every usable body, re-deliveries included, stamped with the load time."""
-    p = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "body")).where(F.col("p.status") == "ok")
-    return p.select("page_id", "feed", "snapshot_at", F.explode("p.rows").alias("r")).select(
+    decoded = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "body"))
+    return explode_decoded(decoded, "p.rows", "r", ["page_id", "feed", "snapshot_at"]).select(
         "page_id",
         "feed",
         *_station_columns(),
@@ -254,16 +268,7 @@ class StationPageLoader:
 
 def forecast_payload_rows(pages: DataFrame) -> DataFrame:
     """Every item of every usable forecast body, with page_id and polled_at."""
-    p = decode_forecast_pages(pages.select("page_id", "polled_at", "body")).where(
-        F.col("p.status") == "ok"
-    )
-    return p.select("page_id", "polled_at", F.explode("p.items").alias("i")).select(
-        "page_id",
-        "polled_at",
-        *[F.col(f"i.{src}").alias(dst) for src, dst in FORECAST_FIELDS],
-        _integer(F.col("i.nx")).alias("nx"),
-        _integer(F.col("i.ny")).alias("ny"),
-    )
+    return forecast_rows(pages, ("page_id", "polled_at"))
 
 
 RAW_FORECAST_COLUMNS = [
@@ -476,14 +481,22 @@ def station_snapshot_rows(pages: DataFrame) -> DataFrame:
     The same selection as :class:`StationPageLoader`, as one plan without writing:
     per page the latest usable body, and only snapshots whose first page is kept.
     """
-    p = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "page_start", "fetched_at", "body")).where(F.col("p.status") == "ok")
-    kept = p.groupBy("feed", "snapshot_at", "page_start").agg(
-        F.max_by(F.col("p.rows"), F.struct("fetched_at", "page_id")).alias("rows")
+    decoded = decode_station_pages(
+        pages.select("page_id", "feed", "snapshot_at", "page_start", "fetched_at", "body")
+    )
+    ok = F.col("p.status") == "ok"
+    kept = (
+        decoded.groupBy("feed", "snapshot_at", "page_start")
+        .agg(
+            F.count_if(ok).alias("n_ok"),
+            F.max_by(F.col("p.rows"), F.when(ok, F.struct("fetched_at", "page_id"))).alias("rows"),
+        )
+        .where(F.col("n_ok") > 0)
     )
     loaded = kept.join(
         kept.where(F.col("page_start") == 1).select("feed", "snapshot_at"), ["feed", "snapshot_at"], "left_semi"
     )
-    return loaded.select("feed", "snapshot_at", F.explode("rows").alias("r")).select(
+    return explode_decoded(loaded, "rows", "r", ["feed", "snapshot_at"]).select(
         "feed", *_station_columns(), F.col("snapshot_at").alias("execution_date")
     )
 

@@ -79,7 +79,7 @@ def decode_station_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         F.when(F.col("_has_rows"), F.size("_rows")).cast("int").alias("row_count"),
         F.col("_rows").alias("rows"),
     ))
-    return out.drop("_top", "_bad", "_has_env", "_env", "_res", "_has_rows", "_rows")
+    return out.drop("_top", "_bad", "_has_env", "_env", "_res", "_has_rows", "_rows", body)
 
 
 def station_page_status(pages: DataFrame) -> DataFrame:
@@ -104,14 +104,26 @@ STATION_FIELDS = [
 RAW_TEXT_COLUMNS = [name for _, name in STATION_FIELDS]
 
 
+def explode_decoded(decoded: DataFrame, array_col: str, alias: str, keep) -> DataFrame:
+    """One row per element of a decoded array; bodies without one give no rows.
+
+    The array is NULL unless the body is usable, so no status filter is needed.
+    A filter above the decoding would be pushed below it by the optimizer, which
+    inlines (and repeats) every parse it references; ``posexplode_outer`` infers
+    no such filter, and the position test runs after the generator.
+    """
+    exploded = decoded.select(*keep, F.posexplode_outer(array_col).alias("_pos", alias))
+    return exploded.where(F.col("_pos").isNotNull()).drop("_pos")
+
+
 def station_rows(pages: DataFrame, provenance=("page_id", "feed", "snapshot_at", "page_start", "fetched_at")) -> DataFrame:
     """Every row element of every 'ok' station body, renamed to the raw columns.
 
     Values stay text as delivered; missing fields are NULL and unknown fields are
     dropped. ``execution_date`` is the body's snapshot time.
     """
-    p = decode_station_pages(pages.select(*provenance, "body")).where(F.col("p.status") == "ok")
-    exploded = p.select(*provenance, F.explode("p.rows").alias("r"))
+    decoded = decode_station_pages(pages.select(*provenance, "body"))
+    exploded = explode_decoded(decoded, "p.rows", "r", provenance)
     return exploded.select(
         *provenance,
         *[F.col(f"r.{src}").alias(dst) for src, dst in STATION_FIELDS],
@@ -152,7 +164,7 @@ def decode_forecast_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         F.when(F.col("_is_array"), n).cast("int").alias("item_count"),
         F.col("_items").alias("items"),
     ))
-    return out.drop("_top", "_bad", "_item_text", "_code", "_is_array", "_items")
+    return out.drop("_top", "_bad", "_item_text", "_code", "_is_array", "_items", body)
 
 
 def forecast_page_status(pages: DataFrame) -> DataFrame:
@@ -175,19 +187,14 @@ FORECAST_FIELDS = [
 
 
 def forecast_rows(pages: DataFrame, provenance=("page_id", "polled_at")) -> DataFrame:
-    """Every item of every 'ok' forecast body as the eight raw forecast columns.
-
-    Adds ``_pos`` (the item's position in its body) so that loaders can find the
-    first item, which names the body's issue and cell.
-    """
-    p = decode_forecast_pages(pages.select(*provenance, "body")).where(F.col("p.status") == "ok")
-    exploded = p.select(*provenance, F.posexplode("p.items").alias("_pos", "i"))
+    """Every item of every 'ok' forecast body as the eight raw forecast columns."""
+    decoded = decode_forecast_pages(pages.select(*provenance, "body"))
+    exploded = explode_decoded(decoded, "p.items", "i", provenance)
     return exploded.select(
         *provenance,
         *[F.col(f"i.{src}").alias(dst) for src, dst in FORECAST_FIELDS],
         _integer(F.col("i.nx")).alias("nx"),
         _integer(F.col("i.ny")).alias("ny"),
-        "_pos",
     )
 
 
