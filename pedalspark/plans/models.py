@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalspark.plans.analytics import station_cells
 from pedalspark.plans.marts import weather_wide
+from pedalspark.session import ensure_checkpoint_dir
 
 WEATHER = ["temp", "rain_type", "rain_prob", "humidity"]
 DEFAULT_CLUSTERS = 4
@@ -28,6 +29,16 @@ def _wet(c="rain_type"):
     return F.when(F.col(c) > 0, 1.0).otherwise(0.0)
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write a training frame once to the shared checkpoint folder.
+
+    Estimators pass over their input several times; reading a checkpoint avoids
+    recomputing the feature plan on every pass and survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def hourly_demand_model(hourly: DataFrame, stg_w: DataFrame) -> DataFrame:
     """Fit hourly rentals on forecast weather and hour of day, then score every forecast hour.
 
@@ -35,6 +46,7 @@ def hourly_demand_model(hourly: DataFrame, stg_w: DataFrame) -> DataFrame:
     hours (in-sample, beside the observed value) and the forecast hours after the
     last observed hour (``is_future``), which is what planners look at.
     """
+    hourly = _materialised(hourly)
     train = hourly.where(
         F.col("temp").isNotNull() & F.col("rain_prob").isNotNull() & F.col("humidity").isNotNull()
     ).select(
@@ -88,10 +100,10 @@ def station_usage_clusters(fct: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFra
     profile = per_hour.groupBy("station_id").pivot("h", list(range(24))).agg(F.first("fill"))
     hours = [str(h) for h in range(24)]
     profile = profile.join(overall, "station_id").where(F.col("mean_fill").isNotNull())
-    filled = profile.select(
+    filled = _materialised(profile.select(
         "station_id", "mean_fill",
         *[F.coalesce(F.col(h), F.col("mean_fill")).alias(f"h{h}") for h in hours],
-    )
+    ))
     if filled.isEmpty():
         return filled.select(
             "station_id", F.lit(None).cast("int").alias("cluster"), "mean_fill",
@@ -150,10 +162,11 @@ def station_availability_forecast(
             F.coalesce(F.col("racks").cast("double"), F.lit(0.0)).alias("racks_d"),
         )
     )
+    base = _materialised(base)
     later = inst.select(
         "station_id", (F.col("created_at") - shift).alias("created_at"), F.col("bikes").alias("label")
     )
-    train = base.join(later, ["station_id", "created_at"], "inner")
+    train = _materialised(base.join(later, ["station_id", "created_at"], "inner"))
     features = ["bikes", "change", "racks_d", "hour_sin", "hour_cos", "temp", "wet", "rain_prob"]
     newest = base.withColumn(
         "rn", F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("created_at").desc()))
