@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _asc_nulls_last_key(cols: Sequence[str]) -> list[Column]:
@@ -25,6 +26,31 @@ def _asc_nulls_last_key(cols: Sequence[str]) -> list[Column]:
     return out
 
 
+#: Packing of (instant, value) into one decimal: micros * 10**10 + value slot.
+_VALUE_SLOTS = 10**10
+_VALUE_OFFSET = 2**31
+_NULL_SLOT = _VALUE_SLOTS - 1
+
+
+def _last_value_packed(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
+    """The value of the last row per (key, bucket) via one hash-aggregatable maximum.
+
+    Valid when ``order`` starts with (timestamp, value): the last row is then the
+    one with the latest instant and, among those, the largest value (NULL last),
+    whatever the later order columns say. Both are packed into one decimal, so
+    the aggregate is a hash aggregate with a map-side partial step and no sort.
+    """
+    micros = F.unix_micros(F.col(order[0]).cast("timestamp")).cast("decimal(38,0)")
+    slot = F.coalesce(F.col(value).cast("long") + F.lit(_VALUE_OFFSET), F.lit(_NULL_SLOT)).cast("decimal(38,0)")
+    packed = micros * F.lit(_VALUE_SLOTS).cast("decimal(38,0)") + slot
+    top = df.groupBy(*keys, bucket).agg(F.max(packed).alias("_k"))
+    v = F.pmod(F.col("_k"), F.lit(_VALUE_SLOTS).cast("decimal(38,0)")).cast("long")
+    return top.select(
+        *keys, bucket,
+        F.when(v == _NULL_SLOT, F.lit(None)).otherwise(v - F.lit(_VALUE_OFFSET)).cast(df.schema[value].dataType).alias("_v"),
+    )
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,12 +67,21 @@ def with_previous(
     The first row of a key gets NULL.
     """
     keys, order = list(keys), list(order)
-    # The last row of every (key, bucket), as a struct that sorts like the rows.
-    last = (
-        df.groupBy(*keys, bucket)
-        .agg(F.max(F.struct(*_asc_nulls_last_key(order), F.col(value).alias("_v"))).alias("_last"))
-        .select(*keys, bucket, F.col("_last._v").alias("_v"))
+    packable = (
+        len(order) >= 2
+        and order[1] == value
+        and isinstance(df.schema[order[0]].dataType, (T.TimestampType, T.TimestampNTZType))
+        and isinstance(df.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType))
     )
+    if packable:
+        last = _last_value_packed(df, keys, bucket, order, value)
+    else:
+        # The last row of every (key, bucket), as a struct that sorts like the rows.
+        last = (
+            df.groupBy(*keys, bucket)
+            .agg(F.max(F.struct(*_asc_nulls_last_key(order), F.col(value).alias("_v"))).alias("_last"))
+            .select(*keys, bucket, F.col("_last._v").alias("_v"))
+        )
     # Carry each bucket's last value to the key's next bucket: one row per
     # (key, bucket), so even the largest key holds only one row per bucket here.
     carried = last.withColumn(

@@ -24,20 +24,27 @@ def dim_station(stg: DataFrame) -> DataFrame:
     """Current attributes of every station (a NULL id forms one row).
 
     Name and coordinates come from the station's newest reading; among readings
-    at that instant the smallest name, latitude, longitude win, NULLs last. A
-    ``min`` over a struct ordered that way is a hash aggregate with a map-side
-    partial step, so a station with many readings costs one row per task.
+    at that instant the smallest name, latitude, longitude win, NULLs last. The
+    newest instant per station is a hash aggregate over all readings; only the
+    readings at that instant (about one per station) reach the ordered choice.
+    The semi join is against one row per station, which adaptive execution
+    broadcasts when it measures small, and otherwise splits the placeholder
+    station's skewed partition.
     """
-    newest_first = -F.unix_micros(F.col("created_at").cast("timestamp"))
+    newest = stg.groupBy("station_id").agg(F.max("created_at").alias("created_at"))
+    latest = stg.join(
+        newest,
+        stg["station_id"].eqNullSafe(newest["station_id"]) & (stg["created_at"] == newest["created_at"]),
+        "left_semi",
+    )
     pick = F.min(
         F.struct(
-            newest_first,
             F.col("station_name").isNull(), F.col("station_name"),
             F.col("latitude").isNull(), F.col("latitude"),
             F.col("longitude").isNull(), F.col("longitude"),
         )
     ).alias("_top")
-    return stg.groupBy("station_id").agg(pick).select(
+    return latest.groupBy("station_id").agg(pick).select(
         "station_id",
         F.col("_top.station_name").alias("station_name"),
         F.col("_top.latitude").alias("latitude"),
