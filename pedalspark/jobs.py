@@ -409,7 +409,7 @@ def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = _writable(spark, "stream_hourly_rentals")
     feeds.stream_hourly_rentals(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/hourly_rentals")
+    return feeds.read_hourly_rentals(spark, base)
 
 
 def stream_late_pages(spark: SparkSession, root: str) -> DataFrame:

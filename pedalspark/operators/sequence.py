@@ -32,8 +32,8 @@ _VALUE_OFFSET = 2**31
 _NULL_SLOT = _VALUE_SLOTS - 1
 
 
-def _last_value_packed(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
-    """The value of the last row per (key, bucket) via one hash-aggregatable maximum.
+def last_value_per_bucket(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
+    """The value (``_v``) of the last row per (key, bucket) via one hash-aggregatable maximum.
 
     Valid when ``order`` starts with (timestamp, value): the last row is then the
     one with the latest instant and, among those, the largest value (NULL last),
@@ -58,13 +58,17 @@ def with_previous(
     order: Sequence[str],
     value: str,
     out: str,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the row just before each row within its key.
 
     Rows are ordered by ``order`` (ascending, NULLs last); NULL keys form one group.
     ``bucket`` must be a function of ``order[0]`` that never decreases with it (such
     as the hour of the first order column), so that whole buckets are ordered.
-    The first row of a key gets NULL.
+    The first row of a key gets NULL, or the key's value in ``seed`` when given:
+    ``seed`` holds (keys..., bucket, ``_v``), the last value of each key in some
+    bucket before every bucket of ``df``, so a suffix of the history can be
+    recomputed without reading the rows before it.
     """
     keys, order = list(keys), list(order)
     packable = (
@@ -74,7 +78,7 @@ def with_previous(
         and isinstance(df.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType))
     )
     if packable:
-        last = _last_value_packed(df, keys, bucket, order, value)
+        last = last_value_per_bucket(df, keys, bucket, order, value)
     else:
         # The last row of every (key, bucket), as a struct that sorts like the rows.
         last = (
@@ -82,6 +86,8 @@ def with_previous(
             .agg(F.max(F.struct(*_asc_nulls_last_key(order), F.col(value).alias("_v"))).alias("_last"))
             .select(*keys, bucket, F.col("_last._v").alias("_v"))
         )
+    if seed is not None:
+        last = last.unionByName(seed.select(*keys, bucket, F.col("_v").cast(last.schema["_v"].dataType)))
     # Carry each bucket's last value to the key's next bucket: one row per
     # (key, bucket), so even the largest key holds only one row per bucket here.
     carried = last.withColumn(
