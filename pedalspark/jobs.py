@@ -45,36 +45,68 @@ def default_as_of(bike_status: DataFrame):
     return bike_status.select(F.max("execution_date")).scalar()
 
 
-# Staging and marts
+# Staging and marts. The underscored helpers compose plans without writing; the
+# public jobs also publish (a temp view for staging, a table for each mart).
 
 
-def stg_bike_realtime(spark: SparkSession, root: str) -> DataFrame:
+def _stg(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_bike_realtime(_tables(spark, root, "bike_status"))
 
 
-def stg_weather(spark: SparkSession, root: str) -> DataFrame:
+def _stg_w(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_weather(_tables(spark, root, "forecast_items"))
 
 
+def _dim(spark: SparkSession, root: str) -> DataFrame:
+    return marts.dim_station(_stg(spark, root))
+
+
+def _fct(spark: SparkSession, root: str) -> DataFrame:
+    return marts.fct_bike_status(_stg(spark, root))
+
+
+def _hourly(spark: SparkSession, root: str) -> DataFrame:
+    return marts.fct_bike_weather_hourly(_stg(spark, root), _stg_w(spark, root))
+
+
+def stg_bike_realtime(spark: SparkSession, root: str) -> DataFrame:
+    """Staged readings, published as the temp view ``stg_bike_realtime``."""
+    stg = _stg(spark, root)
+    stg.createOrReplaceTempView("stg_bike_realtime")
+    return stg
+
+
+def stg_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Freshest forecasts, published as the temp view ``stg_weather``."""
+    stg_w = _stg_w(spark, root)
+    stg_w.createOrReplaceTempView("stg_weather")
+    return stg_w
+
+
+def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    path = _writable(spark, name) + f"/{name}"
+    writers.overwrite(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dim_station(stg_bike_realtime(spark, root))
+    """Rewrite the station dimension in full and return the written table."""
+    return _publish(spark, "dim_station", _dim(spark, root))
 
 
 def fct_bike_status(spark: SparkSession, root: str) -> DataFrame:
-    return marts.fct_bike_status(stg_bike_realtime(spark, root))
+    """Rewrite the snapshot fact table in full and return the written table."""
+    return _publish(spark, "fct_bike_status", _fct(spark, root))
 
 
 def fct_bike_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return marts.fct_bike_weather_hourly(stg_bike_realtime(spark, root), stg_weather(spark, root))
+    """Rewrite the hourly table in full and return it, newest hour first."""
+    return _publish(spark, "fct_bike_weather_hourly", _hourly(spark, root)).orderBy(F.col("datum_hour").desc())
 
 
 # Dashboard
 
 
-def _fct(spark, root):
-    return fct_bike_status(spark, root)
-
-
 def last_update(spark: SparkSession, root: str) -> DataFrame:
     return serving.last_update(_fct(spark, root))
 
@@ -100,7 +132,7 @@ def current_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_map(spark: SparkSession, root: str) -> DataFrame:
-    stg = stg_bike_realtime(spark, root)
+    stg = _stg(spark, root)
     return serving.station_map(marts.fct_bike_status(stg), marts.dim_station(stg))
 
 
@@ -123,11 +155,11 @@ def _as_of(spark, root, as_of):
 
 
 def trailing_24h(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return serving.trailing_24h(fct_bike_weather_hourly(spark, root), _as_of(spark, root, as_of))
+    return serving.trailing_24h(_hourly(spark, root), _as_of(spark, root, as_of))
 
 
 def wet_hours(spark: SparkSession, root: str) -> DataFrame:
-    return serving.wet_hours(fct_bike_weather_hourly(spark, root))
+    return serving.wet_hours(_hourly(spark, root))
 
 
 def freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -146,7 +178,7 @@ def kpi_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh_parts(spark: SparkSession, root: str, as_of=None) -> serving.DashboardRefresh:
-    stg = stg_bike_realtime(spark, root)
+    stg = _stg(spark, root)
     items = _tables(spark, root, "forecast_items")
     return serving.dashboard_refresh(
         marts.fct_bike_status(stg),
@@ -165,23 +197,25 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(stg_bike_realtime(spark, root))
+    return quality.check_unique(_stg(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(stg_bike_realtime(spark, root))
+    return quality.check_not_null(_stg(spark, root))
 
 
 def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_non_negative(stg_bike_realtime(spark, root))
+    return quality.check_non_negative(_stg(spark, root))
 
 
 def check_not_future(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return quality.check_not_future(stg_bike_realtime(spark, root), _as_of(spark, root, as_of))
+    return quality.check_not_future(_stg(spark, root), _as_of(spark, root, as_of))
 
 
-def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return quality.quality_report(stg_bike_realtime(spark, root), _as_of(spark, root, as_of))
+def quality_report(spark: SparkSession, root: str, as_of=None, raise_on_failure: bool = False) -> DataFrame:
+    """The five staging checks; failing checks are logged, and raised only when asked."""
+    report = quality.quality_report(_stg(spark, root), _as_of(spark, root, as_of))
+    return quality.enforce(report, raise_on_failure)
 
 
 def forecast_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +226,17 @@ def forecast_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_page_status(spark: SparkSession, root: str) -> DataFrame:
-    return pages.station_page_status(_tables(spark, root, "station_pages"))
+    """Classify every landed station body; quarantine unusable ones and log warned ones.
+
+    The classification is written once and both the quarantine and the result
+    are read from it, so every body is parsed a single time.
+    """
+    base = _writable(spark, "station_page_status")
+    writers.overwrite(pages.station_page_status(_tables(spark, root, "station_pages")), f"{base}/status")
+    status = spark.read.parquet(f"{base}/status")
+    writers.quarantine(status.where(F.col("status") != "ok").select("page_id", "status"), f"{base}/quarantine")
+    ingest.log_warned(status)
+    return status
 
 
 def station_page_ranges(spark: SparkSession, root: str, size: int = ingest.PAGE_SIZE) -> DataFrame:
@@ -224,7 +268,13 @@ def station_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_page_status(spark: SparkSession, root: str) -> DataFrame:
-    return pages.forecast_page_status(_tables(spark, root, "forecast_pages"))
+    """Classify every landed forecast body and quarantine the failed ones."""
+    base = _writable(spark, "forecast_page_status")
+    writers.overwrite(pages.forecast_page_status(_tables(spark, root, "forecast_pages")), f"{base}/status")
+    status = spark.read.parquet(f"{base}/status")
+    failed = status.where(F.col("status").isin("malformed", "no_items")).select("page_id", "status")
+    writers.quarantine(failed, f"{base}/quarantine")
+    return status
 
 
 def forecast_payload_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -301,12 +351,12 @@ def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_wide_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.forecast_wide_hourly(stg_weather(spark, root))
+    return analytics.forecast_wide_hourly(_stg_w(spark, root))
 
 
 def _stg_dim_w(spark, root):
-    stg = stg_bike_realtime(spark, root)
-    return stg, marts.dim_station(stg), stg_weather(spark, root)
+    stg = _stg(spark, root)
+    return stg, marts.dim_station(stg), _stg_w(spark, root)
 
 
 def station_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -318,15 +368,15 @@ def cell_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_rentals_daily(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.station_rentals_daily(stg_bike_realtime(spark, root))
+    return analytics.station_rentals_daily(_stg(spark, root))
 
 
 def rentals_by_rain_type(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.rentals_by_rain_type(fct_bike_weather_hourly(spark, root))
+    return analytics.rentals_by_rain_type(_hourly(spark, root))
 
 
 def utilization_by_temperature_band(spark: SparkSession, root: str, width: float = analytics.DEFAULT_BAND_WIDTH) -> DataFrame:
-    return analytics.utilization_by_temperature_band(fct_bike_weather_hourly(spark, root), width)
+    return analytics.utilization_by_temperature_band(_hourly(spark, root), width)
 
 
 def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +384,7 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.station_history(stg_bike_realtime(spark, root))
+    return analytics.station_history(_stg(spark, root))
 
 
 def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +400,7 @@ def station_empty_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stations_per_cell(spark: SparkSession, root: str) -> DataFrame:
-    stg = stg_bike_realtime(spark, root)
+    stg = _stg(spark, root)
     return analytics.stations_per_cell(marts.dim_station(stg), _tables(spark, root, "forecast_items"))
 
 
@@ -437,7 +487,7 @@ def bike_mart_refresh(spark: SparkSession, root: str, as_of=None, raise_on_failu
 
 
 def hourly_active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.hourly_active_stations_approx(stg_bike_realtime(spark, root))
+    return estimates.hourly_active_stations_approx(_stg(spark, root))
 
 
 def load_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -449,11 +499,11 @@ def congestion_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame
 
 
 def rentals_weather_regression(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.rentals_weather_regression(fct_bike_weather_hourly(spark, root))
+    return estimates.rentals_weather_regression(_hourly(spark, root))
 
 
 def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.hourly_demand_model(fct_bike_weather_hourly(spark, root), stg_weather(spark, root))
+    return models.hourly_demand_model(_hourly(spark, root), _stg_w(spark, root))
 
 
 def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -462,3 +512,7 @@ def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def station_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.station_availability_forecast(*_stg_dim_w(spark, root))
+
+
+def station_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_net_flow_hourly(_stg(spark, root))

@@ -436,3 +436,33 @@ r AS (SELECT *, sum(chg) OVER (PARTITION BY station_id ORDER BY created_at ROWS
 SELECT station_id, min(created_at) AS started_at, arg_max_null(nxt, created_at) AS ended_at, count(*) AS readings
 FROM r WHERE state = 'empty' GROUP BY station_id, run
 """
+
+
+def station_net_flow_hourly(stg: DataFrame) -> DataFrame:
+    """Per known station and hour: bikes arriving and leaving, counted separately.
+
+    A rise since the previous reading counts as arrivals and a fall as departures
+    (the fall is the estimated rentals of the hourly mart), with the same
+    previous-reading rule; NULL counts contribute nothing. Net falls hide
+    rebalancing, so both directions are shown.
+    """
+    r = readings_with_previous(stg).where(F.col("station_id").isNotNull())
+    prev, cur = F.col("prev_bike_count"), F.col("bike_count")
+    rise = F.when(cur > prev, cur - prev).otherwise(F.lit(0)).cast("long")
+    agg = r.groupBy("station_id", "datum_hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(rise).cast("long").alias("bikes_in"),
+        F.sum("rental").cast("long").alias("bikes_out"),
+    )
+    return agg.withColumn("net_flow", F.col("bikes_in") - F.col("bikes_out"))
+
+
+STATION_NET_FLOW_HOURLY_SQL = f"""
+WITH stg AS ({STG_BIKE_REALTIME_SQL}), r AS ({READINGS_WITH_PREVIOUS_SQL})
+SELECT station_id, datum_hour, count(*) AS readings,
+       CAST(sum(CASE WHEN bike_count > prev_bike_count THEN bike_count - prev_bike_count ELSE 0 END) AS BIGINT) AS bikes_in,
+       CAST(sum(rental) AS BIGINT) AS bikes_out,
+       CAST(sum(CASE WHEN bike_count > prev_bike_count THEN bike_count - prev_bike_count ELSE 0 END) AS BIGINT)
+         - CAST(sum(rental) AS BIGINT) AS net_flow
+FROM r WHERE station_id IS NOT NULL GROUP BY ALL
+"""

@@ -177,6 +177,20 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: At most this many warned bodies are logged one by one per batch; the rest are counted.
+WARN_LIMIT = 1000
+
+
+def log_warned(status: DataFrame) -> None:
+    """Log a warning for each body whose top-level result code is not a success."""
+    warned = status.where(F.col("warned")).select("page_id", "code", "message")
+    rows = warned.limit(WARN_LIMIT + 1).collect()
+    for r in rows[:WARN_LIMIT]:
+        log.warning("station page %s returned result code %s: %s", r["page_id"], r["code"], r["message"])
+    if len(rows) > WARN_LIMIT:
+        log.warning("more than %d station pages returned warning result codes", WARN_LIMIT)
+
+
 class StationPageLoader:
     """Idempotent loader of landed station pages into the raw bike table.
 
@@ -255,9 +269,7 @@ class StationPageLoader:
         )
         if self.quarantine_path:
             quarantine(bad, self.quarantine_path)
-        warned = decoded.where(F.col("p.warned")).select("page_id", "p.code", "p.message")
-        for r in warned.limit(1000).collect():
-            log.warning("station page %s returned result code %s: %s", r["page_id"], r["code"], r["message"])
+        log_warned(decoded.select("page_id", "p.warned", "p.code", "p.message"))
 
     def table(self) -> DataFrame:
         return read_raw_station_table(self.spark, self.raw_path)

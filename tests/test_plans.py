@@ -5,14 +5,30 @@ import re
 import pytest
 
 from pedalspark import jobs
+from pedalspark.plans import marts, staging
+from pedalspark.sources.tables import read_table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _stg(spark, root):
+    return staging.stg_bike_realtime(read_table(spark, root, "bike_status"))
+
+
+def _hourly(spark, root):
+    return marts.fct_bike_weather_hourly(_stg(spark, root), staging.stg_weather(read_table(spark, root, "forecast_items")))
+
+
+def test_marts_have_no_python(spark, tiny_dir):
+    for df in (_hourly(spark, tiny_dir), marts.dim_station(_stg(spark, tiny_dir)), marts.fct_bike_status(_stg(spark, tiny_dir))):
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
+
+
 @pytest.mark.parametrize("name", [
-    "fct_bike_weather_hourly", "dim_station", "fct_bike_status", "quality_report", "station_weather_hourly",
+    "quality_report", "station_weather_hourly",
     "station_page_status", "forecast_revisions", "raw_duplicate_summary", "hourly_active_stations_approx",
 ])
 def test_no_python_in_the_plan(spark, tiny_dir, name):
@@ -22,7 +38,7 @@ def test_no_python_in_the_plan(spark, tiny_dir, name):
 
 def test_fact_scan_reads_only_needed_columns(spark, tiny_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = jobs.fct_bike_status(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    plan = marts.fct_bike_status(_stg(spark, tiny_dir))._jdf.queryExecution().sparkPlan().toString()
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "created_at" not in schema and "shared" in schema
 
@@ -33,11 +49,11 @@ def test_top_k_has_no_global_sort(spark, tiny_dir):
 
 
 def test_previous_reading_window_is_split_by_hour(spark, tiny_dir):
-    plan = jobs.fct_bike_weather_hourly(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    plan = _hourly(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [lag(bike_count" in line]
     assert windows and all("datum_hour" in line.split("], [")[-2] for line in windows)
 
 
 def test_station_attributes_avoid_a_full_sort(spark, tiny_dir):
-    plan = jobs.dim_station(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    plan = marts.dim_station(_stg(spark, tiny_dir))._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"HashAggregate\(keys=\[station_id#\d+\], functions=\[partial_max\(", plan)
