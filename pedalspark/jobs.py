@@ -83,10 +83,18 @@ def stg_weather(spark: SparkSession, root: str) -> DataFrame:
     return stg_w
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, name: str, df: DataFrame, by_day: str | None = None) -> DataFrame:
+    """Overwrite a mart in full under the shared folder and read it back.
+
+    With ``by_day`` the table is partitioned by the calendar day of that column,
+    so readers of recent snapshots prune to the newest days.
+    """
     path = _writable(spark, name) + f"/{name}"
-    writers.overwrite(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    if by_day:
+        writers.overwrite_by_day(df, path, by_day)
+    else:
+        writers.overwrite(df, path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +104,7 @@ def dim_station(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_bike_status(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the snapshot fact table in full and return the written table."""
-    return _publish(spark, "fct_bike_status", _fct(spark, root))
+    return _publish(spark, "fct_bike_status", _fct(spark, root), by_day="created_at")
 
 
 def fct_bike_weather_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,25 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def overwrite_by_day(df: DataFrame, path: str, ts_col: str) -> None:
+    """Replace a table in full, laid out by the calendar day of ``ts_col``.
+
+    Rows are range-partitioned by time before writing, so each task writes a
+    narrow time range (a busy day is split over several tasks) and each file's
+    statistics cover few minutes. Old days are removed: the replacement is static.
+    """
+    day = F.to_date(F.col(ts_col)).alias("day")
+    (
+        df.withColumn("day", day)
+        .repartitionByRange("day", ts_col)
+        .sortWithinPartitions(ts_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 

@@ -108,7 +108,7 @@ def test_empty_redelivery_replaces_a_snapshot(spark):
     assert loader.table().count() == 0
 
 
-def test_landed_pages_load_like_the_reference_selection(spark, small_dir):
+def test_landed_pages_load_like_the_single_plan_selection(spark, small_dir):
     pages = read_table(spark, small_dir, "station_pages")
     loader = _loader(spark)
     ids = [r.page_id for r in pages.select("page_id").orderBy(F.col("fetched_at").desc()).collect()]
