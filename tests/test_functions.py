@@ -26,9 +26,9 @@ def test_known_cell_points(spark):
 
 
 def test_cell_round_trip_covers_the_grid(spark):
-    cells = spark.range(1, 150).withColumnRenamed("id", "nx").crossJoin(
-        spark.range(1, 254).withColumnRenamed("id", "ny")
-    )
+    cells = spark.range(149 * 253).select(
+        (F.col("id") % 149 + 1).cast("int").alias("nx"), (F.col("id") / 149).cast("int") + 1
+    ).toDF("nx", "ny")
     back = cells.select("nx", "ny", geo.grid_to_latlon("nx", "ny").alias("p")).select(
         "nx", "ny", geo.latlon_to_grid("p.latitude", "p.longitude").alias("c")
     )
