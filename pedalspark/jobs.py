@@ -263,8 +263,9 @@ def _writable(spark: SparkSession, name: str) -> str:
 def station_append_load(spark: SparkSession, root: str) -> DataFrame:
     """Append every usable landed row to a new raw table and read it back."""
     target = _writable(spark, "station_append_load") + "/raw"
-    writers.append(ingest.station_append_rows(_tables(spark, root, "station_pages")), target)
-    return spark.read.schema(ingest.station_append_rows(_tables(spark, root, "station_pages")).schema).parquet(target)
+    rows = ingest.station_append_rows(_tables(spark, root, "station_pages"))
+    writers.append(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def station_snapshot_load(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pedalspark.functions.text import (
 )
 from pedalspark.functions.timeslots import issue_slot
 from pedalspark.schemas import FORECAST_ITEM, STATION_ROW
-from pedalspark.sinks.writers import load_time, quarantine, replace_partitions
+from pedalspark.sinks.writers import load_time, path_exists, quarantine, replace_partitions
 from pedalspark.sources.pages import (
     FORECAST_PAGE_STATUS_SQL,
     STATION_PAGE_STATUS_SQL,
@@ -154,16 +154,10 @@ def _snapshot_key(col="snapshot_at"):
     return F.date_format(F.col(col), SNAPSHOT_KEY_FORMAT)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
 
 def read_raw_station_table(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw station table written by :class:`StationPageLoader` (text values)."""
-    if not _exists(spark, raw_path):
+    if not path_exists(spark, raw_path):
         return spark.createDataFrame([], T.StructType([f for f in RAW_STATION_STORED.fields if f.name in RAW_STATION_COLUMNS])).select(*RAW_STATION_COLUMNS)
     stored = spark.read.schema(RAW_STATION_STORED).parquet(raw_path)
     return stored.where(F.col("empty_snapshot").isNull()).select(*RAW_STATION_COLUMNS)
@@ -216,7 +210,7 @@ class StationPageLoader:
             F.col("p.rows").alias("rows"), _snapshot_key().alias("snapshot"),
         )
         keys = new.select("feed", "snapshot").distinct()
-        if _exists(self.spark, self.store_path):
+        if path_exists(self.spark, self.store_path):
             old = self.spark.read.schema(KEPT_STATION_SCHEMA).parquet(self.store_path)
             candidates = old.join(keys, ["feed", "snapshot"], "left_semi").unionByName(new)
         else:
@@ -320,7 +314,7 @@ ISSUE_KEY = ["issue_date", "issue_time", "cell_nx", "cell_ny"]
 
 def read_raw_forecast_table(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw forecast table written by :class:`ForecastIssueLoader`."""
-    if not _exists(spark, raw_path):
+    if not path_exists(spark, raw_path):
         return spark.createDataFrame([], T.StructType([f for f in RAW_FORECAST_STORED.fields if f.name in RAW_FORECAST_COLUMNS])).select(*RAW_FORECAST_COLUMNS)
     return spark.read.schema(RAW_FORECAST_STORED).parquet(raw_path).select(*RAW_FORECAST_COLUMNS)
 
@@ -355,7 +349,7 @@ class ForecastIssueLoader:
             first["baseDate"].alias("issue_date"), first["baseTime"].alias("issue_time"),
             _integer(first["nx"]).alias("cell_nx"), _integer(first["ny"]).alias("cell_ny"),
         )
-        if _exists(self.spark, self.store_path):
+        if path_exists(self.spark, self.store_path):
             old = self.spark.read.schema(KEPT_FORECAST_SCHEMA).parquet(self.store_path)
             keys = new.select(*ISSUE_KEY).distinct()
             old = old.join(keys, [old[k].eqNullSafe(keys[k]) for k in ISSUE_KEY], "left_semi")

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a table folder exists, through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def load_time():
     """The load time stamped on written rows, as a zone-less timestamp."""
     return F.current_timestamp().cast("timestamp_ntz")

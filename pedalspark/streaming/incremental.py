@@ -20,7 +20,7 @@ from pedalspark.functions.measures import rental_delta, utilization_rate
 from pedalspark.operators.sequence import last_value_per_bucket, with_previous
 from pedalspark.plans import staging
 from pedalspark.plans.marts import READING_ORDER
-from pedalspark.sinks.writers import replace_partitions
+from pedalspark.sinks.writers import path_exists, replace_partitions
 
 HOUR_KEY_FORMAT = "yyyyMMddHH"
 
@@ -45,11 +45,6 @@ def _hour_key(col: str = "datum_hour"):
     return F.date_format(F.col(col), HOUR_KEY_FORMAT)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 class HourlyRentals:
     """The hourly table and its per-(station, hour) summary, kept under ``base``."""
@@ -60,7 +55,7 @@ class HourlyRentals:
         self.hourly_path = f"{base}/hourly_rentals"
 
     def _summary(self) -> DataFrame:
-        if not _exists(self.spark, self.summary_path):
+        if not path_exists(self.spark, self.summary_path):
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         stored = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.summary_path)
         return stored.where(~F.col("emptied"))
@@ -120,7 +115,7 @@ class HourlyRentals:
 
     def table(self) -> DataFrame:
         """Hourly figures: datum_hour, avg_utilization_rate, estimated_rentals."""
-        if not _exists(self.spark, self.hourly_path):
+        if not path_exists(self.spark, self.hourly_path):
             return self.spark.createDataFrame([], HOURLY_SCHEMA).select(
                 "datum_hour", "avg_utilization_rate", "estimated_rentals"
             )
