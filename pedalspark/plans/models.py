@@ -123,17 +123,11 @@ def station_usage_clusters(fct: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFra
     )
 
 
-def station_availability_forecast(
-    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60
-) -> DataFrame:
-    """Predict each station's bike count one hour ahead and warn of empty or full stations.
+AVAILABILITY_FEATURES = ["bikes", "change", "racks_d", "hour_sin", "hour_cos", "temp", "wet", "rain_prob"]
 
-    Readings become one row per station and instant (the placeholder station's
-    many docks are averaged), with the count an hour earlier from an equi-join on
-    the shifted instant. A linear model on the current count, the last hour's
-    change, racks, hour of day and the station cell's forecast for the target hour
-    is trained on history and applied to each station's newest instant.
-    """
+
+def _availability_examples(stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int):
+    """Per (station, instant) features, and the labelled subset (count ``horizon`` later)."""
     inst = (
         stg.where(F.col("station_id").isNotNull())
         .groupBy("station_id", "created_at")
@@ -167,7 +161,28 @@ def station_availability_forecast(
         "station_id", (F.col("created_at") - shift).alias("created_at"), F.col("bikes").alias("label")
     )
     train = _materialised(base.join(later, ["station_id", "created_at"], "inner"))
-    features = ["bikes", "change", "racks_d", "hour_sin", "hour_cos", "temp", "wet", "rain_prob"]
+    return base, train
+
+
+def _availability_model():
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=AVAILABILITY_FEATURES, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
+    ])
+
+
+def station_availability_forecast(
+    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60
+) -> DataFrame:
+    """Predict each station's bike count one hour ahead and warn of empty or full stations.
+
+    Readings become one row per station and instant (the placeholder station's
+    many docks are averaged), with the count an hour earlier from an equi-join on
+    the shifted instant. A linear model on the current count, the last hour's
+    change, racks, hour of day and the station cell's forecast for the target hour
+    is trained on history and applied to each station's newest instant.
+    """
+    base, train = _availability_examples(stg, dim, stg_w, horizon_minutes)
     newest = base.withColumn(
         "rn", F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("created_at").desc()))
     ).where(F.col("rn") == 1).drop("rn")
@@ -178,10 +193,7 @@ def station_availability_forecast(
     if train.isEmpty():
         return newest.select(*out_cols, F.lit(None).cast("double").alias("predicted_bike_count"),
                              F.lit(None).cast("string").alias("warning"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ]).fit(train)
+    model = _availability_model().fit(train)
     pred = F.greatest(F.col("prediction"), F.lit(0.0))
     return model.transform(newest).select(
         *out_cols,
@@ -191,3 +203,61 @@ def station_availability_forecast(
         .otherwise("ok")
         .alias("warning"),
     )
+
+
+def _time_split(df: DataFrame, col: str, holdout: float):
+    cutoff = df.select(
+        F.percentile_approx(F.unix_micros(F.col(col).cast("timestamp")), 1.0 - holdout, 10_000)
+    ).first()[0]
+    micros = F.unix_micros(F.col(col).cast("timestamp"))
+    return df.where(micros <= cutoff), df.where(micros > cutoff)
+
+
+def evaluate_station_availability(
+    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, holdout: float = 0.25
+) -> DataFrame:
+    """Held-out accuracy: train on the earlier instants, score the latest ``holdout`` share.
+
+    One row: test examples, the model's mean absolute error and that of
+    persistence (the count stays as it is), the baseline any forecast must beat.
+    """
+    instants = stg.select("created_at").distinct()
+    cutoff = instants.select(
+        F.percentile_approx(F.unix_micros(F.col("created_at").cast("timestamp")), 1.0 - holdout, 10_000)
+    ).first()[0]
+    cutoff_ts = F.timestamp_micros(F.lit(cutoff)).cast("timestamp_ntz")
+    _, examples = _availability_examples(stg, dim, stg_w, horizon_minutes)
+    # Examples whose label lies after the cutoff are held out.
+    shift = F.make_dt_interval(mins=F.lit(horizon_minutes))
+    fit_part = examples.where(F.col("created_at") + shift <= cutoff_ts)
+    test_part = examples.where(F.col("created_at") > cutoff_ts)
+    model = _availability_model().fit(fit_part)
+    scored = model.transform(test_part)
+    return scored.agg(
+        F.count(F.lit(1)).alias("test_examples"),
+        F.avg(F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("label"))).alias("mae_model"),
+        F.avg(F.abs(F.col("bikes") - F.col("label"))).alias("mae_persistence"),
+    )
+
+
+def evaluate_hourly_demand(hourly: DataFrame, holdout: float = 0.25) -> DataFrame:
+    """Held-out accuracy of the demand model against the training mean, on the latest hours."""
+    usable = _materialised(hourly.where(
+        F.col("temp").isNotNull() & F.col("rain_prob").isNotNull() & F.col("humidity").isNotNull()
+    ).select("datum_hour", *WEATHER, F.col("estimated_rentals").cast("double").alias("label")))
+    fit_part, test_part = _time_split(usable, "datum_hour", holdout)
+    prepared = [
+        d.withColumn("hour_of_day", F.hour("datum_hour").cast("double")).withColumn("wet", _wet())
+        for d in (fit_part, test_part)
+    ]
+    model = Pipeline(stages=[
+        OneHotEncoder(inputCols=["hour_of_day"], outputCols=["hour_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["temp", "wet", "rain_prob", "humidity", "hour_vec"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
+    ]).fit(prepared[0])
+    mean = fit_part.agg(F.avg("label")).first()[0]
+    return model.transform(prepared[1]).agg(
+        F.count(F.lit(1)).alias("test_hours"),
+        F.avg(F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("label"))).alias("mae_model"),
+        F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("mae_mean"),
+    )

@@ -96,3 +96,40 @@ def test_models_train_and_score(spark, small_dir):
     forecast = jobs.station_availability_forecast(spark, small_dir)
     assert forecast.count() == forecast.select("station_id").distinct().count() <= stations
     assert set(r.warning for r in forecast.collect()) <= {"empty", "full", "ok"}
+
+
+def test_held_out_accuracy(spark, small_dir):
+    from pedalspark.plans import marts, staging
+    from pedalspark.sources.tables import read_table
+
+    stg = staging.stg_bike_realtime(read_table(spark, small_dir, "bike_status"))
+    stg_w = staging.stg_weather(read_table(spark, small_dir, "forecast_items"))
+    demand = models.evaluate_hourly_demand(marts.fct_bike_weather_hourly(stg, stg_w)).first()
+    assert demand.test_hours > 0 and demand.mae_model < demand.mae_mean
+    avail = models.evaluate_station_availability(stg, marts.dim_station(stg), stg_w).first()
+    assert avail.test_examples > 0
+    # The linear model stays close to persistence, the usual hard baseline one hour ahead.
+    assert avail.mae_model <= 1.1 * avail.mae_persistence
+
+
+def test_clusters_explain_the_profiles(spark, small_dir):
+    out = jobs.station_usage_clusters(spark, small_dir)
+    fct = jobs.fct_bike_status(spark, small_dir)
+    fill = F.when(F.col("rack_count") > 0, F.least(F.col("bike_count") / F.col("rack_count"), F.lit(2.0)))
+    per_hour = fct.groupBy("station_id", F.hour("created_at").alias("h")).agg(F.avg(fill).alias("f")).collect()
+    profiles = {}
+    for r in per_hour:
+        profiles.setdefault(r.station_id, {})[r.h] = r.f
+    labels = {r.station_id: r.cluster for r in out.collect()}
+    ids = sorted(labels)
+    vecs = []
+    for s in ids:
+        p = {h: v for h, v in profiles[s].items() if v is not None}
+        mean = sum(p.values()) / len(p)
+        vecs.append([p.get(h, mean) for h in range(24)])
+    x = np.array(vecs)
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    within = sum(((x[[i for i, s in enumerate(ids) if labels[s] == c]] -
+                   x[[i for i, s in enumerate(ids) if labels[s] == c]].mean(axis=0)) ** 2).sum()
+                 for c in set(labels.values()))
+    assert within < total
