@@ -50,14 +50,18 @@ STG_WEATHER_COLUMNS = [
 ]
 
 
-def stg_weather(forecast_items: DataFrame) -> DataFrame:
+def stg_weather(forecast_items: DataFrame, forecast_tz: str | None = None) -> DataFrame:
     """The freshest forecast row per (target date, target time, category, cell).
 
     Freshest means the greatest issue (base_date, then base_time, as text, a NULL
     ranking above every value), then the latest load, then the greatest value
     (NULL lowest). It is a ``max`` over a struct whose order is exactly that
-    ranking: a hash aggregate with a map-side partial step, instead of a window
-    that would sort every row of a target key in one task.
+    ranking, aggregated map-side first, instead of a window that would sort
+    every row of a target key in one task.
+
+    Forecast times carry no zone and are used as written by default. When the
+    provider writes local time, pass its zone as ``forecast_tz`` (for example
+    'Asia/Seoul') to convert target times to UTC, the zone of the bike readings.
     """
     pick = F.max(
         F.struct(
@@ -74,7 +78,7 @@ def stg_weather(forecast_items: DataFrame) -> DataFrame:
         F.col("_top.base_time").alias("base_time"),
         "fcst_date",
         "fcst_time",
-        forecast_timestamp().alias("fcst_timestamp"),
+        _in_utc(forecast_timestamp(), forecast_tz).alias("fcst_timestamp"),
         "category",
         F.col("_top.fcst_value").alias("fcst_value"),
         "nx",
@@ -82,6 +86,12 @@ def stg_weather(forecast_items: DataFrame) -> DataFrame:
     )
 
 
+def _in_utc(ts, zone: str | None):
+    if zone is None:
+        return ts
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+
+
 STG_WEATHER_SQL = """
 SELECT base_date, base_time, fcst_date, fcst_time,
        strptime(fcst_date || fcst_time, '%Y%m%d%H%M') AS fcst_timestamp,

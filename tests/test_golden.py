@@ -139,3 +139,11 @@ def test_empty_inputs(spark):
     assert len(report) == 5 and all(r.passed and r.failures == 0 for r in report)
     fresh = serving.freshness_status(serving.last_update(fct), T(2024, 2, 1)).first()
     assert fresh.status == "no_data" and fresh.age_minutes is None and fresh.is_stale is None
+
+
+def test_forecast_zone_shift(spark):
+    items = spark.createDataFrame(
+        [("20240131", "2000", "20240201", "0900", "TMP", "9", 60, 127, T(2024, 1, 31, 21))], FORECAST_ITEMS
+    )
+    assert staging.stg_weather(items).first().fcst_timestamp == T(2024, 2, 1, 9)
+    assert staging.stg_weather(items, forecast_tz="Asia/Seoul").first().fcst_timestamp == T(2024, 2, 1, 0)
