@@ -116,43 +116,53 @@ def fct_bike_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_update(spark: SparkSession, root: str) -> DataFrame:
+    """Time of the newest snapshot in the fact table (NULL when empty)."""
     return serving.last_update(_fct(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row of the single newest snapshot."""
     return serving.latest_snapshot(_fct(spark, root))
 
 
 def snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, mean load rate and parked bikes of the newest snapshot."""
     return serving.snapshot_kpis(_fct(spark, root))
 
 
 def latest_issue(spark: SparkSession, root: str) -> DataFrame:
+    """The newest forecast issue (base date and time) in the raw forecasts."""
     return serving.latest_issue(_tables(spark, root, "forecast_items"))
 
 
 def latest_issue_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw forecast row of the newest issue."""
     return serving.latest_issue_rows(_tables(spark, root, "forecast_items"))
 
 
 def current_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Text maximum temperature and precipitation type of the newest issue."""
     return serving.current_weather(_tables(spark, root, "forecast_items"))
 
 
 def station_map(spark: SparkSession, root: str) -> DataFrame:
+    """Newest snapshot rows with each station's current name and position."""
     stg = _stg(spark, root)
     return serving.station_map(marts.fct_bike_status(stg), marts.dim_station(stg))
 
 
 def monitored_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of the station map."""
     return serving.monitored_stations(station_map(spark, root))
 
 
 def top_congested_stations(spark: SparkSession, root: str, k: int = serving.DEFAULT_TOP_K) -> DataFrame:
+    """The k highest load rates of the newest snapshot, ranked."""
     return serving.top_congested_stations(station_map(spark, root), k)
 
 
 def station_preview(spark: SparkSession, root: str, n: int = serving.DEFAULT_PREVIEW_ROWS) -> DataFrame:
+    """The first n station-map rows in a stable order."""
     return serving.station_preview(station_map(spark, root), n)
 
 
@@ -163,22 +173,27 @@ def _as_of(spark, root, as_of):
 
 
 def trailing_24h(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Hourly mart rows from 24 hours before as_of onward, ascending."""
     return serving.trailing_24h(_hourly(spark, root), _as_of(spark, root, as_of))
 
 
 def wet_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each hourly mart row flagged wet or dry from its precipitation type."""
     return serving.wet_hours(_hourly(spark, root))
 
 
 def freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Age of the newest snapshot at as_of and whether it is stale."""
     return serving.freshness_status(last_update(spark, root), _as_of(spark, root, as_of))
 
 
 def precipitation_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every precipitation-type value in the raw forecasts with its label."""
     return serving.precipitation_labels(_tables(spark, root, "forecast_items"))
 
 
 def kpi_format(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures formatted as display text."""
     items = _tables(spark, root, "forecast_items")
     return serving.kpi_format(
         snapshot_kpis(spark, root), monitored_stations(spark, root), serving.current_weather(items)
@@ -186,6 +201,7 @@ def kpi_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh_parts(spark: SparkSession, root: str, as_of=None) -> serving.DashboardRefresh:
+    """One dashboard refresh with its trend, top-congested and preview tables."""
     stg = _stg(spark, root)
     items = _tables(spark, root, "forecast_items")
     return serving.dashboard_refresh(
@@ -198,6 +214,7 @@ def dashboard_refresh_parts(spark: SparkSession, root: str, as_of=None) -> servi
 
 
 def dashboard_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One dashboard refresh: freshness, current weather and headline figures."""
     return dashboard_refresh_parts(spark, root, as_of).summary
 
 
@@ -205,18 +222,22 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys carried by more than one staged reading."""
     return quality.check_unique(_stg(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged readings with a NULL surrogate key or station id."""
     return quality.check_not_null(_stg(spark, root))
 
 
 def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Staged readings with a negative rack count."""
     return quality.check_non_negative(_stg(spark, root))
 
 
 def check_not_future(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Staged readings stamped more than ten minutes after as_of."""
     return quality.check_not_future(_stg(spark, root), _as_of(spark, root, as_of))
 
 
@@ -227,6 +248,7 @@ def quality_report(spark: SparkSession, root: str, as_of=None, raise_on_failure:
 
 
 def forecast_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of raw forecast rows that would drop out of or break the hourly join."""
     return quality.forecast_quality_report(_tables(spark, root, "forecast_items"))
 
 
@@ -248,10 +270,12 @@ def station_page_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_page_ranges(spark: SparkSession, root: str, size: int = ingest.PAGE_SIZE) -> DataFrame:
+    """Row ranges every feed snapshot must be fetched in, from its first page's total."""
     return ingest.station_page_ranges(_tables(spark, root, "station_pages"), size)
 
 
 def missing_station_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Required page ranges with no usable landed body."""
     return ingest.missing_station_pages(_tables(spark, root, "station_pages"))
 
 
@@ -287,6 +311,7 @@ def forecast_page_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every item of every usable forecast body, with its page id and poll time."""
     return ingest.forecast_payload_rows(_tables(spark, root, "forecast_pages"))
 
 
@@ -299,14 +324,17 @@ def forecast_issue_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_issue_slot(spark: SparkSession, root: str) -> DataFrame:
+    """The issue each poll should have requested, and whether it did."""
     return ingest.forecast_issue_slot(_tables(spark, root, "forecast_pages"))
 
 
 def forecast_poll_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested issue and cell: polls, usable polls and whether contents changed."""
     return ingest.forecast_poll_changes(_tables(spark, root, "forecast_pages"))
 
 
 def backlog_cast_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Backlog text values a strict numeric cast would reject, with row counts."""
     return ingest.backlog_cast_violations(_tables(spark, root, "bike_backlog"))
 
 
@@ -331,26 +359,32 @@ def bike_status_monthly_compaction(spark: SparkSession, root: str, as_of=None) -
 
 
 def raw_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: raw rows, distinct rows, repeats and conflicting stations."""
     return reports.raw_duplicate_summary(_tables(spark, root, "bike_status"))
 
 
 def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: first and last load, delay, late and reloaded flags."""
     return reports.late_load_report(_tables(spark, root, "bike_status"))
 
 
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-minute slots between the first and last snapshot with no readings."""
     return reports.snapshot_gaps(_tables(spark, root, "bike_status"))
 
 
 def stale_stations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Known stations whose newest reading is older than the threshold at as_of."""
     return reports.stale_stations(_fct(spark, root), _as_of(spark, root, as_of))
 
 
 def fleet_totals_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: stations, readings, bikes, racks and mean load rate."""
     return reports.fleet_totals_by_snapshot(_fct(spark, root))
 
 
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot on both sides: differences between raw and landed readings."""
     raw, landing = _tables(spark, root, "bike_status", "station_pages")
     landed = ingest.typed_station_rows(ingest.station_snapshot_rows(landing))
     return reports.landing_reconciliation(raw, landed)
@@ -360,6 +394,7 @@ def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_wide_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Freshest forecast per cell and target hour in wide form."""
     return analytics.forecast_wide_hourly(_stg_w(spark, root))
 
 
@@ -369,55 +404,68 @@ def _stg_dim_w(spark, root):
 
 
 def station_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and hour: readings, utilization, rentals and its cell's forecast."""
     return analytics.station_weather_hourly(*_stg_dim_w(spark, root))
 
 
 def cell_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per forecast cell and hour: stations, readings, utilization, rentals and forecast."""
     return analytics.cell_hourly_usage(*_stg_dim_w(spark, root))
 
 
 def station_rentals_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day: readings, estimated rentals and mean load rate."""
     return analytics.station_rentals_daily(_stg(spark, root))
 
 
 def rentals_by_rain_type(spark: SparkSession, root: str) -> DataFrame:
+    """Hours, mean rentals and utilization per precipitation type."""
     return analytics.rentals_by_rain_type(_hourly(spark, root))
 
 
 def utilization_by_temperature_band(spark: SparkSession, root: str, width: float = analytics.DEFAULT_BAND_WIDTH) -> DataFrame:
+    """Hours, mean rentals and utilization per temperature band."""
     return analytics.utilization_by_temperature_band(_hourly(spark, root), width)
 
 
 def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per target hour, category and cell: issues, first and last value, changes."""
     return analytics.forecast_revisions(_tables(spark, root, "forecast_items"))
 
 
 def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each station's name and position with their validity periods."""
     return analytics.station_history(_stg(spark, root))
 
 
 def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and hour of day: readings, mean bikes, empty and full shares."""
     return analytics.station_hourly_profile(_fct(spark, root))
 
 
 def top_congested_stations_daily(spark: SparkSession, root: str, k: int = analytics.DEFAULT_DAILY_TOP_K) -> DataFrame:
+    """Per day, the k stations with the highest mean load rate."""
     return analytics.top_congested_stations_daily(_fct(spark, root), k)
 
 
 def station_empty_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of instants at which a station had no bikes."""
     return analytics.station_empty_periods(_fct(spark, root))
 
 
 def stations_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Stations per forecast cell and whether forecasts cover the cell."""
     stg = _stg(spark, root)
     return analytics.stations_per_cell(marts.dim_station(stg), _tables(spark, root, "forecast_items"))
 
 
 def latlon_to_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every station coordinate pair with its forecast grid cell."""
     return analytics.latlon_to_grid(_tables(spark, root, "bike_status"))
 
 
 def grid_to_latlon(spark: SparkSession, root: str) -> DataFrame:
+    """Every forecast cell with the coordinates of its reference point."""
     return analytics.grid_to_latlon(_tables(spark, root, "forecast_items"))
 
 
@@ -436,6 +484,7 @@ def _landing(root: str, name: str) -> str:
 
 
 def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed station pages into the raw table, rebuilding marts and checks per batch."""
     configure(spark)
     base = _writable(spark, "stream_station_refresh")
     paths = feeds.StationRefreshPaths(
@@ -448,6 +497,7 @@ def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed forecast polls into the raw forecast table, each issue and cell once."""
     configure(spark)
     base = _writable(spark, "stream_forecast_ingest")
     feeds.stream_forecast_ingest(
@@ -458,6 +508,7 @@ def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Stream per-snapshot fleet figures, replaced when a snapshot is replaced."""
     configure(spark)
     base = _writable(spark, "stream_snapshot_kpis")
     feeds.stream_snapshot_kpis(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
@@ -465,6 +516,7 @@ def stream_snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream hourly utilization and rentals, revising hours after replaced snapshots."""
     configure(spark)
     base = _writable(spark, "stream_hourly_rentals")
     feeds.stream_hourly_rentals(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
@@ -472,6 +524,7 @@ def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed station pages that arrived late, each once."""
     configure(spark)
     base = _writable(spark, "stream_late_pages")
     feeds.stream_late_pages(
@@ -496,32 +549,40 @@ def bike_mart_refresh(spark: SparkSession, root: str, as_of=None, raise_on_failu
 
 
 def hourly_active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct stations reporting per hour (HyperLogLog++)."""
     return estimates.hourly_active_stations_approx(_stg(spark, root))
 
 
 def load_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile load rate per snapshot."""
     return estimates.load_rate_quantiles_approx(_fct(spark, root))
 
 
 def congestion_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Stations holding at least 1% of all full readings, with their counts."""
     return estimates.congestion_heavy_hitters(_fct(spark, root))
 
 
 def rentals_weather_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares effect of temperature, rain, rain probability and humidity on rentals."""
     return estimates.rentals_weather_regression(_hourly(spark, root))
 
 
 def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rentals predicted from forecast weather and hour of day, future hours included."""
     return models.hourly_demand_model(_hourly(spark, root), _stg_w(spark, root))
 
 
 def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stations grouped by their 24-hour fill profile."""
     return models.station_usage_clusters(_fct(spark, root))
 
 
 def station_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's bike count one hour ahead, with empty or full warnings."""
     return models.station_availability_forecast(*_stg_dim_w(spark, root))
 
 
 def station_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and hour: bikes arriving and leaving, counted separately."""
     return analytics.station_net_flow_hourly(_stg(spark, root))
