@@ -62,3 +62,21 @@ def test_runs_numbers_changes(spark):
     r = runs(df, ["k"], "t", F.col("s")).orderBy("k", "t").collect()
     assert [x._run for x in r] == [1, 1, 2, 2, 3, 1]
     assert [x._next for x in r] == [2, 3, 4, 5, None, None]
+
+
+def test_results_do_not_depend_on_partitioning(spark, tiny_dir):
+    from pedalspark.plans import marts, staging
+    from pedalspark.sources.tables import read_table
+
+    def hourly(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        raw = read_table(spark, tiny_dir, "bike_status").repartition(parts)
+        items = read_table(spark, tiny_dir, "forecast_items")
+        rows = marts.fct_bike_weather_hourly(staging.stg_bike_realtime(raw), staging.stg_weather(items)).collect()
+        return [(r.datum_hour, round(r.avg_utilization_rate, 9), r.estimated_rentals, r.temp) for r in rows]
+
+    try:
+        base = hourly(8)
+        assert hourly(1) == base and hourly(3) == base and hourly(17) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
