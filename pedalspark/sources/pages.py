@@ -32,6 +32,23 @@ def _is_array(text: Column) -> Column:
     return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
 
 
+#: A JSON scalar as a whole document: string, number, true, false or null.
+_JSON_SCALAR = r'^\s*("([^"\\]|\\.)*"|-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\s*$'
+
+
+def _document_kind(body: Column, parsed: Column) -> tuple[Column, Column]:
+    """(malformed, is_object) for a body parsed as an object with a corrupt-record column.
+
+    The parser stops after the first value, so an object followed by more text
+    is caught by requiring the body to end with its closing brace. A valid array
+    or scalar is one JSON document that is simply not an object.
+    """
+    object_ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & body.rlike(r"\}\s*$")
+    other_doc = F.json_array_length(body).isNotNull() | body.rlike(_JSON_SCALAR)
+    malformed = body.isNull() | (~object_ok & ~F.coalesce(other_doc, F.lit(False)))
+    return malformed, F.coalesce(object_ok, F.lit(False))
+
+
 def _integer(text: Column, dtype: str = "int") -> Column:
     return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(text).try_cast(dtype))
 
@@ -49,15 +66,15 @@ def decode_station_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     the several fields that read it.
     """
     top = pages.withColumn("_top", F.from_json(F.col(body), _TOP, _PERMISSIVE))
-    malformed = F.col(body).isNull() | F.col("_top").isNull() | F.col("_top._corrupt").isNotNull()
-    lvl1 = top.withColumn("_bad", malformed).withColumn(
-        "_has_env", ~F.col("_bad") & _is_object(F.col("_top.rentBikeStatus"))
+    malformed, is_object = _document_kind(F.col(body), F.col("_top"))
+    lvl1 = top.withColumn("_bad", malformed).withColumn("_obj", is_object).withColumn(
+        "_has_env", F.col("_obj") & _is_object(F.col("_top.rentBikeStatus"))
     )
     lvl2 = lvl1.withColumn(
         "_env", F.from_json(F.when(F.col("_has_env"), F.col("_top.rentBikeStatus")), _ENVELOPE)
     ).withColumn(
         "_res",
-        F.from_json(F.when(~F.col("_bad") & _is_object(F.col("_top.RESULT")), F.col("_top.RESULT")), _RESULT),
+        F.from_json(F.when(F.col("_obj") & _is_object(F.col("_top.RESULT")), F.col("_top.RESULT")), _RESULT),
     )
     lvl3 = lvl2.withColumn("_has_rows", F.col("_has_env") & _is_array(F.col("_env.row"))).withColumn(
         "_rows", F.from_json(F.when(F.col("_has_env") & _is_array(F.col("_env.row")), F.col("_env.row")),
@@ -79,7 +96,7 @@ def decode_station_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         F.when(F.col("_has_rows"), F.size("_rows")).cast("int").alias("row_count"),
         F.col("_rows").alias("rows"),
     ))
-    return out.drop("_top", "_bad", "_has_env", "_env", "_res", "_has_rows", "_rows", body)
+    return out.drop("_top", "_bad", "_obj", "_has_env", "_env", "_res", "_has_rows", "_rows", body)
 
 
 def station_page_status(pages: DataFrame) -> DataFrame:
@@ -142,11 +159,11 @@ def decode_forecast_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     or 'ok'. The item array is located with one JSON-path lookup and parsed once.
     """
     top = pages.withColumn("_top", F.from_json(F.col(body), _FC_TOP, _PERMISSIVE))
-    malformed = F.col(body).isNull() | F.col("_top").isNull() | F.col("_top._corrupt").isNotNull()
-    lvl1 = top.withColumn("_bad", malformed).withColumn(
-        "_item_text", F.when(~F.col("_bad"), F.get_json_object(F.col(body), "$.response.body.items.item"))
+    malformed, is_object = _document_kind(F.col(body), F.col("_top"))
+    lvl1 = top.withColumn("_bad", malformed).withColumn("_obj", is_object).withColumn(
+        "_item_text", F.when(F.col("_obj"), F.get_json_object(F.col(body), "$.response.body.items.item"))
     ).withColumn(
-        "_code", F.when(~F.col("_bad"), F.get_json_object(F.col(body), "$.response.header.resultCode"))
+        "_code", F.when(F.col("_obj"), F.get_json_object(F.col(body), "$.response.header.resultCode"))
     )
     lvl2 = lvl1.withColumn("_is_array", _is_array(F.col("_item_text"))).withColumn(
         "_items", F.from_json(F.when(_is_array(F.col("_item_text")), F.col("_item_text")), T.ArrayType(FORECAST_ITEM))
@@ -164,7 +181,7 @@ def decode_forecast_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         F.when(F.col("_is_array"), n).cast("int").alias("item_count"),
         F.col("_items").alias("items"),
     ))
-    return out.drop("_top", "_bad", "_item_text", "_code", "_is_array", "_items", body)
+    return out.drop("_top", "_bad", "_obj", "_item_text", "_code", "_is_array", "_items", body)
 
 
 def forecast_page_status(pages: DataFrame) -> DataFrame:

@@ -156,3 +156,21 @@ def test_forecast_loader_skips_failed_and_empty(spark):
     quarantined = spark.read.parquet(f"{base}/q").collect()
     assert [(r.page_id, r.status) for r in quarantined] == [(3, "malformed")]
     assert os.path.isdir(f"{base}/raw")
+
+
+def test_document_shapes(spark):
+    # Made-up response bodies covering each shape a feed can return.
+    bodies = {
+        1: ('{"rentBikeStatus":{"row":[]}}', "ok"),
+        2: ('{"rentBikeStatus":{"row":[]}} trailing text', "malformed"),
+        3: ("[1, 2]", "no_envelope"),
+        4: ('"text"', "no_envelope"),
+        5: ('{"rentBikeStatus": 5}', "no_envelope"),
+        6: ('{"rentBikeStatus": {"list_total_count": 3}}', "no_rows"),
+        7: ('{"rentBikeStatus": {"row": {"stationId": "ST-1"}}}', "no_rows"),
+        8: ("<html>502</html>", "malformed"),
+        9: (None, "malformed"),
+    }
+    pages = _pages(spark, [(pid, SNAP, 1, T(2024, 2, 1, 0, 10), body) for pid, (body, _) in bodies.items()])
+    got = {r.page_id: r.status for r in ingest.station_page_status(pages).collect()}
+    assert got == {pid: status for pid, (_, status) in bodies.items()}
