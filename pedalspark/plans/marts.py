@@ -20,23 +20,20 @@ READING_ORDER = [
 WEATHER_CATEGORIES = {"TMP": "temp", "PTY": "rain_type", "POP": "rain_prob", "REH": "humidity"}
 
 
-def dim_station(stg: DataFrame) -> DataFrame:
-    """Current attributes of every station (a NULL id forms one row).
-
-    Name and coordinates come from the station's newest reading; among readings
-    at that instant the smallest name, latitude, longitude win, NULLs last. The
-    newest instant per station is a hash aggregate over all readings; only the
-    readings at that instant (about one per station) reach the ordered choice.
-    The semi join is against one row per station, which adaptive execution
-    broadcasts when it measures small, and otherwise splits the placeholder
-    station's skewed partition.
+def latest_attributes(stg: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Per ``keys``: the newest instant and the name and coordinates read at it.
+
+    Among readings at that instant the smallest name, latitude, longitude win,
+    NULLs last. The newest instant is a hash aggregate over all readings; only the
+    readings at that instant (about one per key) reach the ordered choice. The
+    semi join is against one row per key, which adaptive execution broadcasts
+    when it measures small, and otherwise splits the placeholder station's
+    skewed partition. NULL keys form one group.
     """
-    newest = stg.groupBy("station_id").agg(F.max("created_at").alias("created_at"))
-    latest = stg.join(
-        newest,
-        stg["station_id"].eqNullSafe(newest["station_id"]) & (stg["created_at"] == newest["created_at"]),
-        "left_semi",
-    )
+    keys = list(keys)
+    newest = stg.groupBy(*keys).agg(F.max("created_at").alias("_newest"))
+    cond = [stg[k].eqNullSafe(newest[k]) for k in keys] + [stg["created_at"] == newest["_newest"]]
+    latest = stg.join(newest, cond, "left_semi")
     pick = F.min(
         F.struct(
             F.col("station_name").isNull(), F.col("station_name"),
@@ -44,14 +41,23 @@ def dim_station(stg: DataFrame) -> DataFrame:
             F.col("longitude").isNull(), F.col("longitude"),
         )
     ).alias("_top")
-    return latest.groupBy("station_id").agg(pick).select(
-        "station_id",
+    return latest.groupBy(*keys).agg(F.max("created_at").alias("newest"), pick).select(
+        *keys,
+        "newest",
         F.col("_top.station_name").alias("station_name"),
         F.col("_top.latitude").alias("latitude"),
         F.col("_top.longitude").alias("longitude"),
     )
 
 
+def dim_station(stg: DataFrame) -> DataFrame:
+    """Current attributes of every station (a NULL id forms one row), from its newest reading.
+
+    No history is kept: a renamed station shows only its newest name.
+    """
+    return latest_attributes(stg).drop("newest")
+
+
 DIM_STATION_SQL = f"""
 WITH stg AS ({STG_BIKE_REALTIME_SQL})
 SELECT station_id, station_name, latitude, longitude FROM (
