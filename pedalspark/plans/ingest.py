@@ -29,11 +29,9 @@ from pedalspark.sources.pages import (
     STATION_FIELDS,
     _integer,
     decode_forecast_pages,
-    forecast_page_status,
     decode_station_pages,
     explode_decoded,
     forecast_rows,
-    station_page_status,
 )
 
 log = logging.getLogger(__name__)

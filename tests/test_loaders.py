@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalspark.plans import ingest
+from pedalspark.sources import pages as page_decoding
 from pedalspark.schemas import FORECAST_PAGES, STATION_PAGES
 from pedalspark.sources.tables import read_table
 
@@ -56,9 +57,9 @@ def _loader(spark):
 
 def test_status_and_ranges(spark):
     pages = _pages(spark, SPECS)
-    status = {r.page_id: r.status for r in ingest.station_page_status(pages).collect()}
+    status = {r.page_id: r.status for r in page_decoding.station_page_status(pages).collect()}
     assert status == {1: "ok", 2: "ok", 3: "ok", 4: "ok", 5: "malformed", 6: "no_envelope", 7: "ok"}
-    warned = {r.page_id: (r.warned, r.code) for r in ingest.station_page_status(pages).collect()}
+    warned = {r.page_id: (r.warned, r.code) for r in page_decoding.station_page_status(pages).collect()}
     assert warned[6] == (True, "ERROR-900") and warned[1] == (False, None)
     ranges = [(r.snapshot_at, r.page_no, r.page_start, r.page_end) for r in
               ingest.station_page_ranges(pages).orderBy("snapshot_at", "page_no").collect()]
@@ -172,5 +173,5 @@ def test_document_shapes(spark):
         9: (None, "malformed"),
     }
     pages = _pages(spark, [(pid, SNAP, 1, T(2024, 2, 1, 0, 10), body) for pid, (body, _) in bodies.items()])
-    got = {r.page_id: r.status for r in ingest.station_page_status(pages).collect()}
+    got = {r.page_id: r.status for r in page_decoding.station_page_status(pages).collect()}
     assert got == {pid: status for pid, (_, status) in bodies.items()}
