@@ -586,3 +586,8 @@ def station_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
 def station_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per station and hour: bikes arriving and leaving, counted separately."""
     return analytics.station_net_flow_hourly(_stg(spark, root))
+
+
+def forecast_lead_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far earlier forecast issues were from the final issue, by category and lead time."""
+    return analytics.forecast_lead_accuracy(_tables(spark, root, "forecast_items"))

@@ -466,3 +466,69 @@ SELECT station_id, datum_hour, count(*) AS readings,
          - CAST(sum(rental) AS BIGINT) AS net_flow
 FROM r WHERE station_id IS NOT NULL GROUP BY ALL
 """
+
+
+#: Forecast categories whose values are amounts that can be compared numerically.
+LEAD_CATEGORIES = ["TMP", "POP", "REH"]
+
+
+def forecast_lead_accuracy(items: DataFrame) -> DataFrame:
+    """How far earlier issues were from the final issue, by category and lead time.
+
+    For each target hour, category and cell, each issue's value (the latest
+    load, then the greatest value, as in the revision history) is compared with
+    the value of the newest issue for the same target. The lead is the whole
+    hours from issue time to target time. One row per category and lead over the
+    earlier issues: how many, and the mean absolute and mean signed change that
+    was still to come. Non-numeric values and the newest issue itself are left out.
+    """
+    per_issue = (
+        items.where(F.col("base_date").isNotNull() & F.col("base_time").isNotNull()
+                    & F.col("category").isin(*LEAD_CATEGORIES))
+        .groupBy(*TARGET_KEY, "base_date", "base_time")
+        .agg(F.max(F.struct("created_at", F.col("fcst_value").isNotNull(), "fcst_value")).alias("v"))
+        .select(*TARGET_KEY, "base_date", "base_time", F.col("v.fcst_value").alias("value"))
+        .withColumn("x", F.trim(F.col("value")).try_cast("double"))
+    )
+    final = per_issue.groupBy(*TARGET_KEY).agg(
+        F.max(F.struct("base_date", "base_time", "x")).alias("f")
+    ).select(*[F.col(k).alias(f"_f_{k}") for k in TARGET_KEY], F.col("f.base_date").alias("final_date"),
+             F.col("f.base_time").alias("final_time"), F.col("f.x").alias("final_x"))
+    # A join back to one row per target; the target's issues are few, so no key is large.
+    joined = per_issue.join(final, [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in TARGET_KEY]).drop(
+        *[f"_f_{k}" for k in TARGET_KEY]
+    )
+    issue_ts = F.try_to_timestamp(F.concat("base_date", "base_time"), F.lit("yyyyMMddHHmm"))
+    target_ts = F.try_to_timestamp(F.concat("fcst_date", "fcst_time"), F.lit("yyyyMMddHHmm"))
+    lead = F.floor((F.unix_seconds(target_ts) - F.unix_seconds(issue_ts)) / 3600).cast("int")
+    earlier = joined.where(
+        ~((F.col("base_date") == F.col("final_date")) & (F.col("base_time") == F.col("final_time")))
+        & F.col("x").isNotNull() & F.col("final_x").isNotNull() & lead.isNotNull()
+    ).withColumn("lead_hours", lead).withColumn("change", F.col("final_x") - F.col("x"))
+    return earlier.groupBy("category", "lead_hours").agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.avg(F.abs("change")).alias("mean_abs_change"),
+        F.avg("change").alias("mean_change"),
+    )
+
+
+FORECAST_LEAD_ACCURACY_SQL = """
+WITH i AS (SELECT fcst_date, fcst_time, category, nx, ny, base_date, base_time,
+                  TRY_CAST(trim(fcst_value) AS DOUBLE) AS x
+           FROM (SELECT *, row_number() OVER (PARTITION BY fcst_date, fcst_time, category, nx, ny,
+                        base_date, base_time ORDER BY created_at DESC, fcst_value DESC NULLS LAST) AS rn
+                 FROM forecast_items WHERE base_date IS NOT NULL AND base_time IS NOT NULL
+                   AND category IN ('TMP', 'POP', 'REH')) WHERE rn = 1),
+f AS (SELECT * FROM (SELECT fcst_date, fcst_time, category, nx, ny, base_date AS fd, base_time AS ft, x AS fx,
+                            row_number() OVER (PARTITION BY fcst_date, fcst_time, category, nx, ny
+                                               ORDER BY base_date DESC, base_time DESC) AS rn FROM i) WHERE rn = 1),
+j AS (SELECT i.*, f.fd, f.ft, f.fx,
+             CAST(floor((epoch(try_strptime(i.fcst_date || i.fcst_time, '%Y%m%d%H%M'))
+                         - epoch(try_strptime(i.base_date || i.base_time, '%Y%m%d%H%M'))) / 3600) AS INTEGER) AS lead_hours
+      FROM i JOIN f ON i.fcst_date IS NOT DISTINCT FROM f.fcst_date AND i.fcst_time IS NOT DISTINCT FROM f.fcst_time
+                   AND i.category IS NOT DISTINCT FROM f.category AND i.nx IS NOT DISTINCT FROM f.nx
+                   AND i.ny IS NOT DISTINCT FROM f.ny)
+SELECT category, lead_hours, count(*) AS issues, avg(abs(fx - x)) AS mean_abs_change, avg(fx - x) AS mean_change
+FROM j WHERE NOT (base_date = fd AND base_time = ft) AND x IS NOT NULL AND fx IS NOT NULL AND lead_hours IS NOT NULL
+GROUP BY category, lead_hours
+"""
