@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,19 +160,32 @@ def _availability_examples(stg: DataFrame, dim: DataFrame, stg_w: DataFrame, hor
     later = inst.select(
         "station_id", (F.col("created_at") - shift).alias("created_at"), F.col("bikes").alias("label")
     )
-    train = _materialised(base.join(later, ["station_id", "created_at"], "inner"))
+    train = _materialised(
+        base.join(later, ["station_id", "created_at"], "inner").withColumn("change_ahead", F.col("label") - F.col("bikes"))
+    )
     return base, train
 
 
-def _availability_model():
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=AVAILABILITY_FEATURES, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ])
+def _availability_model(kind: str):
+    """``linear``: least squares on the count; ``boosted``: gradient-boosted trees on the
+    change in count with absolute loss (slower, closer to the median change)."""
+    if kind == "linear":
+        estimator = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)
+    elif kind == "boosted":
+        estimator = GBTRegressor(featuresCol="features", labelCol="change_ahead", maxIter=30, maxDepth=5,
+                                 lossType="absolute", seed=SEED)
+    else:
+        raise ValueError(f"unknown model kind {kind!r}")
+    return Pipeline(stages=[VectorAssembler(inputCols=AVAILABILITY_FEATURES, outputCol="features"), estimator])
+
+
+def _predicted_count(kind: str):
+    raw = F.col("prediction") if kind == "linear" else F.col("bikes") + F.col("prediction")
+    return F.greatest(raw, F.lit(0.0))
 
 
 def station_availability_forecast(
-    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60
+    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, kind: str = "linear"
 ) -> DataFrame:
     """Predict each station's bike count one hour ahead and warn of empty or full stations.
 
@@ -193,8 +206,8 @@ def station_availability_forecast(
     if train.isEmpty():
         return newest.select(*out_cols, F.lit(None).cast("double").alias("predicted_bike_count"),
                              F.lit(None).cast("string").alias("warning"))
-    model = _availability_model().fit(train)
-    pred = F.greatest(F.col("prediction"), F.lit(0.0))
+    model = _availability_model(kind).fit(train)
+    pred = _predicted_count(kind)
     return model.transform(newest).select(
         *out_cols,
         pred.alias("predicted_bike_count"),
@@ -214,7 +227,8 @@ def _time_split(df: DataFrame, col: str, holdout: float):
 
 
 def evaluate_station_availability(
-    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, holdout: float = 0.25
+    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, holdout: float = 0.25,
+    kind: str = "linear",
 ) -> DataFrame:
     """Held-out accuracy: train on the earlier instants, score the latest ``holdout`` share.
 
@@ -231,11 +245,11 @@ def evaluate_station_availability(
     shift = F.make_dt_interval(mins=F.lit(horizon_minutes))
     fit_part = examples.where(F.col("created_at") + shift <= cutoff_ts)
     test_part = examples.where(F.col("created_at") > cutoff_ts)
-    model = _availability_model().fit(fit_part)
+    model = _availability_model(kind).fit(fit_part)
     scored = model.transform(test_part)
     return scored.agg(
         F.count(F.lit(1)).alias("test_examples"),
-        F.avg(F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("label"))).alias("mae_model"),
+        F.avg(F.abs(_predicted_count(kind) - F.col("label"))).alias("mae_model"),
         F.avg(F.abs(F.col("bikes") - F.col("label"))).alias("mae_persistence"),
     )
 
