@@ -41,13 +41,6 @@ FORECAST_PAGES = _struct(
     ("polled_at", TS), ("body", S),
 )
 
-#: Station rows decoded from feed pages: every value is text as delivered.
-RAW_STATION_TEXT = _struct(
-    ("feed", S), ("station_id", S), ("station_name", S), ("rack_cnt", S),
-    ("bike_cnt", S), ("shared", S), ("latitude", S), ("longitude", S),
-    ("execution_date", TS), ("created_at", TS),
-)
-
 TABLES = {
     "bike_status": BIKE_STATUS,
     "bike_backlog": BIKE_BACKLOG,

@@ -118,7 +118,6 @@ STATION_FIELDS = [
     ("stationLatitude", "latitude"),
     ("stationLongitude", "longitude"),
 ]
-RAW_TEXT_COLUMNS = [name for _, name in STATION_FIELDS]
 
 
 def explode_decoded(decoded: DataFrame, array_col: str, alias: str, keep) -> DataFrame:

@@ -19,9 +19,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
