@@ -1,0 +1 @@
+"""Column expressions: measures, time slots, grid projection and text helpers."""

@@ -1,0 +1 @@
+"""Ordered-sequence operators that stay balanced under skewed keys."""

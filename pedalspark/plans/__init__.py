@@ -1,0 +1 @@
+"""DataFrame plans: staging, marts, dashboard, quality, ingestion, reports, analysis and models."""

@@ -1,0 +1 @@
+"""Writers: append, full overwrite and partition replacement."""

@@ -1,0 +1 @@
+"""Table readers, feed data sources and decoders of landed responses."""

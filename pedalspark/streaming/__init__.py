@@ -1,0 +1 @@
+"""Structured Streaming pipelines and the incremental state they keep."""
