@@ -26,7 +26,7 @@ from pedalspark.plans import (
 from pedalspark.sinks import writers
 from pedalspark.sources import pages
 from pedalspark.session import configure, ensure_checkpoint_dir, run_dir
-from pedalspark.sources.tables import read_table, table_path
+from pedalspark.sources.tables import read_table
 from pedalspark.streaming import feeds
 
 
@@ -473,14 +473,9 @@ def grid_to_latlon(spark: SparkSession, root: str) -> DataFrame:
 # (an available-now trigger) and returns the resulting table.
 
 
-def _landing(root: str, name: str) -> str:
-    """The landed table as a stream source path.
-
-    A file stream source lists a folder or a glob; the one-character class makes
-    the table's own file a glob that matches nothing else.
-    """
-    path = table_path(root, name)
-    return f"{path[:-1]}[{path[-1]}]"
+def _landing(root: str, name: str) -> dict:
+    """The landed table as a stream source: the folder, filtered to the table's file."""
+    return {"landing": root, "file_filter": f"{name}.parquet"}
 
 
 def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +487,7 @@ def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
         marts=f"{base}/marts", checkpoint=f"{base}/_checkpoint",
     )
     items = _tables(spark, root, "forecast_items")
-    feeds.stream_station_refresh(spark, _landing(root, "station_pages"), items, paths).awaitTermination()
+    feeds.stream_station_refresh(spark, forecast_items=items, paths=paths, **_landing(root, "station_pages")).awaitTermination()
     return ingest.read_raw_station_table(spark, paths.raw)
 
 
@@ -501,8 +496,8 @@ def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = _writable(spark, "stream_forecast_ingest")
     feeds.stream_forecast_ingest(
-        spark, _landing(root, "forecast_pages"), f"{base}/raw", f"{base}/kept",
-        f"{base}/quarantine", f"{base}/_checkpoint",
+        spark, raw=f"{base}/raw", kept=f"{base}/kept", quarantine_path=f"{base}/quarantine",
+        checkpoint=f"{base}/_checkpoint", **_landing(root, "forecast_pages"),
     ).awaitTermination()
     return ingest.read_raw_forecast_table(spark, f"{base}/raw")
 
@@ -511,7 +506,9 @@ def stream_snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Stream per-snapshot fleet figures, replaced when a snapshot is replaced."""
     configure(spark)
     base = _writable(spark, "stream_snapshot_kpis")
-    feeds.stream_snapshot_kpis(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
+    feeds.stream_snapshot_kpis(
+        spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
+    ).awaitTermination()
     return feeds.read_snapshot_kpis(spark, base)
 
 
@@ -519,7 +516,9 @@ def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Stream hourly utilization and rentals, revising hours after replaced snapshots."""
     configure(spark)
     base = _writable(spark, "stream_hourly_rentals")
-    feeds.stream_hourly_rentals(spark, _landing(root, "station_pages"), base, f"{base}/_checkpoint").awaitTermination()
+    feeds.stream_hourly_rentals(
+        spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
+    ).awaitTermination()
     return feeds.read_hourly_rentals(spark, base)
 
 
@@ -528,7 +527,7 @@ def stream_late_pages(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = _writable(spark, "stream_late_pages")
     feeds.stream_late_pages(
-        spark, _landing(root, "station_pages"), f"{base}/late_pages", f"{base}/_checkpoint"
+        spark, output=f"{base}/late_pages", checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
     ).awaitTermination()
     return spark.read.parquet(f"{base}/late_pages")
 
