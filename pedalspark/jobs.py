@@ -274,9 +274,9 @@ def station_page_ranges(spark: SparkSession, root: str, size: int = ingest.PAGE_
     return ingest.station_page_ranges(_tables(spark, root, "station_pages"), size)
 
 
-def missing_station_pages(spark: SparkSession, root: str) -> DataFrame:
+def missing_station_pages(spark: SparkSession, root: str, size: int = ingest.PAGE_SIZE) -> DataFrame:
     """Required page ranges with no usable landed body."""
-    return ingest.missing_station_pages(_tables(spark, root, "station_pages"))
+    return ingest.missing_station_pages(_tables(spark, root, "station_pages"), size)
 
 
 def _writable(spark: SparkSession, name: str) -> str:
@@ -363,9 +363,9 @@ def raw_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.raw_duplicate_summary(_tables(spark, root, "bike_status"))
 
 
-def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+def late_load_report(spark: SparkSession, root: str, threshold: int = reports.LATE_AFTER_SECONDS) -> DataFrame:
     """Per snapshot: first and last load, delay, late and reloaded flags."""
-    return reports.late_load_report(_tables(spark, root, "bike_status"))
+    return reports.late_load_report(_tables(spark, root, "bike_status"), threshold)
 
 
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -373,9 +373,9 @@ def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.snapshot_gaps(_tables(spark, root, "bike_status"))
 
 
-def stale_stations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def stale_stations(spark: SparkSession, root: str, as_of=None, threshold: int = reports.LATE_AFTER_SECONDS) -> DataFrame:
     """Known stations whose newest reading is older than the threshold at as_of."""
-    return reports.stale_stations(_fct(spark, root), _as_of(spark, root, as_of))
+    return reports.stale_stations(_fct(spark, root), _as_of(spark, root, as_of), threshold)
 
 
 def fleet_totals_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -522,12 +522,13 @@ def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_hourly_rentals(spark, base)
 
 
-def stream_late_pages(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_pages(spark: SparkSession, root: str, threshold: int = feeds.LATE_AFTER_SECONDS) -> DataFrame:
     """Stream the landed station pages that arrived late, each once."""
     configure(spark)
     base = _writable(spark, "stream_late_pages")
     feeds.stream_late_pages(
-        spark, output=f"{base}/late_pages", checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
+        spark, output=f"{base}/late_pages", checkpoint=f"{base}/_checkpoint", threshold=threshold,
+        **_landing(root, "station_pages"),
     ).awaitTermination()
     return spark.read.parquet(f"{base}/late_pages")
 
