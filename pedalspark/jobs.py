@@ -36,6 +36,12 @@ def _tables(spark: SparkSession, root: str, *names: str):
     return out[0] if len(out) == 1 else out
 
 
+def _writable(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a writing job, below the shared checkpoint folder."""
+    ensure_checkpoint_dir(spark)
+    return run_dir(spark, name)
+
+
 def default_as_of(bike_status: DataFrame):
     """The newest snapshot time in the raw table, as a scalar subquery column.
 
@@ -279,11 +285,6 @@ def missing_station_pages(spark: SparkSession, root: str, size: int = ingest.PAG
     return ingest.missing_station_pages(_tables(spark, root, "station_pages"), size)
 
 
-def _writable(spark: SparkSession, name: str) -> str:
-    ensure_checkpoint_dir(spark)
-    return run_dir(spark, name)
-
-
 def station_append_load(spark: SparkSession, root: str) -> DataFrame:
     """Append every usable landed row to a new raw table and read it back."""
     target = _writable(spark, "station_append_load") + "/raw"
