@@ -120,6 +120,21 @@ STATION_FIELDS = [
 ]
 
 
+def union_pages(frames) -> DataFrame:
+    """Bag union of page frames aligned by column name; a column one frame lacks is NULL there.
+
+    Pages fetched or decoded separately (for example rows carrying an extra field
+    such as a station group) combine without reordering or dropping rows.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def explode_decoded(decoded: DataFrame, array_col: str, alias: str, keep) -> DataFrame:
     """One row per element of a decoded array; bodies without one give no rows.
 

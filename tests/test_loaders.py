@@ -175,3 +175,10 @@ def test_document_shapes(spark):
     pages = _pages(spark, [(pid, SNAP, 1, T(2024, 2, 1, 0, 10), body) for pid, (body, _) in bodies.items()])
     got = {r.page_id: r.status for r in page_decoding.station_page_status(pages).collect()}
     assert got == {pid: status for pid, (_, status) in bodies.items()}
+
+
+def test_union_pages_aligns_by_name(spark):
+    a = spark.createDataFrame([("ST-1", "3")], "station_id string, bike_cnt string")
+    b = spark.createDataFrame([("5", "ST-2", "G1")], "bike_cnt string, station_id string, station_group string")
+    rows = sorted(tuple(r) for r in page_decoding.union_pages([a, b, a]).collect())
+    assert rows == [("ST-1", "3", None), ("ST-1", "3", None), ("ST-2", "5", "G1")]
