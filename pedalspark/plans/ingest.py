@@ -22,6 +22,7 @@ from pedalspark.functions.text import (
 from pedalspark.functions.timeslots import issue_slot
 from pedalspark.schemas import FORECAST_ITEM, STATION_ROW
 from pedalspark.sinks.writers import load_time, path_exists, quarantine, replace_partitions
+from pedalspark.session import checkpointed
 from pedalspark.sources.pages import (
     FORECAST_PAGE_STATUS_SQL,
     STATION_PAGE_STATUS_SQL,
@@ -166,7 +167,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
     Needed before replacing partitions of a table the plan itself reads.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 #: At most this many warned bodies are logged one by one per batch; the rest are counted.

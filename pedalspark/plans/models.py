@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalspark.plans.analytics import station_cells
 from pedalspark.plans.marts import weather_wide
-from pedalspark.session import ensure_checkpoint_dir
+from pedalspark.session import checkpointed
 
 WEATHER = ["temp", "rain_type", "rain_prob", "humidity"]
 DEFAULT_CLUSTERS = 4
@@ -35,8 +35,7 @@ def _materialised(df: DataFrame) -> DataFrame:
     Estimators pass over their input several times; reading a checkpoint avoids
     recomputing the feature plan on every pass and survives lost executors.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def hourly_demand_model(hourly: DataFrame, stg_w: DataFrame) -> DataFrame:

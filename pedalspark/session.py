@@ -66,3 +66,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = f"{shared_dir(spark)}/pedalspark/checkpoints"
     sc.setCheckpointDir(target)
     return target
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a plan replaces partitions of a table it read, and for frames that
+    several passes read; a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

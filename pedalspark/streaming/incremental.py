@@ -21,6 +21,7 @@ from pedalspark.operators.sequence import last_value_per_bucket, with_previous
 from pedalspark.plans import staging
 from pedalspark.plans.marts import READING_ORDER
 from pedalspark.sinks.writers import path_exists, replace_partitions
+from pedalspark.session import checkpointed
 
 HOUR_KEY_FORMAT = "yyyyMMddHH"
 
@@ -108,8 +109,8 @@ class HourlyRentals:
                            F.lit(None).cast("int").alias("_v"), F.lit(True).alias("emptied"))
         ).withColumn("hour_key", _hour_key())
         # Both results read the summary table; materialise them before replacing its partitions.
-        out = out.checkpoint(eager=True)
-        summary_out = summary_out.checkpoint(eager=True)
+        out = checkpointed(out)
+        summary_out = checkpointed(summary_out)
         replace_partitions(out, self.hourly_path, ["hour_key"])
         replace_partitions(summary_out, self.summary_path, ["hour_key"])
 

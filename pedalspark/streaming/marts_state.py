@@ -27,6 +27,7 @@ from pedalspark.functions.timeslots import hour_bucket
 from pedalspark.plans import marts, quality, staging
 from pedalspark.sinks.writers import overwrite, path_exists, replace_partitions
 from pedalspark.streaming.incremental import HourlyRentals
+from pedalspark.session import checkpointed
 
 DAY_KEY_FORMAT = "yyyyMMdd"
 
@@ -90,7 +91,7 @@ class IncrementalMarts:
         touched = raw_typed.where(F.date_format("execution_date", DAY_KEY_FORMAT).isin(days))
         if "snapshot" in raw_typed.columns:
             touched = touched.where(F.substring("snapshot", 1, 8).isin(days))
-        stg = staging.stg_bike_realtime(touched).checkpoint(eager=True)
+        stg = checkpointed(staging.stg_bike_realtime(touched))
         marker_days = self.spark.createDataFrame([(d,) for d in days], "day_key string")
         self._update_fact(stg, marker_days)
         self._update_dimension(stg, marker_days)
@@ -126,7 +127,7 @@ class IncrementalMarts:
         dim = days.groupBy("station_id").agg(
             F.max_by(F.struct("station_name", "latitude", "longitude"), F.col("newest")).alias("a")
         ).select("station_id", "a.station_name", "a.latitude", "a.longitude")
-        overwrite(dim.checkpoint(eager=True), self.dim_path)
+        overwrite(checkpointed(dim), self.dim_path)
 
     def _update_checks(self, stg: DataFrame, marker_days: DataFrame) -> None:
         with_day = stg.withColumn("day_key", _day_key("created_at"))
@@ -172,7 +173,7 @@ class IncrementalMarts:
             for i, n in enumerate(quality.CHECK_NAMES)
         ])).alias("c")).select("c.pos", "c.check_name", "c.failures")
         report = report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "pos")
-        overwrite(report.checkpoint(eager=True).orderBy("pos").drop("pos"), self.report_path)
+        overwrite(checkpointed(report).orderBy("pos").drop("pos"), self.report_path)
 
     def _update_hourly(self, changed_instants: DataFrame, forecast_items: DataFrame) -> None:
         start = changed_instants.select(F.min(hour_bucket("execution_date"))).first()[0]
@@ -185,5 +186,5 @@ class IncrementalMarts:
             "datum_hour", "readings", "avg_utilization_rate", "estimated_rentals",
             "temp", "rain_type", "rain_prob", "humidity", "hour_key",
         )
-        replace_partitions(hours.checkpoint(eager=True), self.hourly_path, ["hour_key"])
+        replace_partitions(checkpointed(hours), self.hourly_path, ["hour_key"])
 
