@@ -102,7 +102,9 @@ def round_half_even_text(x, places: int = 1) -> Column:
     )
     k = f + F.when(up, 1).otherwise(0)
     text = F.format_string(f"%.{places}f", k / F.lit(scale))
-    negative_zero = (k == 0) & (v < 0)
+    # A negative value that rounds to zero keeps its sign, as does -0.0 itself.
+    negative = (v < 0) | ((v == 0) & v.cast("string").startswith("-"))
+    negative_zero = (k == 0) & negative
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
         negative_zero, F.concat(F.lit("-"), text)
     ).otherwise(text)

@@ -88,7 +88,7 @@ def test_precipitation_labels(spark):
 
 def test_half_even_rounding_matches_python(spark):
     rng = random.Random(3)
-    values = [0.25, 0.35, 0.05, 0.15, -0.25, -0.04, 54.25, 54.35, 1e-9, 99.95, 0.0, 12.5]
+    values = [0.25, 0.35, 0.05, 0.15, -0.25, -0.04, 54.25, 54.35, 1e-9, 99.95, 0.0, -0.0, 12.5]
     values += [rng.uniform(-200, 200) for _ in range(300)] + [round(rng.uniform(0, 100), 2) for _ in range(300)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(text.round_half_even_text("x", 1).alias("t")).collect()]
