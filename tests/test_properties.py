@@ -24,7 +24,7 @@ def test_page_range_laws(total, size):
         assert ranges == [(1, size)]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(values=st.lists(
     st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False), min_size=1, max_size=200
 ))
