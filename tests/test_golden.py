@@ -147,3 +147,18 @@ def test_forecast_zone_shift(spark):
     )
     assert staging.stg_weather(items).first().fcst_timestamp == T(2024, 2, 1, 9)
     assert staging.stg_weather(items, forecast_tz="Asia/Seoul").first().fcst_timestamp == T(2024, 2, 1, 0)
+
+
+def test_dashboard_refresh_delivers_all_parts(golden):
+    _, items, stg, stg_w = golden
+    parts = serving.dashboard_refresh(
+        marts.fct_bike_status(stg), marts.dim_station(stg), marts.fct_bike_weather_hourly(stg, stg_w),
+        items, T(2024, 2, 1),
+    )
+    summary = parts.summary.first()
+    assert (summary.total_rows, summary.total_bikes, summary.monitored) == (4, 7, 4)
+    assert (summary.base_date, summary.base_time, summary.current_temp) == ("20240131", "2000", "9")
+    assert summary.precip_label == "비 \U0001F327" and summary.is_stale is False
+    assert [r.datum_hour for r in parts.trend.collect()] == [T(2024, 1, 31, 23), T(2024, 2, 1)]
+    assert [r.rank for r in parts.top_congested.collect()] == [1, 2, 3, 4]
+    assert [r.row_no for r in parts.preview.collect()] == [1, 2, 3, 4]
