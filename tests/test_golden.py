@@ -162,3 +162,13 @@ def test_dashboard_refresh_delivers_all_parts(golden):
     assert [r.datum_hour for r in parts.trend.collect()] == [T(2024, 1, 31, 23), T(2024, 2, 1)]
     assert [r.rank for r in parts.top_congested.collect()] == [1, 2, 3, 4]
     assert [r.row_no for r in parts.preview.collect()] == [1, 2, 3, 4]
+
+
+def test_future_check_boundary(spark):
+    edge = T(2024, 2, 1, 0, 10)
+    rows = [("ST-1", "A", 10, 1, edge), ("ST-2", "B", 10, 1, edge + dt.timedelta(microseconds=1))]
+    stg = staging.stg_bike_realtime(_bike(spark, rows))
+    late = [r.station_id for r in quality.check_not_future(stg, T(2024, 2, 1)).collect()]
+    assert late == ["ST-2"]
+    keys = sorted(r.bike_status_id for r in stg.collect())
+    assert keys == ["ST-1-2024-02-01 00:10:00", "ST-2-2024-02-01 00:10:00.000001"]
