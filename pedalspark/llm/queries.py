@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalspark.llm import token_counts
+from pedalspark.llm import quality, token_counts
 from pedalspark.sources.tables import table_path
 
 
@@ -18,3 +18,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, for planning budgets and context windows."""
     return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures and verdict of every document, to leave junk out of a training corpus."""
+    return quality.judge_documents(_table(spark, folder, "documents"))
