@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalspark.llm import quality, token_counts
+from pedalspark.llm import fingerprints, quality, token_counts
 from pedalspark.sources.tables import table_path
 
 
@@ -23,3 +23,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict of every document, to leave junk out of a training corpus."""
     return quality.judge_documents(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit-tolerant fingerprints of every document, with a measure of how well they work."""
+    return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
