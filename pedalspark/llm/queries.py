@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalspark.llm import fingerprints, quality, token_counts
+from pedalspark.llm import fingerprints, html_text, quality, token_counts, url_rules
 from pedalspark.sources.tables import table_path
 
 
@@ -28,3 +28,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Edit-tolerant fingerprints of every document, with a measure of how well they work."""
     return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their addresses, from kept rules and those mined from them."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
