@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalspark.llm import fingerprints, html_text, quality, token_counts, url_rules
+from pedalspark.llm import fingerprints, html_text, packing, quality, token_counts, url_rules
 from pedalspark.sources.tables import table_path
 
 
@@ -38,3 +38,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every crawled page."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training sequences of 1,024 tokens, alike documents side by side."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
