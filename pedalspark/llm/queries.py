@@ -6,10 +6,29 @@ Every function takes a session and the folder that holds the tables, and covers
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pedalspark.llm import fingerprints, html_text, packing, quality, token_counts, url_rules
+from pyspark.sql import functions as F
+
+from pedalspark.llm import (
+    fingerprints,
+    html_text,
+    mixing,
+    packing,
+    quality,
+    substring_dedup,
+    token_counts,
+    url_rules,
+)
 from pedalspark.sources.tables import table_path
 
+#: The source that delivers unselected web text; all others are chosen by hand.
+CRAWL_SOURCE = "src0"
+
+#: Share of each branch among its siblings; sources of one language count alike.
+MIX_WEIGHTS = {
+    "domain": {"crawl": 0.4, "curated": 0.6},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15},
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -43,3 +62,20 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of 1,024 tokens, alike documents side by side."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def mix(documents: DataFrame) -> DataFrame:
+    """Documents weighted by domain, language and source, as many tokens as there are."""
+    domain = F.when(F.col("source") == CRAWL_SOURCE, "crawl").otherwise("curated")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix_documents(documents, levels, MIX_WEIGHTS)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training run sees, and in which epochs, to meet the target weights."""
+    return mix(_table(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with earlier ones, to cut them from a training corpus."""
+    return substring_dedup.shared_passages(_table(spark, folder, "documents"))
