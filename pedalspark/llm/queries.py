@@ -12,6 +12,7 @@ from pedalspark.llm import (
     fingerprints,
     html_text,
     mixing,
+    near_dedup,
     packing,
     quality,
     substring_dedup,
@@ -79,3 +80,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share with earlier ones, to cut them from a training corpus."""
     return substring_dedup.shared_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies on pairs of words, and the document of each group to keep."""
+    return near_dedup.group_near_duplicates(_table(spark, folder, "documents"), words=2)
