@@ -222,11 +222,11 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows whose text is judged good, with all their columns.
+    """The rows whose text is more likely good than not, with all their columns.
 
-    Texts are measured twice, for the estimation and for the filter: cheaper than a join, which would
-    shuffle every text.
+    Short texts may stay; those without words go. Texts are measured twice, for the estimation and for
+    the filter: cheaper than a join, which would shuffle every text.
     """
     model = fit_rules(documents.select(measures(F.col("text")).alias("figures")))
     figures = measures(F.col("text"))
-    return documents.filter(~base_failed(figures) & (model.probability(figures) >= 0.5))
+    return documents.filter((figures["n_words"] > 0) & (model.probability(figures) >= 0.5))

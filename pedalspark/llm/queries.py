@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalspark.llm import (
     fingerprints,
     html_text,
+    line_dedup,
     mixing,
     near_dedup,
     packing,
@@ -85,3 +86,8 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies on pairs of words, and the document of each group to keep."""
     return near_dedup.group_near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat an earlier line of the corpus, to be removed from their documents."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
