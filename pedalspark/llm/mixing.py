@@ -88,12 +88,13 @@ def _last_draws(counted: DataFrame, plan: DataFrame, levels: Sequence[str], seed
         .select(*levels, "range", "before")
     )
     within = Window.partitionBy(*leaf).orderBy("place", "doc_id")
+    fits = F.col("before") + F.col("tokens") / 2 < F.col("rest")
+    below = F.shiftleft("range", 62 - BUCKET_BITS) - 1  # all ranges before this one
     return (
         drawn.join(ends, [*levels, "range"])
         .withColumn("before", F.col("before") + F.sum("tokens").over(within) - F.col("tokens"))
-        .filter("before + tokens / 2 < rest")
         .groupBy(*levels)
-        .agg(F.max("place").alias("last"))
+        .agg(F.max(F.when(fits, F.col("place")).otherwise(below)).alias("last"))
     )
 
 
