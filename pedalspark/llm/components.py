@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
-        before, edges = state, checkpointed(_stars(edges))
+        # Few links need few tasks, and so few shuffle files.
+        parts = min(edges.rdd.getNumPartitions(), 1 + state[0] // 100_000)
+        before, edges = state, checkpointed(_stars(edges.coalesce(parts)))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -45,7 +45,7 @@ def _counter(shingle: Column) -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """How common the shingles of each counter are, as an array of powers of two from 0 to 63.
+    """How common the shingles of each counter are: an array of quarter powers of two.
 
     The driver gets one number for each of the 65,536 counters at any size of the corpus.
     """
@@ -57,7 +57,6 @@ def _rarity(lines: DataFrame) -> Column:
     )
     levels = ["0"] * COUNTERS
     for row in counts:
-        # Quarters of a power of two tell a passage with some copies from the counter's usual load.
         levels[row["counter"]] = str(int(4 * (row["count"].bit_length() - 1 + _fraction(row["count"]))))
     return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
 
@@ -67,12 +66,16 @@ def _fraction(count: int) -> float:
 
 
 def _rarest_first(shingles: Column, levels: Column) -> Column:
-    """Shingles in an order that is the same for all lines: rare ones first, then by hash."""
-    keyed = F.transform(
-        shingles,
-        lambda s: F.struct(F.get(levels, _counter(s)).alias("level"), s.alias("shingle")),
+    """Shingles as numbers whose order is the same for all lines: rare ones first, then by hash.
+
+    The level takes the upper byte, so plain numbers are sorted instead of structs.
+    """
+    return F.sort_array(
+        F.transform(
+            shingles,
+            lambda s: F.shiftleft(F.get(levels, _counter(s)).cast("long"), 55) + F.shiftrightunsigned(s, 9),
+        )
     )
-    return F.transform(F.array_sort(keyed), lambda k: k["shingle"])
 
 
 def _similar(first: Column, later: Column) -> Column:

@@ -7,8 +7,9 @@ band become candidates; the likelihood of the registers and set sizes rules out
 full sets decide.
 
 Large groups of near copies don't turn into all their pairs. First every document is compared with a few
-members that its bands pick at random, which joins nearly all of a group. Only then are documents that
-share a band but are still in different components compared one by one.
+members that its bands pick at random, which joins most of a group. Documents left outside meet one member
+picked by each of their bands. Only then are documents that share a band but are still
+in different components compared one by one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BAND_REGISTERS = 6  # at a similarity of 0.8, three pairs in a million share no
 REGISTERS = BANDS * BAND_REGISTERS
 STEP = 1.001
 PARTNERS = 3
+TURNS = 2
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -133,36 +135,31 @@ def _bands(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _partners(members: DataFrame) -> DataFrame:
-    """A few pairs for each document, with members that its buckets pick: ``a, b``.
+def _picked(members: DataFrame, turn: int) -> DataFrame:
+    """One member of each bucket, another one every ``turn``: ``bucket, partner``.
 
-    A bucket picks the member whose id is smallest after flipping the bits of the bucket's own number,
-    which is a different one for each bucket. Documents keep the partners they share most bands with.
+    A bucket picks the member whose id is smallest after flipping the bits of a number drawn for the
+    bucket, so picks differ between the buckets that a group of copies shares.
     """
-    mask = F.col("bucket").bitwiseAND(F.lit(2**62 - 1))
-    flipped = F.col("doc_id").bitwiseXOR(mask)
-    picked = members.groupBy("bucket").agg(F.min(flipped).alias("picked"))
-    pairs = (
-        members.join(picked, "bucket")
-        .select("doc_id", F.col("picked").bitwiseXOR(mask).alias("partner"))
-        .filter("doc_id != partner")
-        .groupBy("doc_id", "partner")
-        .count()
-    )
-    best = Window.partitionBy("doc_id").orderBy(F.desc("count"), "partner")
-    return (
-        pairs.withColumn("place", F.row_number().over(best))
-        .filter(F.col("place") <= PARTNERS)
-        .select(F.greatest("doc_id", "partner").alias("a"), F.least("doc_id", "partner").alias("b"))
-        .distinct()
-    )
+    mask = F.xxhash64(F.lit(turn), "bucket").bitwiseAND(F.lit(2**62 - 1))
+    picked = members.groupBy("bucket").agg(F.min(F.col("doc_id").bitwiseXOR(mask)).alias("flipped"))
+    return picked.select("bucket", F.col("flipped").bitwiseXOR(mask).alias("partner"))
 
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not a component: ``a, b``.
+def _pairs(frame: DataFrame, one: str, other: str) -> DataFrame:
+    return frame.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 
-    In each bucket, only members outside its first component look for partners.
-    """
+
+def _partners(members: DataFrame) -> DataFrame:
+    """A few pairs for each document: the picked members that it shares most bands with."""
+    shared = members.join(_picked(members, 0), "bucket").filter("doc_id != partner")
+    best = Window.partitionBy("doc_id").orderBy(F.desc("count"), "partner")
+    pairs = shared.groupBy("doc_id", "partner").count().withColumn("place", F.row_number().over(best))
+    return _pairs(pairs.filter(F.col("place") <= PARTNERS), "doc_id", "partner")
+
+
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that lie in several components: ``bucket, doc_id, component, main``."""
     placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
@@ -170,18 +167,26 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
         placed.groupBy("bucket")
         .agg(F.min("component").alias("main"), F.max("component").alias("last"))
         .filter("main < last")
-        .select("bucket", "main")
     )
-    inside = placed.join(mixed, "bucket")
-    outside = inside.filter("component != main").select(
+    return placed.join(mixed.select("bucket", "main"), "bucket")
+
+
+def _outsiders(placed: DataFrame, turn: int) -> DataFrame:
+    """Members outside a bucket's first component, each with the member that this one picks."""
+    picked = _picked(placed.filter("component = main"), turn)
+    return _pairs(placed.filter("component != main").join(picked, "bucket"), "doc_id", "partner")
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """All pairs that share a bucket but not a component.
+
+    Only members outside a bucket's first component look for partners.
+    """
+    outside = placed.filter("component != main").select(
         "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component")
     )
-    return (
-        inside.join(outside, "bucket")
-        .filter("component != other_component AND (component = main OR doc_id < other)")
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct()
-    )
+    apart = "component != other_component AND (component = main OR doc_id < other)"
+    return _pairs(placed.join(outside, "bucket").filter(apart), "doc_id", "other")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -269,11 +274,15 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     def links(pairs: DataFrame, name: str) -> DataFrame:
         return kept(_confirmed(_likely(pairs, few, percent / 100), sets, percent), name)
 
-    found = links(_partners(members), "links")
+    found = links(_partners(members), "links_0")
     components = connected_components(found)
-    more = links(_apart(members, components), "more_links")
-    if not more.isEmpty():
-        components = connected_components(found.unionByName(more))
+    for turn in range(1, TURNS + 1):
+        placed = kept(_placed(members, components), f"placed_{turn}")
+        pairs = _outsiders(placed, turn) if turn < TURNS else _apart(placed)
+        more = links(pairs, f"links_{turn}")
+        if not more.isEmpty():
+            found = found.unionByName(more)
+            components = connected_components(found)
     groups = firsts.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id")
     )
