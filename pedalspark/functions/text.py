@@ -46,13 +46,19 @@ def is_decimal_text(c) -> Column:
 
 def blank_tolerant_cast(c, dtype: str) -> Column:
     """Cast text, turning '' (after trimming) into NULL; any other bad text fails the job."""
-    t = strip_space(c)
-    return F.nullif(t, F.lit("")).cast(dtype)
+    return strict_cast(F.nullif(strip_space(c), F.lit("")), dtype)
 
 
 def strict_cast(c, dtype: str) -> Column:
-    """Cast text to a number; under ANSI mode bad or blank text fails the job."""
-    return _c(c).cast(dtype)
+    """Cast text to a number; under ANSI mode bad or blank text fails the job.
+
+    A plain cast to double also takes ``1.5d``, ``NaN`` and ``Infinity``; here they fail.
+    """
+    value = _c(c)
+    if dtype != "double":
+        return value.cast(dtype)
+    failure = F.raise_error(F.concat(F.lit("not a decimal number: "), value)).cast("double")
+    return F.when(value.isNull() | is_decimal_text(value), value.cast("double")).otherwise(failure)
 
 
 def precipitation_code(value) -> Column:

@@ -13,6 +13,18 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(value) -> Column:
+    """A column or Python time as a zone-less timestamp.
+
+    Python times are passed as text: as literals they would shift by the time zone of the host.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if value is not None and not isinstance(value, str):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def forecast_timestamp(date="fcst_date", time="fcst_time") -> Column:
     """``yyyyMMdd`` date text plus ``HHmm`` time text as a zone-less timestamp.
 

@@ -100,7 +100,7 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, by_day: str | None =
         writers.overwrite_by_day(df, path, by_day)
     else:
         writers.overwrite(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:

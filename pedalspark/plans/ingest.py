@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from pedalspark.functions.text import (
     blank_tolerant_cast,
+    strict_cast,
     is_decimal_text,
     is_integer_text,
 )
-from pedalspark.functions.timeslots import issue_slot
+from pedalspark.functions.timeslots import issue_slot, moment
 from pedalspark.schemas import FORECAST_ITEM, STATION_ROW
 from pedalspark.sinks.writers import load_time, path_exists, quarantine, replace_partitions
 from pedalspark.session import checkpointed
@@ -146,7 +147,7 @@ RAW_STATION_STORED = T.StructType([
     T.StructField("snapshot", T.StringType()),
 ])
 
-SNAPSHOT_KEY_FORMAT = "yyyyMMddHHmmss"
+SNAPSHOT_KEY_FORMAT = "yyyyMMddHHmmssSSSSSS"
 
 
 def _snapshot_key(col="snapshot_at"):
@@ -170,18 +171,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-#: At most this many warned bodies are logged one by one per batch; the rest are counted.
-WARN_LIMIT = 1000
-
-
 def log_warned(status: DataFrame) -> None:
-    """Log a warning for each body whose top-level result code is not a success."""
+    """Log a warning for each body whose top-level result code is not a success.
+
+    Rows arrive a partition at a time, so the driver never holds all of them.
+    """
     warned = status.where(F.col("warned")).select("page_id", "code", "message")
-    rows = warned.limit(WARN_LIMIT + 1).collect()
-    for r in rows[:WARN_LIMIT]:
+    for r in warned.toLocalIterator():
         log.warning("station page %s returned result code %s: %s", r["page_id"], r["code"], r["message"])
-    if len(rows) > WARN_LIMIT:
-        log.warning("more than %d station pages returned warning result codes", WARN_LIMIT)
 
 
 class StationPageLoader:
@@ -473,8 +470,8 @@ def relayout_by_month(typed: DataFrame, path: str) -> None:
 
 def closed_months(bike_status: DataFrame, as_of) -> DataFrame:
     """Raw rows of months that ended at or before the start of ``as_of``'s month."""
-    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    start = F.date_trunc("month", as_of.cast("timestamp_ntz")).cast("timestamp_ntz")
+    as_of = moment(as_of)
+    start = F.date_trunc("month", as_of).cast("timestamp_ntz")
     return bike_status.where(F.col("execution_date") < start).withColumn(
         "month", F.date_format("execution_date", "yyyy-MM")
     )
@@ -510,11 +507,11 @@ def typed_station_rows(raw_text: DataFrame) -> DataFrame:
     """Raw station text cast strictly to the typed raw columns (bad text fails the job)."""
     return raw_text.select(
         *[c for c in raw_text.columns if c not in ("rack_cnt", "bike_cnt", "shared", "latitude", "longitude")],
-        F.col("rack_cnt").cast("int").alias("rack_cnt"),
-        F.col("bike_cnt").cast("int").alias("bike_cnt"),
-        F.col("shared").cast("int").alias("shared"),
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
+        strict_cast("rack_cnt", "int").alias("rack_cnt"),
+        strict_cast("bike_cnt", "int").alias("bike_cnt"),
+        strict_cast("shared", "int").alias("shared"),
+        strict_cast("latitude", "double").alias("latitude"),
+        strict_cast("longitude", "double").alias("longitude"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalspark.functions.text import strict_cast
 from pedalspark.functions.measures import load_rate, rental_delta, utilization_rate
 from pedalspark.functions.timeslots import hour_bucket
 from pedalspark.operators.sequence import with_previous
@@ -91,7 +92,7 @@ FROM stg WHERE station_id IS NOT NULL
 
 def _weather_value(category: str) -> F.Column:
     # The cast sits inside the branch, so other categories' text is never read as a number.
-    return F.max(F.when(F.col("category") == category, F.col("fcst_value").cast("double")))
+    return F.max(F.when(F.col("category") == category, strict_cast("fcst_value", "double")))
 
 
 def weather_wide(stg_w: DataFrame, keys=()) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalspark.functions.timeslots import moment
 from pedalspark.plans.marts import FCT_BIKE_STATUS_SQL
 from pedalspark.plans.serving import seconds_between
 
@@ -110,7 +111,7 @@ SELECT slot FROM s WHERE slot NOT IN (SELECT execution_date FROM bike_status)
 def stale_stations(fct: DataFrame, as_of, threshold: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Known stations whose newest reading is at least ``threshold`` seconds before ``as_of``."""
     last = fct.groupBy("station_id").agg(F.max("created_at").alias("last_seen"))
-    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    as_of = moment(as_of)
     age = seconds_between(F.col("last_seen"), as_of)
     return last.where(age >= threshold).select(
         "station_id", "last_seen", F.floor(age / 60).cast("long").alias("age_minutes")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalspark.functions.timeslots import moment
 from pedalspark.functions.text import (
     precipitation_label as label_of,
     round_half_even_text,
@@ -175,7 +176,7 @@ FROM ({STATION_MAP_SQL}) QUALIFY row_no <= {DEFAULT_PREVIEW_ROWS}
 def trailing_24h(hourly: DataFrame, as_of) -> DataFrame:
     """Mart hours at or after ``as_of`` minus 24 hours (no upper bound), ascending."""
     return (
-        hourly.where(F.col("datum_hour") >= _ts(as_of) - F.expr("INTERVAL 24 HOURS"))
+        hourly.where(F.col("datum_hour") >= moment(as_of) - F.expr("INTERVAL 24 HOURS"))
         .select("datum_hour", "avg_utilization_rate", "temp", "rain_type")
         .orderBy("datum_hour")
     )
@@ -202,15 +203,9 @@ FROM ({FCT_BIKE_WEATHER_HOURLY_SQL})
 """
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (negative when end is earlier)."""
-    micros = F.unix_micros(_ts(end).cast("timestamp")) - F.unix_micros(_ts(start).cast("timestamp"))
+    micros = F.unix_micros(moment(end).cast("timestamp")) - F.unix_micros(moment(start).cast("timestamp"))
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 

@@ -24,6 +24,8 @@ def load_time():
 
 def append(df: DataFrame, path: str, partition_by=()) -> None:
     """Append rows, creating the table if absent. An empty batch writes no files."""
+    if df.isEmpty():
+        return
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,5 +73,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
 
 
 def quarantine(bad: DataFrame, path: str) -> None:
-    """Keep unusable landed bodies aside (page_id and status) for inspection and refetch."""
+    """Keep unusable landed bodies aside (page_id and status), each once, for inspection and refetch."""
+    if path_exists(bad.sparkSession, path):
+        known = bad.sparkSession.read.parquet(path).select("page_id")
+        bad = bad.join(known, "page_id", "left_anti")
     append(bad, path)

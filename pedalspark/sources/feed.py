@@ -204,13 +204,20 @@ class ForecastFeedReader(DataSourceReader):
 
     def read(self, partition: ForecastRequest) -> Iterator[tuple]:
         o = self.options
-        query = urllib.parse.urlencode({
-            "serviceKey": o["key"], "pageNo": 1, "numOfRows": self.size, "dataType": "JSON",
-            "base_date": partition.base_date, "base_time": partition.base_time,
-            "nx": partition.nx, "ny": partition.ny,
-        })
-        label = f"{partition.base_date}-{partition.base_time}-{partition.nx}-{partition.ny}.json"
-        body = make_transport(o).get(f"{o['base_url']}?{query}", label)
+        label = f"{partition.base_date}-{partition.base_time}-{partition.nx}-{partition.ny}"
+
+        def fetch(size: int, name: str) -> str:
+            query = urllib.parse.urlencode({
+                "serviceKey": o["key"], "pageNo": 1, "numOfRows": size, "dataType": "JSON",
+                "base_date": partition.base_date, "base_time": partition.base_time,
+                "nx": partition.nx, "ny": partition.ny,
+            })
+            return make_transport(o).get(f"{o['base_url']}?{query}", f"{name}.json")
+
+        body = fetch(self.size, label)
+        total = _forecast_total(body)
+        if total > self.size:  # an issue with more rows than one page holds is asked for whole
+            body = fetch(total, f"{label}-{total}")
         polled = _now()
         yield (
             _page_id(partition.base_date, partition.base_time, partition.nx, partition.ny, polled),
@@ -218,6 +225,14 @@ class ForecastFeedReader(DataSourceReader):
         )
 
 
+def _forecast_total(body: str) -> int:
+    """The number of rows that a forecast response reports, or 0 where it reports none."""
+    try:
+        return int(json.loads(body)["response"]["body"]["totalCount"])
+    except (ValueError, KeyError, TypeError):
+        return 0
+
+
 class ForecastFeedDataSource(DataSource):
     """``spark.read.format("forecast_feed")``: forecast issues, one partition per (issue, cell)."""
 

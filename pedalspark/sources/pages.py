@@ -40,15 +40,21 @@ def _document_kind(body: Column, parsed: Column) -> tuple[Column, Column]:
     """(malformed, is_object) for a body parsed as an object with a corrupt-record column.
 
     The parser stops after the first value, so an object followed by more text
-    is caught by requiring the body to end with its closing brace. A valid array
+    is caught by counting the documents in the body. A valid array
     or scalar is one JSON document that is simply not an object.
     """
-    object_ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & body.rlike(r"\}\s*$")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    object_ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & alone
     other_doc = F.json_array_length(body).isNotNull() | body.rlike(_JSON_SCALAR)
     malformed = body.isNull() | (~object_ok & ~F.coalesce(other_doc, F.lit(False)))
     return malformed, F.coalesce(object_ok, F.lit(False))
 
 
+def _elements(array: Column, kind: T.StructType) -> Column:
+    """The elements of a JSON array, each parsed on its own; one that is no object has no values."""
+    return F.transform(F.from_json(array, T.ArrayType(T.StringType())), lambda e: F.from_json(e, kind))
+
+
 def _integer(text: Column, dtype: str = "int") -> Column:
     return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(text).try_cast(dtype))
 
@@ -77,8 +83,7 @@ def decode_station_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         F.from_json(F.when(F.col("_obj") & _is_object(F.col("_top.RESULT")), F.col("_top.RESULT")), _RESULT),
     )
     lvl3 = lvl2.withColumn("_has_rows", F.col("_has_env") & _is_array(F.col("_env.row"))).withColumn(
-        "_rows", F.from_json(F.when(F.col("_has_env") & _is_array(F.col("_env.row")), F.col("_env.row")),
-                             T.ArrayType(STATION_ROW))
+        "_rows", _elements(F.when(F.col("_has_env") & _is_array(F.col("_env.row")), F.col("_env.row")), STATION_ROW)
     )
     status = (
         F.when(F.col("_bad"), "malformed")
@@ -180,7 +185,7 @@ def decode_forecast_pages(pages: DataFrame, body: str = "body") -> DataFrame:
         "_code", F.when(F.col("_obj"), F.get_json_object(F.col(body), "$.response.header.resultCode"))
     )
     lvl2 = lvl1.withColumn("_is_array", _is_array(F.col("_item_text"))).withColumn(
-        "_items", F.from_json(F.when(_is_array(F.col("_item_text")), F.col("_item_text")), T.ArrayType(FORECAST_ITEM))
+        "_items", _elements(F.when(_is_array(F.col("_item_text")), F.col("_item_text")), FORECAST_ITEM)
     )
     n = F.size("_items")
     status = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalspark.functions.timeslots import hour_bucket
+from pedalspark.functions.timeslots import hour_bucket, moment
 from pedalspark.functions.measures import rental_delta, utilization_rate
 from pedalspark.operators.sequence import last_value_per_bucket, with_previous
 from pedalspark.plans import staging
@@ -65,13 +65,13 @@ class HourlyRentals:
         """Recompute every hour from the earliest changed instant onward.
 
         ``raw_typed`` is the typed raw table; when it carries the ``snapshot``
-        partition column (``yyyyMMddHHmmss``) the suffix is read by partition
+        partition column (``yyyyMMddHHmmssSSSSSS``) the suffix is read by partition
         pruning. ``changed_instants`` holds the replaced ``execution_date`` values.
         """
         start = changed_instants.select(F.min(hour_bucket("execution_date"))).first()[0]
         if start is None:
             return
-        suffix = raw_typed.where(F.col("execution_date") >= F.lit(start))
+        suffix = raw_typed.where(F.col("execution_date") >= moment(start))
         if "snapshot" in raw_typed.columns:
             suffix = suffix.where(F.col("snapshot") >= start.strftime("%Y%m%d%H%M%S"))
         stg = staging.stg_bike_realtime(suffix).withColumn("datum_hour", hour_bucket("created_at"))

@@ -171,12 +171,23 @@ def test_document_shapes(spark):
         7: ('{"rentBikeStatus": {"row": {"stationId": "ST-1"}}}', "no_rows"),
         8: ("<html>502</html>", "malformed"),
         9: (None, "malformed"),
+        10: ('{"rentBikeStatus":{"row":[]}}}', "malformed"),
+        11: ('{"rentBikeStatus":{"row":[]}} {"a":1}', "malformed"),
     }
     pages = _pages(spark, [(pid, SNAP, 1, T(2024, 2, 1, 0, 10), body) for pid, (body, _) in bodies.items()])
     got = {r.page_id: r.status for r in page_decoding.station_page_status(pages).collect()}
     assert got == {pid: status for pid, (_, status) in bodies.items()}
 
 
+def test_every_row_element_counts(spark):
+    # A made-up body whose row array holds an object, a null and a number.
+    body = '{"rentBikeStatus":{"row":[{"stationId":"ST-1"}, null, 5]}}'
+    page = _pages(spark, [(1, SNAP, 1, T(2024, 2, 1, 0, 10), body)])
+    decoded = page_decoding.decode_station_pages(page).select("p.status", "p.row_count", "p.rows").first()
+    assert (decoded.status, decoded.row_count) == ("ok", 3)
+    assert decoded.rows[0].stationId == "ST-1" and len(decoded.rows) == 3
+
+
 def test_union_pages_aligns_by_name(spark):
     a = spark.createDataFrame([("ST-1", "3")], "station_id string, bike_cnt string")
     b = spark.createDataFrame([("5", "ST-2", "G1")], "bike_cnt string, station_id string, station_group string")
