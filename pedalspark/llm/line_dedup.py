@@ -1,9 +1,10 @@
 """Repeated lines, found by an exact set-similarity join.
 
-A line is the set of its five-word shingles. Sets that overlap by 80 % of their union must share one of
-their rarest shingles, so only those are indexed, and set sizes and the places of a shared shingle rule
-out most of what is left. The full sets decide. Ordering by rarity keeps common passages out of the
-index and shows edited copies by the shingles that only they have.
+A line is the set of its five-word shingles. Under any order that all lines share, sets that overlap by
+80 % of their union must meet in their front parts, so only those are indexed, and set sizes and the places of
+a shared shingle rule out most of what is left. The full sets decide. Hashes give the first order, which costs
+no counting. Lines with common shingles in front are indexed again with the rarest ones first; that keeps
+common passages out of the index and shows edited copies by the shingles that only they have.
 
 Everything is a DataFrame expression. Equal lines are one row from the first aggregation on.
 """
@@ -22,17 +23,23 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Shingles are counted in so many buckets; the counts only order shingles, so sharing one is harmless.
 COUNTERS = 1 << 16
 
+#: A shingle that more lines than this have in front is common, and its lines are ordered by rarity.
+COMMON = 16
+
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, line, words`` of every line with five words at least; ``line`` counts from 0."""
+    """``doc_id, line, words`` of every line; ``line`` counts from 0 and ``words`` are hashes."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.filter(F.split(F.lower("content"), SPACE), lambda word: word != "")
-    return lines.select("doc_id", "line", words.alias("words")).filter(F.size("words") >= WORDS)
+    words = F.array_remove(F.split(F.lower("content"), SPACE), "")
+    return lines.select("doc_id", "line", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
 
 
 def _shingles(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (WORDS - 1))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, WORDS))))
+    """Distinct hashes of five words in a row; none for lines with fewer words."""
+    starts = F.slice(F.sequence(F.lit(0), F.size(words)), F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(0)))
+    return F.array_distinct(
+        F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + step) for step in range(WORDS))))
+    )
 
 
 def _digest(words: Column) -> Column:
@@ -40,17 +47,32 @@ def _digest(words: Column) -> Column:
     return F.struct(F.xxhash64(words).alias("x"), F.xxhash64(F.lit(1), words).alias("y"))
 
 
-def _counter(shingle: Column) -> Column:
-    return F.pmod(shingle, F.lit(COUNTERS)).cast("int")
+def _counter(shingle: Column, counters: int = COUNTERS) -> Column:
+    return F.pmod(shingle, F.lit(counters)).cast("int")
+
+
+def _front(shingles: Column, size: Column) -> Column:
+    """The part of an ordered set that a similar set must meet with its own front part."""
+    return F.slice(shingles, F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
+
+
+def _hot_counters(lines: DataFrame) -> DataFrame:
+    """Counters with more than a 65,536th of all front shingles, so fewer than 65,536 rows."""
+    counts = lines.select(F.explode("front").alias("shingle")).groupBy(
+        _counter(F.col("shingle"), 16 * COUNTERS).alias("counter")
+    ).count()
+    total = lines.agg(F.sum(F.size("front")).alias("total"))
+    limit = F.greatest(F.col("total") / COUNTERS, F.lit(COMMON))
+    return counts.join(F.broadcast(total), F.col("count") > limit).select("counter", F.lit(True).alias("hot"))
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(sets: DataFrame) -> Column:
     """How common the shingles of each counter are: an array of quarter powers of two.
 
     The driver gets one number for each of the 65,536 counters at any size of the corpus.
     """
     counts = (
-        lines.select(F.explode(_shingles(F.col("words"))).alias("shingle"))
+        sets.select(F.explode("shingles").alias("shingle"))
         .groupBy(_counter(F.col("shingle")).alias("counter"))
         .count()
         .collect()
@@ -78,9 +100,33 @@ def _rarest_first(shingles: Column, levels: Column) -> Column:
     )
 
 
-def _similar(first: Column, later: Column) -> Column:
-    shared = F.size(F.array_intersect(first, later))
-    return 100 * shared >= PERCENT * (F.size(first) + F.size(later) - shared)
+def _candidates(firsts: DataFrame, laters: DataFrame) -> DataFrame:
+    """Pairs of entries with one shingle that can be similar by their sizes and places: ``first, later``."""
+    one, other = firsts.alias("one"), laters.alias("other")
+    sizes = F.col("one.size") + F.col("other.size")
+    possible = 1 + F.least(
+        F.col("one.size") - F.col("one.place") - 1, F.col("other.size") - F.col("other.place") - 1
+    )
+    return (
+        one.join(
+            other,
+            (F.col("one.shingle") == F.col("other.shingle"))
+            & (F.col("one.at") < F.col("other.at"))
+            & (100 * F.least("one.size", "other.size") >= PERCENT * F.greatest("one.size", "other.size"))
+            & ((100 + PERCENT) * possible >= PERCENT * sizes),
+        )
+        .select(F.col("one.at").alias("first"), F.col("other.at").alias("later"))
+        .distinct()
+    )
+
+
+def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Later lines of the pairs whose full sets are similar: ``at``."""
+    sides = [sets.select(F.col("at").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("first", "later")]
+    shared = F.size(F.array_intersect("first_set", "later_set"))
+    union = F.size("first_set") + F.size("later_set") - shared
+    joined = pairs.join(sides[0], "first").join(sides[1], "later")
+    return joined.filter(100 * shared >= PERCENT * union).select(F.col("later").alias("at")).distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -97,49 +143,34 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    lines = _lines(documents.filter("doc_id IS NOT NULL"))
-    shingles = _rarest_first(_shingles(F.col("words")), _rarity(lines))
-    # Sets of this size can only match if they share one of so many of their rarest shingles.
-    prefix = F.col("size") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1
-    indexed = (
-        lines.select("doc_id", "line", _digest(F.col("words")).alias("digest"), shingles.alias("shingles"))
-        .withColumn("size", F.size("shingles"))
-        .withColumn("rarest", F.slice("shingles", F.lit(1), prefix))
+    lines = kept(
+        _lines(documents.filter("doc_id IS NOT NULL"))
+        .select("doc_id", "line", _digest(F.col("words")).alias("digest"), _shingles(F.col("words")).alias("shingles"))
+        .select("doc_id", "line", "digest", F.size("shingles").alias("size"), F.sort_array("shingles").alias("sorted"))
+        .select("doc_id", "line", "digest", "size", _front(F.col("sorted"), F.col("size")).alias("front")),
+        "lines",
+    ).filter("size > 0")
+    firsts = lines.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "line")).alias("at"), F.first("size").alias("size"), F.first("front").alias("front")
     )
-    firsts = kept(
-        indexed.groupBy("digest").agg(
-            F.min(F.struct("doc_id", "line")).alias("at"),
-            F.first("size").alias("size"),
-            F.first("rarest").alias("rarest"),
-        ),
-        "firsts",
+    # Shingles of hot counters are common without being counted one by one, and are dealt out at random.
+    entries = (
+        firsts.select("at", "size", F.posexplode("front").alias("place", "shingle"))
+        .withColumn("counter", _counter(F.col("shingle"), 16 * COUNTERS))
+        .join(F.broadcast(_hot_counters(lines)), "counter", "left")
+        .withColumn("part", F.when(F.col("hot"), F.xxhash64("at")))
     )
-    alike = Window.partitionBy("shingle")
+    alike = F.count("*").over(Window.partitionBy("shingle", "part"))
     index = kept(
-        firsts.select("at", "size", F.posexplode("rarest").alias("place", "shingle"))
-        .withColumn("lines", F.count("*").over(alike))
+        entries.withColumn("lines", F.when(F.col("hot"), COMMON + 1).otherwise(alike))
         .filter("lines > 1")
-        .drop("lines"),
+        .select("at", "size", "place", "shingle", "lines"),
         "index",
     )
-    one, other = index.alias("one"), index.alias("other")
-    sizes = F.col("one.size") + F.col("other.size")
-    possible = 1 + F.least(
-        F.col("one.size") - F.col("one.place") - 1, F.col("other.size") - F.col("other.place") - 1
-    )
-    pairs = kept(
-        one.join(
-            other,
-            (F.col("one.shingle") == F.col("other.shingle"))
-            & (F.col("one.at") < F.col("other.at"))
-            & (100 * F.least("one.size", "other.size") >= PERCENT * F.greatest("one.size", "other.size"))
-            & ((100 + PERCENT) * possible >= PERCENT * sizes),
-        )
-        .select(F.col("one.at").alias("first"), F.col("other.at").alias("later"))
-        .distinct(),
-        "pairs",
-    )
-    needed = kept(pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct(), "needed")
+    seldom = index.filter(F.col("lines") <= COMMON)
+    pairs = kept(_candidates(seldom, seldom), "pairs")
+    common = kept(index.filter(F.col("lines") > COMMON).select("at").distinct(), "common")
+    needed = kept(pairs.select(F.explode(F.array("first", "later")).alias("at")).union(common).distinct(), "needed")
     texts = documents.join(needed.select(F.col("at.doc_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = kept(
         _lines(texts)
@@ -148,17 +179,26 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("at", _shingles(F.col("words")).alias("shingles")),
         "sets",
     )
-    sides = [sets.select(F.col("at").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("first", "later")]
-    matched = (
-        pairs.join(sides[0], "first")
-        .join(sides[1], "later")
-        .filter(_similar(F.col("first_set"), F.col("later_set")))
-        .select(F.col("later").alias("at"))
-        .distinct()
+    matched = kept(_matched(pairs, sets), "matched")
+
+    # Two similar lines that share only common shingles in front are both here, whatever the order.
+    crowded = sets.join(common, "at", "left_semi")
+    ordered = crowded.select(
+        "at", F.size("shingles").alias("size"), _rarest_first(F.col("shingles"), _rarity(crowded)).alias("ordered")
     )
+    rarest = kept(
+        ordered.select("at", "size", F.posexplode(_front(F.col("ordered"), F.col("size"))).alias("place", "shingle")),
+        "rarest",
+    )
+    # One earlier match is enough, so most lines of a large group only meet the first one of each shingle.
+    heads = rarest.groupBy("shingle").agg(F.min(F.struct("at", "size", "place")).alias("head")).select("shingle", "head.*")
+    matched = kept(matched.union(_matched(_candidates(heads, rarest), sets)).distinct(), "matched_heads")
+    left = rarest.join(matched, "at", "left_anti")
+    matched = matched.union(_matched(_candidates(rarest, left), sets))
+
     verdicts = firsts.select("digest", "at").join(matched.withColumn("repeats", F.lit(True)), "at", "left")
     return (
-        lines.select("doc_id", "line", _digest(F.col("words")).alias("digest"))
+        lines.select("doc_id", "line", "digest")
         .join(verdicts, "digest")
         .filter("repeats OR at != struct(doc_id, line)")
         .select("doc_id", "line")

@@ -259,6 +259,21 @@ def test_repeated_lines_against_all_pairs(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_many_variants_of_one_line(spark):
+    passage = prose(1, 40, 40)
+    lines = [edited(passage, 3 + i % 36) for i in range(40)]
+    lines += [f"{prose(100 + i, 12, 12)} {passage}" for i in range(30)]
+    sets = [shingles(line, 5) for line in lines]
+    expected = {
+        (i, 0)
+        for i, found in enumerate(sets)
+        if any(100 * len(found & other) >= 80 * len(found | other) for other in sets[:i])
+    }
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert 0 < len(expected) < len(lines)
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents).collect()} == expected
+
+
 def test_documents_without_repeated_lines(documents):
     shorter = line_dedup.without_repeated_lines(documents)
     assert shorter.columns == documents.columns
