@@ -208,20 +208,27 @@ def kpi_format(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_refresh_parts(spark: SparkSession, root: str, as_of=None) -> serving.DashboardRefresh:
     """One dashboard refresh with its trend, top-congested and preview tables."""
-    stg = _stg(spark, root)
-    items = _tables(spark, root, "forecast_items")
+    raw, items = _tables(spark, root, "bike_status", "forecast_items")
+    stg = staging.stg_bike_realtime(raw)
     return serving.dashboard_refresh(
         marts.fct_bike_status(stg),
         marts.dim_station(stg),
         marts.fct_bike_weather_hourly(stg, staging.stg_weather(items)),
         items,
-        _as_of(spark, root, as_of),
+        default_as_of(raw) if as_of is None else as_of,
     )
 
 
 def dashboard_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """One dashboard refresh: freshness, current weather and headline figures."""
-    return dashboard_refresh_parts(spark, root, as_of).summary
+    """One dashboard refresh: freshness, current weather and headline figures.
+
+    The trend, the most congested stations and the preview are written as tables and published as the temp
+    views ``dashboard_trend``, ``dashboard_top_congested`` and ``dashboard_preview``.
+    """
+    parts = dashboard_refresh_parts(spark, root, as_of)
+    for name in ("trend", "top_congested", "preview"):
+        _publish(spark, f"dashboard_{name}", getattr(parts, name)).createOrReplaceTempView(f"dashboard_{name}")
+    return parts.summary
 
 
 # Data quality
@@ -388,7 +395,10 @@ def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot on both sides: differences between raw and landed readings."""
     raw, landing = _tables(spark, root, "bike_status", "station_pages")
     landed = ingest.typed_station_rows(ingest.station_snapshot_rows(landing))
-    return reports.landing_reconciliation(raw, landed)
+    # Most of the history never landed as pages; only shared snapshots have something to compare.
+    snapshots = landing.select("snapshot_at").distinct()
+    shared = raw.join(snapshots, F.col("execution_date").eqNullSafe(F.col("snapshot_at")), "left_semi")
+    return reports.landing_reconciliation(shared, landed)
 
 
 # Analytics
@@ -551,7 +561,9 @@ def bike_mart_refresh(spark: SparkSession, root: str, as_of=None, raise_on_failu
 
 def hourly_active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct stations reporting per hour (HyperLogLog++)."""
-    return estimates.hourly_active_stations_approx(_stg(spark, root))
+    # Repeated readings don't change a distinct count, so the raw table needs no deduplication.
+    readings = _tables(spark, root, "bike_status").select("station_id", F.col("execution_date").alias("created_at"))
+    return estimates.hourly_active_stations_approx(readings)
 
 
 def load_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

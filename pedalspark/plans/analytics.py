@@ -472,6 +472,10 @@ FROM r WHERE station_id IS NOT NULL GROUP BY ALL
 LEAD_CATEGORIES = ["TMP", "POP", "REH"]
 
 
+#: What the forecast feed reports where it has no value.
+MISSING_VALUE = -999.0
+
+
 def forecast_lead_accuracy(items: DataFrame) -> DataFrame:
     """How far earlier issues were from the final issue, by category and lead time.
 
@@ -480,7 +484,8 @@ def forecast_lead_accuracy(items: DataFrame) -> DataFrame:
     the value of the newest issue for the same target. The lead is the whole
     hours from issue time to target time. One row per category and lead over the
     earlier issues: how many, and the mean absolute and mean signed change that
-    was still to come. Non-numeric values and the newest issue itself are left out.
+    was still to come. Non-numeric values, the missing-value marker and the newest
+    issue itself are left out.
     """
     per_issue = (
         items.where(F.col("base_date").isNotNull() & F.col("base_time").isNotNull()
@@ -488,7 +493,7 @@ def forecast_lead_accuracy(items: DataFrame) -> DataFrame:
         .groupBy(*TARGET_KEY, "base_date", "base_time")
         .agg(F.max(F.struct("created_at", F.col("fcst_value").isNotNull(), "fcst_value")).alias("v"))
         .select(*TARGET_KEY, "base_date", "base_time", F.col("v.fcst_value").alias("value"))
-        .withColumn("x", F.trim(F.col("value")).try_cast("double"))
+        .withColumn("x", F.nullif(F.trim(F.col("value")).try_cast("double"), F.lit(MISSING_VALUE)))
     )
     final = per_issue.groupBy(*TARGET_KEY).agg(
         F.max(F.struct("base_date", "base_time", "x")).alias("f")
@@ -514,7 +519,7 @@ def forecast_lead_accuracy(items: DataFrame) -> DataFrame:
 
 FORECAST_LEAD_ACCURACY_SQL = """
 WITH i AS (SELECT fcst_date, fcst_time, category, nx, ny, base_date, base_time,
-                  TRY_CAST(trim(fcst_value) AS DOUBLE) AS x
+                  NULLIF(TRY_CAST(trim(fcst_value) AS DOUBLE), -999) AS x
            FROM (SELECT *, row_number() OVER (PARTITION BY fcst_date, fcst_time, category, nx, ny,
                         base_date, base_time ORDER BY created_at DESC, fcst_value DESC NULLS LAST) AS rn
                  FROM forecast_items WHERE base_date IS NOT NULL AND base_time IS NOT NULL

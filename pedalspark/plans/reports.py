@@ -21,6 +21,9 @@ RAW_CONTENT = [
 SLOT_MINUTES = 10
 LATE_AFTER_SECONDS = 1200
 
+#: Snapshot times are laid out in stretches of so many.
+SLOTS_AT_ONCE = 1000
+
 
 def raw_duplicate_summary(raw: DataFrame) -> DataFrame:
     """Per snapshot: raw rows, distinct rows, repeats and stations with conflicting readings."""
@@ -92,8 +95,15 @@ def snapshot_gaps(raw: DataFrame, minutes: int = SLOT_MINUTES) -> DataFrame:
         (F.ceil(F.col("lo") / step) * step).cast("long").alias("first"),
         (F.floor(F.col("hi") / step) * step).cast("long").alias("last"),
     )
-    slots = bounds.where(F.col("first") <= F.col("last")).select(
-        F.explode(F.sequence("first", "last", F.lit(step).cast("long"))).alias("m")
+    # Stretches first and their slots after a new deal, so that no row holds the whole span.
+    stretch = SLOTS_AT_ONCE * step
+    stretches = bounds.where(F.col("first") <= F.col("last")).select(
+        F.explode(F.sequence("first", "last", F.lit(stretch).cast("long"))).alias("start"), "last"
+    )
+    slots = stretches.repartition("start").select(
+        F.explode(
+            F.sequence("start", F.least(F.col("start") + (stretch - step), "last"), F.lit(step).cast("long"))
+        ).alias("m")
     ).select(_from_micros(F.col("m")).alias("slot"))
     present = raw.select(F.col("execution_date").alias("slot")).distinct()
     return slots.join(present, "slot", "left_anti")
