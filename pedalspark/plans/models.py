@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalspark.plans.analytics import station_cells
+from pedalspark.plans.analytics import MISSING_VALUE
 from pedalspark.plans.marts import weather_wide
 from pedalspark.session import checkpointed
 
@@ -29,6 +30,11 @@ def _wet(c="rain_type"):
     return F.when(F.col(c) > 0, 1.0).otherwise(0.0)
 
 
+def _known(weather: DataFrame) -> DataFrame:
+    """Weather with NULL where the feed had no value."""
+    return weather.withColumns({name: F.nullif(F.col(name), F.lit(MISSING_VALUE)) for name in WEATHER})
+
+
 def _materialised(df: DataFrame) -> DataFrame:
     """Write a training frame once to the shared checkpoint folder.
 
@@ -45,7 +51,7 @@ def hourly_demand_model(hourly: DataFrame, stg_w: DataFrame) -> DataFrame:
     hours (in-sample, beside the observed value) and the forecast hours after the
     last observed hour (``is_future``), which is what planners look at.
     """
-    hourly = _materialised(hourly)
+    hourly = _materialised(_known(hourly))
     train = hourly.where(
         F.col("temp").isNotNull() & F.col("rain_prob").isNotNull() & F.col("humidity").isNotNull()
     ).select(
@@ -53,7 +59,7 @@ def hourly_demand_model(hourly: DataFrame, stg_w: DataFrame) -> DataFrame:
     )
     last_hour = hourly.select(F.max("datum_hour")).scalar()
     future = (
-        weather_wide(stg_w)
+        _known(weather_wide(stg_w))
         .where((F.col("datum_hour") > last_hour) & F.col("temp").isNotNull()
                & F.col("rain_prob").isNotNull() & F.col("humidity").isNotNull())
         .select("datum_hour", *WEATHER, F.lit(None).cast("double").alias("label"))
@@ -138,7 +144,7 @@ def _availability_examples(stg: DataFrame, dim: DataFrame, stg_w: DataFrame, hor
         "station_id", (F.col("created_at") + shift).alias("created_at"), F.col("bikes").alias("bikes_before")
     )
     cells = station_cells(dim)
-    wide = weather_wide(stg_w, keys=["nx", "ny"])
+    wide = _known(weather_wide(stg_w, keys=["nx", "ny"]))
     target_hour = F.date_trunc("hour", F.col("created_at") + shift).cast("timestamp_ntz")
     base = (
         inst.join(earlier, ["station_id", "created_at"], "left")
@@ -255,7 +261,7 @@ def evaluate_station_availability(
 
 def evaluate_hourly_demand(hourly: DataFrame, holdout: float = 0.25) -> DataFrame:
     """Held-out accuracy of the demand model against the training mean, on the latest hours."""
-    usable = _materialised(hourly.where(
+    usable = _materialised(_known(hourly).where(
         F.col("temp").isNotNull() & F.col("rain_prob").isNotNull() & F.col("humidity").isNotNull()
     ).select("datum_hour", *WEATHER, F.col("estimated_rentals").cast("double").alias("label")))
     fit_part, test_part = _time_split(usable, "datum_hour", holdout)
