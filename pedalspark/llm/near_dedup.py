@@ -9,7 +9,8 @@ full sets decide.
 Large groups of near copies don't turn into all their pairs. First every document is compared with a few
 members that its bands pick at random, which joins most of a group. Documents left outside meet one member
 picked by each of their bands. Only then are documents that share a band but are still
-in different components compared one by one.
+in different components compared one by one, and the join itself leaves out those whose registers differ too
+often.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 STEP = 1.001
 PARTNERS = 3
 TURNS = 2
+MARK_BITS = 3
+MARK_LONGS = -(-REGISTERS // 64)
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -177,16 +180,54 @@ def _outsiders(placed: DataFrame, turn: int) -> DataFrame:
     return _pairs(placed.filter("component != main").join(picked, "bucket"), "doc_id", "partner")
 
 
-def _apart(placed: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but not a component.
+def _marks(registers: Column) -> Column:
+    """The lowest bits of all registers: ``MARK_LONGS`` numbers for each of ``MARK_BITS`` bits."""
 
-    Only members outside a bucket's first component look for partners.
+    @F.arrow_udf("array<bigint>")
+    def marks(sketches: pa.Array) -> pa.Array:
+        values = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, REGISTERS)
+        bits = np.zeros((len(values), MARK_BITS, 64 * MARK_LONGS), np.uint8)
+        for bit in range(MARK_BITS):
+            bits[:, bit, :REGISTERS] = values >> bit & 1
+        packed = np.packbits(bits, axis=2).view("<i8").reshape(-1)
+        width = MARK_BITS * MARK_LONGS
+        return pa.ListArray.from_arrays(np.arange(0, len(packed) + 1, width, dtype=np.int32), packed)
+
+    return marks(registers)
+
+
+def _differing(one: str, other: str) -> Column:
+    """How many registers of two documents differ in their lowest bits."""
+    count = F.lit(0)
+    for at in range(MARK_LONGS):
+        bits = F.lit(0).cast("long")
+        for place in range(at, MARK_BITS * MARK_LONGS, MARK_LONGS):
+            bits = bits.bitwiseOR(F.col(one)[place].bitwiseXOR(F.col(other)[place]))
+        count += F.bit_count(bits)
+    return count
+
+
+def _apart(placed: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a bucket but not a component, without clear misses.
+
+    Only members outside a bucket's first component look for partners. Registers of sets at the threshold
+    are equal with that probability, and others have equal low bits by chance once in ``2 ** MARK_BITS``;
+    pairs with five standard errors more differences are left out by the join.
     """
-    outside = placed.filter("component != main").select(
-        "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component")
+    members = placed.join(sketches.select("doc_id", "n_shingles", "marks"), "doc_id")
+    outside = members.filter("component != main").select(
+        "bucket",
+        *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "component", "n_shingles", "marks")),
     )
-    apart = "component != other_component AND (component = main OR doc_id < other)"
-    return _pairs(placed.join(outside, "bucket").filter(apart), "doc_id", "other")
+    share = (1 - threshold) * (1 - 0.5**MARK_BITS)
+    most = REGISTERS * share + 5 * (REGISTERS * share * (1 - share)) ** 0.5
+    sizes = ("n_shingles", "other_n_shingles")
+    alike = (
+        F.expr("component != other_component AND (component = main OR doc_id < other_doc_id)")
+        & (F.least(*sizes) >= threshold * F.greatest(*sizes))
+        & (_differing("marks", "other_marks") <= most)
+    )
+    return _pairs(members.join(outside, "bucket").filter(alike), "doc_id", "other_doc_id")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -260,12 +301,15 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     sketches = kept(sketch_documents(documents, words), "sketches")
     firsts = sketches.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = kept(firsts, "firsts")
-    alone = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    alone = sketches.filter("digest IS NOT NULL").join(
+        firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"
+    )
     buckets = _bands(alone)
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
     members = kept(buckets.join(shared.filter("x < y").select("bucket"), "bucket"), "members")
     involved = kept(members.select("doc_id").distinct(), "involved")
-    few = kept(alone.join(involved, "doc_id", "left_semi").drop("digest").dropDuplicates(["doc_id"]), "few")
+    few = alone.join(involved, "doc_id", "left_semi").drop("digest").dropDuplicates(["doc_id"])
+    few = kept(few.withColumn("marks", _marks(F.col("registers"))), "few")
     texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     sets = kept(
         texts.select("doc_id", _codes(F.col("text"), words).alias("codes")).dropDuplicates(["doc_id"]), "sets"
@@ -278,7 +322,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     components = connected_components(found)
     for turn in range(1, TURNS + 1):
         placed = kept(_placed(members, components), f"placed_{turn}")
-        pairs = _outsiders(placed, turn) if turn < TURNS else _apart(placed)
+        pairs = _outsiders(placed, turn) if turn < TURNS else _apart(placed, few, percent / 100)
         more = links(pairs, f"links_{turn}")
         if not more.isEmpty():
             found = found.unionByName(more)

@@ -228,6 +228,16 @@ def test_near_duplicates_take_odd_rows(documents, nothing):
     assert near_dedup.group_near_duplicates(nothing).count() == 0
 
 
+def test_last_comparison_leaves_out_clear_misses(spark):
+    base = prose(3, 400)
+    texts = [base, base + " " + prose(4, 30), base + " " + prose(5, 500), prose(6, 400)]
+    rows = [(i, text, "en", "a", 0) for i, text in enumerate(texts)]
+    sketches = near_dedup.sketch_documents(spark.createDataFrame(rows, DOCUMENT), 2)
+    sketches = sketches.withColumn("marks", near_dedup._marks(sketches.registers))
+    placed = spark.createDataFrame([(7, i, i, 0) for i in range(4)], "bucket long, doc_id long, component long, main long")
+    assert near_dedup._apart(placed, sketches, 0.8).collect() == [(1, 0)]
+
+
 def test_registers_merge_and_estimate():
     one, other = (near_dedup.shingle_codes(prose(7, 2000) + extra, 1) for extra in ("", " " + prose(8, 900)))
     both = np.union1d(one, other)
