@@ -497,8 +497,10 @@ def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
         raw=f"{base}/raw", kept=f"{base}/kept", quarantine=f"{base}/quarantine",
         marts=f"{base}/marts", checkpoint=f"{base}/_checkpoint",
     )
-    items = _tables(spark, root, "forecast_items")
-    feeds.stream_station_refresh(spark, forecast_items=items, paths=paths, **_landing(root, "station_pages")).awaitTermination()
+    feeds.stream_station_refresh(
+        spark, read_forecasts=lambda: _tables(spark, root, "forecast_items"), paths=paths,
+        **_landing(root, "station_pages"),
+    ).awaitTermination()
     return ingest.read_raw_station_table(spark, paths.raw)
 
 

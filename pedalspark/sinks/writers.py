@@ -62,10 +62,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     Dynamic partition overwrite makes a reload idempotent: loading the same batch
     twice leaves the same files, and an empty batch changes nothing. ``df`` must
     not read ``path`` itself; materialise it first (for example with
-    ``checkpoint``) when it is derived from the table being replaced.
+    ``checkpoint``) when it is derived from the table being replaced. Rows of a
+    partition are brought together first, which saves small files; adaptive
+    execution splits large partitions over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *(F.col(name) for name in partition_by))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

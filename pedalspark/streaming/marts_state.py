@@ -8,7 +8,8 @@ a few partitions:
   and its attributes: the dimension is the newest summary row per station, one
   small aggregation;
 * the hourly table from :class:`~pedalspark.streaming.incremental.HourlyRentals`
-  (hours from the earliest replaced snapshot onward) joined to the forecast;
+  (bike figures of the hours from the earliest replaced snapshot onward), all of
+  whose hours are joined to the forecasts known by then;
 * the quality report from per-day counts (and per-instant row counts for the
   future-time check).
 
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalspark.functions.timeslots import hour_bucket
 from pedalspark.plans import marts, quality, staging
 from pedalspark.sinks.writers import overwrite, path_exists, replace_partitions
 from pedalspark.streaming.incremental import HourlyRentals
@@ -68,10 +68,7 @@ class IncrementalMarts:
         return self._read(self.dim_path)
 
     def fct_bike_weather_hourly(self) -> DataFrame:
-        stored = self._read(self.hourly_path)
-        return stored.where(F.col("readings") > 0).select(
-            "datum_hour", "avg_utilization_rate", "estimated_rentals", "temp", "rain_type", "rain_prob", "humidity"
-        ).orderBy(F.col("datum_hour").desc())
+        return self._read(self.hourly_path).orderBy(F.col("datum_hour").desc())
 
     def quality_report(self) -> DataFrame:
         return self._read(self.report_path)
@@ -97,7 +94,7 @@ class IncrementalMarts:
         self._update_dimension(stg, marker_days)
         self._update_checks(stg, marker_days)
         self.rentals.update(raw_typed, changed_instants)
-        self._update_hourly(changed_instants, forecast_items)
+        self._update_hourly(forecast_items)
 
     def _update_fact(self, stg: DataFrame, marker_days: DataFrame) -> None:
         rows = marts.fct_bike_status(stg).withColumn("day_key", _day_key("created_at")).withColumn(
@@ -175,16 +172,10 @@ class IncrementalMarts:
         report = report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "pos")
         overwrite(checkpointed(report).orderBy("pos").drop("pos"), self.report_path)
 
-    def _update_hourly(self, changed_instants: DataFrame, forecast_items: DataFrame) -> None:
-        start = changed_instants.select(F.min(hour_bucket("execution_date"))).first()[0]
-        if start is None:
-            return
-        key = start.strftime("%Y%m%d%H")
-        stored = self.spark.read.parquet(self.rentals.hourly_path).where(F.col("hour_key") >= key)
+    def _update_hourly(self, forecast_items: DataFrame) -> None:
+        """Join all hours anew: a later forecast can change any hour, and there is one row per hour."""
         wide = marts.weather_wide(staging.stg_weather(forecast_items))
-        hours = stored.join(wide, "datum_hour", "left").select(
-            "datum_hour", "readings", "avg_utilization_rate", "estimated_rentals",
-            "temp", "rain_type", "rain_prob", "humidity", "hour_key",
+        hours = self.rentals.table().join(wide, "datum_hour", "left").select(
+            "datum_hour", "avg_utilization_rate", "estimated_rentals", "temp", "rain_type", "rain_prob", "humidity"
         )
-        replace_partitions(checkpointed(hours), self.hourly_path, ["hour_key"])
-
+        overwrite(hours, self.hourly_path)

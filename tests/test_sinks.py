@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pedalspark.plans import ingest
 from pedalspark.schemas import BIKE_BACKLOG, BIKE_STATUS
@@ -59,3 +60,10 @@ def test_append_creates_and_empty_batch_writes_nothing(spark):
     writers.append(spark.createDataFrame([(1,)], "v int"), path)
     writers.append(spark.createDataFrame([(1,)], "v int"), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_replaced_partitions_are_not_split_into_a_file_per_task(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).withColumn("day", F.col("id") % 3)
+    writers.replace_partitions(rows, str(tmp_path / "t"), ["day"])
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 3
