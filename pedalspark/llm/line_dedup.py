@@ -43,8 +43,10 @@ def _shingles(words: Column) -> Column:
 
 
 def _digest(words: Column) -> Column:
-    """128 bits that stand for a line's words."""
-    return F.struct(F.xxhash64(words).alias("x"), F.xxhash64(F.lit(1), words).alias("y"))
+    """128 bits that stand for a line's words; null for a line without words."""
+    return F.when(
+        F.size(words) > 0, F.struct(F.xxhash64(words).alias("x"), F.xxhash64(F.lit(1), words).alias("y"))
+    )
 
 
 def _counter(shingle: Column, counters: int = COUNTERS) -> Column:
@@ -134,8 +136,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     Lines are in order of document id and place. A line repeats another when it has the same words, in
     lower case, or when the sets of their five-word shingles overlap by 80 % of their union. Lines with
-    fewer than five words are left alone, and so are null texts and rows with a null id. Rows with one id
-    count as one document.
+    fewer than five words have no shingles and repeat only equal lines. Lines without words are left alone, and
+    so are null texts and rows with a null id. Rows with one id count as one document.
     """
     spark, path = documents.sparkSession, run_dir(documents.sparkSession, "lines")
 
@@ -149,7 +151,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("doc_id", "line", "digest", F.size("shingles").alias("size"), F.sort_array("shingles").alias("sorted"))
         .select("doc_id", "line", "digest", "size", _front(F.col("sorted"), F.col("size")).alias("front")),
         "lines",
-    ).filter("size > 0")
+    ).filter("digest IS NOT NULL")
     firsts = lines.groupBy("digest").agg(
         F.min(F.struct("doc_id", "line")).alias("at"), F.first("size").alias("size"), F.first("front").alias("front")
     )

@@ -263,12 +263,21 @@ def test_repeated_lines_against_all_pairs(spark, nothing):
         at for n, (at, own) in enumerate(placed)
         if any(100 * len(own & before) >= 80 * len(own | before) for _, before in placed[:n])
     }
-    documents = spark.createDataFrame(rows, DOCUMENT)
     assert 5 < len(expected) < 30
+    expected |= {(i, 4) for i in range(1, 10)}
+    documents = spark.createDataFrame(rows, DOCUMENT)
     assert {tuple(r) for r in line_dedup.repeated_lines(documents).collect()} == expected
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_equal_lines_only(spark):
+    rows = [(1, "Read more\n\nShare this page"), (2, "read  more\nShare this\n \nRead more now"), (3, "Share this\n")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents).collect()} == {(2, 0), (3, 0)}
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents).collect()}
+    assert left == {1: rows[0][1], 2: "Share this\n \nRead more now"}
+
+
 def test_many_variants_of_one_line(spark):
     passage = prose(1, 40, 40)
     lines = [edited(passage, 3 + i % 36) for i in range(40)]
@@ -288,8 +297,8 @@ def test_documents_without_repeated_lines(documents):
     shorter = line_dedup.without_repeated_lines(documents)
     assert shorter.columns == documents.columns
     left = {r.doc_id: r.text for r in shorter.collect()}
-    assert set(left) == set(texts()) - {2}
-    assert left[12] == prose(4, 60) and left[1] == BASE and left[5] is None and left[8] == left[9] == "word"
+    assert set(left) == set(texts()) - {2, 9}
+    assert left[12] == prose(4, 60) and left[1] == BASE and left[5] is None and left[8] == "word"
 
 
 def measured(text: str) -> tuple:
