@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalspark.llm import (
+    filter_audit,
     fingerprints,
     html_text,
     line_dedup,
     mixing,
     near_dedup,
+    neighbours,
     packing,
     quality,
+    spelling,
     substring_dedup,
     token_counts,
     url_rules,
@@ -91,3 +94,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier line of the corpus, to be removed from their documents."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How five common filters share their removals in every order, to choose and order them."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare spellings with the common word that they stand for, tried on words that lose letters by chance."""
+    return spelling.group_spellings(spelling.misspelled_runs(_table(spark, folder, "documents")))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, to check what an embedding holds for alike."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(vectors, "vec_id % 100 = 0")
