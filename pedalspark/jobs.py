@@ -17,15 +17,17 @@ from pedalspark.plans import (
     ingest,
     marts,
     models,
+    operations,
     quality,
     refresh,
     reports,
     serving,
     staging,
+    warehouse,
 )
-from pedalspark.sinks import writers
+from pedalspark.sinks import published, writers
 from pedalspark.sources import pages
-from pedalspark.session import configure, ensure_checkpoint_dir, run_dir
+from pedalspark.session import configure, ensure_checkpoint_dir, run_dir, warehouse_dir
 from pedalspark.sources.tables import read_table
 from pedalspark.streaming import feeds
 
@@ -89,18 +91,15 @@ def stg_weather(spark: SparkSession, root: str) -> DataFrame:
     return stg_w
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame, by_day: str | None = None) -> DataFrame:
-    """Overwrite a mart in full under the shared folder and read it back.
+def _publish(spark: SparkSession, name: str, df: DataFrame, write=writers.overwrite) -> DataFrame:
+    """Replace a table of the warehouse in full and read it back; readers find it by its name."""
+    ensure_checkpoint_dir(spark)
+    return published.publish(df, f"{warehouse_dir(spark)}/{name}", write)
 
-    With ``by_day`` the table is partitioned by the calendar day of that column,
-    so readers of recent snapshots prune to the newest days.
-    """
-    path = _writable(spark, name) + f"/{name}"
-    if by_day:
-        writers.overwrite_by_day(df, path, by_day)
-    else:
-        writers.overwrite(df, path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+def published_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete version of a warehouse table, such as ``dim_station``."""
+    return published.read(configure(spark), f"{warehouse_dir(spark)}/{name}")
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +109,7 @@ def dim_station(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_bike_status(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the snapshot fact table in full and return the written table."""
-    return _publish(spark, "fct_bike_status", _fct(spark, root), by_day="created_at")
+    return _publish(spark, "fct_bike_status", _fct(spark, root), refresh.facts_by_day)
 
 
 def fct_bike_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -550,12 +549,54 @@ def stream_late_pages(spark: SparkSession, root: str, threshold: int = feeds.LAT
 
 
 def bike_mart_refresh(spark: SparkSession, root: str, as_of=None, raise_on_failure: bool = False) -> DataFrame:
-    """Rebuild staging and the three marts into a new folder and return the check report."""
-    base = _writable(spark, "bike_mart_refresh")
+    """Rebuild staging and the three marts of the warehouse and return the check report."""
     raw, items = _tables(spark, root, "bike_status", "forecast_items")
-    return refresh.bike_mart_refresh(
-        spark, raw, items, refresh.MartPaths.under(base), as_of, raise_on_failure
+    ensure_checkpoint_dir(spark)
+    return refresh.bike_mart_refresh(spark, raw, items, warehouse_dir(spark), as_of, raise_on_failure)
+
+
+def warehouse_rebuild(spark: SparkSession, root: str, as_of=None, raise_on_failure: bool = False) -> DataFrame:
+    """Rebuild the warehouse from the backlog, the raw tables and all landed responses; returns the hourly mart.
+
+    Publishes the combined raw tables as ``bike_history`` (by month) and ``forecast_history``, the three marts and
+    the ``quality_report``. Unusable landed bodies are quarantined in ``rejected_station_pages`` and
+    ``rejected_forecast_pages``. The source tables are only read.
+    """
+    raw, items, backlog, station_pages, forecast_pages = _tables(
+        spark, root, "bike_status", "forecast_items", "bike_backlog", "station_pages", "forecast_pages"
+    )
+    base, target = _writable(spark, "warehouse_rebuild"), warehouse_dir(spark)
+    stations = ingest.StationPageLoader(spark, f"{base}/stations", f"{base}/kept_stations", f"{target}/rejected_station_pages")
+    stations.load(station_pages)
+    forecasts = ingest.ForecastIssueLoader(spark, f"{base}/forecasts", f"{base}/kept_forecasts", f"{target}/rejected_forecast_pages")
+    forecasts.load(forecast_pages)
+    readings = warehouse.combined_readings(raw, backlog, stations.table(), station_pages)
+    history = _publish(
+        spark, "bike_history", readings.withColumn("month", F.date_format("execution_date", "yyyy-MM")), ingest.relayout_by_month
     )
+    issues = _publish(spark, "forecast_history", warehouse.combined_forecasts(items, forecasts.table()))
+    report = refresh.bike_mart_refresh(spark, history.drop("month"), issues, target, as_of, raise_on_failure)
+    _publish(spark, "quality_report", report)
+    return published_table(spark, "fct_bike_weather_hourly").orderBy(F.col("datum_hour").desc())
+
+
+# Operations
+
+
+def unmet_demand_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals each station probably lost while it stood empty."""
+    return operations.unmet_demand_by_station(_fct(spark, root))
+
+
+def rain_effect_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's rentals in rain against its own dry hours at the same time of day."""
+    return operations.rain_effect_by_station(station_weather_hourly(spark, root))
+
+
+def station_rebalancing_candidates(spark: SparkSession, root: str, k: int = operations.DEFAULT_PARTNERS) -> DataFrame:
+    """Stations about to run empty or full, with the nearest stations that can give or take bikes."""
+    stg = _stg(spark, root)
+    return operations.station_rebalancing_candidates(marts.fct_bike_status(stg), marts.dim_station(stg), k)
 
 
 # Estimates and models

@@ -52,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where published tables have their fixed place, one folder for each name."""
+    return f"{shared_dir(spark)}/pedalspark/warehouse"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a writing job."""
     return f"{shared_dir(spark)}/pedalspark/{name}/{uuid.uuid4().hex}"

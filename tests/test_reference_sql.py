@@ -4,11 +4,11 @@ import pytest
 
 import oracle
 from pedalspark import jobs
-from pedalspark.plans import analytics, estimates, ingest, marts, quality, reports, serving, staging
+from pedalspark.plans import analytics, estimates, ingest, marts, operations, quality, reports, serving, staging, warehouse
 from pedalspark.sources import pages
 from pedalspark.streaming import feeds
 
-MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds]
+MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds, operations, warehouse]
 
 
 def _pairs():
