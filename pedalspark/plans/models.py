@@ -1,5 +1,4 @@
-"""Learned models on the marts: hourly demand from weather, station usage clusters, and
-one-hour-ahead station availability.
+"""Learned models on the marts: hourly demand from weather, and station usage clusters.
 
 Features are built with DataFrame operations and the models are Spark ML
 estimators, so training data never passes through the driver.
@@ -7,16 +6,13 @@ estimators, so training data never passes through the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalspark.plans.analytics import station_cells
 from pedalspark.plans.analytics import MISSING_VALUE
 from pedalspark.plans.marts import weather_wide
 from pedalspark.session import checkpointed
@@ -128,101 +124,6 @@ def station_usage_clusters(fct: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFra
     )
 
 
-AVAILABILITY_FEATURES = ["bikes", "change", "racks_d", "hour_sin", "hour_cos", "temp", "wet", "rain_prob"]
-
-
-def _availability_examples(stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int):
-    """Per (station, instant) features, and the labelled subset (count ``horizon`` later)."""
-    inst = (
-        stg.where(F.col("station_id").isNotNull())
-        .groupBy("station_id", "created_at")
-        .agg(F.avg("bike_count").alias("bikes"), F.max("rack_count").alias("racks"))
-        .where(F.col("bikes").isNotNull())
-    )
-    shift = F.make_dt_interval(mins=F.lit(horizon_minutes))
-    earlier = inst.select(
-        "station_id", (F.col("created_at") + shift).alias("created_at"), F.col("bikes").alias("bikes_before")
-    )
-    cells = station_cells(dim)
-    wide = _known(weather_wide(stg_w, keys=["nx", "ny"]))
-    target_hour = F.date_trunc("hour", F.col("created_at") + shift).cast("timestamp_ntz")
-    base = (
-        inst.join(earlier, ["station_id", "created_at"], "left")
-        .join(cells, "station_id", "left")
-        .withColumn("datum_hour", target_hour)
-        .join(wide, ["nx", "ny", "datum_hour"], "left")
-        .withColumn("angle", F.hour(F.col("created_at") + shift) * F.lit(2 * math.pi / 24))
-        .select(
-            "station_id", "created_at", "bikes", "racks",
-            F.coalesce(F.col("bikes") - F.col("bikes_before"), F.lit(0.0)).alias("change"),
-            F.sin("angle").alias("hour_sin"), F.cos("angle").alias("hour_cos"),
-            F.coalesce("temp", F.lit(0.0)).alias("temp"), _wet().alias("wet"),
-            F.coalesce("rain_prob", F.lit(0.0)).alias("rain_prob"),
-            F.coalesce(F.col("racks").cast("double"), F.lit(0.0)).alias("racks_d"),
-        )
-    )
-    base = _materialised(base)
-    later = inst.select(
-        "station_id", (F.col("created_at") - shift).alias("created_at"), F.col("bikes").alias("label")
-    )
-    train = _materialised(
-        base.join(later, ["station_id", "created_at"], "inner").withColumn("change_ahead", F.col("label") - F.col("bikes"))
-    )
-    return base, train
-
-
-def _availability_model(kind: str):
-    """``linear``: least squares on the count; ``boosted``: gradient-boosted trees on the
-    change in count with absolute loss (slower, closer to the median change)."""
-    if kind == "linear":
-        estimator = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)
-    elif kind == "boosted":
-        estimator = GBTRegressor(featuresCol="features", labelCol="change_ahead", maxIter=30, maxDepth=5,
-                                 lossType="absolute", seed=SEED)
-    else:
-        raise ValueError(f"unknown model kind {kind!r}")
-    return Pipeline(stages=[VectorAssembler(inputCols=AVAILABILITY_FEATURES, outputCol="features"), estimator])
-
-
-def _predicted_count(kind: str):
-    raw = F.col("prediction") if kind == "linear" else F.col("bikes") + F.col("prediction")
-    return F.greatest(raw, F.lit(0.0))
-
-
-def station_availability_forecast(
-    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, kind: str = "linear"
-) -> DataFrame:
-    """Predict each station's bike count one hour ahead and warn of empty or full stations.
-
-    Readings become one row per station and instant (the placeholder station's
-    many docks are averaged), with the count an hour earlier from an equi-join on
-    the shifted instant. A linear model on the current count, the last hour's
-    change, racks, hour of day and the station cell's forecast for the target hour
-    is trained on history and applied to each station's newest instant.
-    """
-    base, train = _availability_examples(stg, dim, stg_w, horizon_minutes)
-    newest = base.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("created_at").desc()))
-    ).where(F.col("rn") == 1).drop("rn")
-    out_cols = [
-        "station_id", F.col("created_at").alias("as_of"), F.col("bikes").alias("bike_count"),
-        F.col("racks").alias("rack_count"),
-    ]
-    if train.isEmpty():
-        return newest.select(*out_cols, F.lit(None).cast("double").alias("predicted_bike_count"),
-                             F.lit(None).cast("string").alias("warning"))
-    model = _availability_model(kind).fit(train)
-    pred = _predicted_count(kind)
-    return model.transform(newest).select(
-        *out_cols,
-        pred.alias("predicted_bike_count"),
-        F.when(pred < 1.0, "empty")
-        .when((F.col("racks") > 0) & (pred >= F.col("racks")), "full")
-        .otherwise("ok")
-        .alias("warning"),
-    )
-
-
 def _time_split(df: DataFrame, col: str, holdout: float):
     cutoff = df.select(
         F.percentile_approx(F.unix_micros(F.col(col).cast("timestamp")), 1.0 - holdout, 10_000)
@@ -231,34 +132,6 @@ def _time_split(df: DataFrame, col: str, holdout: float):
     return df.where(micros <= cutoff), df.where(micros > cutoff)
 
 
-def evaluate_station_availability(
-    stg: DataFrame, dim: DataFrame, stg_w: DataFrame, horizon_minutes: int = 60, holdout: float = 0.25,
-    kind: str = "linear",
-) -> DataFrame:
-    """Held-out accuracy: train on the earlier instants, score the latest ``holdout`` share.
-
-    One row: test examples, the model's mean absolute error and that of
-    persistence (the count stays as it is), the baseline any forecast must beat.
-    """
-    instants = stg.select("created_at").distinct()
-    cutoff = instants.select(
-        F.percentile_approx(F.unix_micros(F.col("created_at").cast("timestamp")), 1.0 - holdout, 10_000)
-    ).first()[0]
-    cutoff_ts = F.timestamp_micros(F.lit(cutoff)).cast("timestamp_ntz")
-    _, examples = _availability_examples(stg, dim, stg_w, horizon_minutes)
-    # Examples whose label lies after the cutoff are held out.
-    shift = F.make_dt_interval(mins=F.lit(horizon_minutes))
-    fit_part = examples.where(F.col("created_at") + shift <= cutoff_ts)
-    test_part = examples.where(F.col("created_at") > cutoff_ts)
-    model = _availability_model(kind).fit(fit_part)
-    scored = model.transform(test_part)
-    return scored.agg(
-        F.count(F.lit(1)).alias("test_examples"),
-        F.avg(F.abs(_predicted_count(kind) - F.col("label"))).alias("mae_model"),
-        F.avg(F.abs(F.col("bikes") - F.col("label"))).alias("mae_persistence"),
-    )
-
-
 def evaluate_hourly_demand(hourly: DataFrame, holdout: float = 0.25) -> DataFrame:
     """Held-out accuracy of the demand model against the training mean, on the latest hours."""
     usable = _materialised(_known(hourly).where(

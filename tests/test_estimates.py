@@ -106,13 +106,6 @@ def test_held_out_accuracy(spark, small_dir):
     stg_w = staging.stg_weather(read_table(spark, small_dir, "forecast_items"))
     demand = models.evaluate_hourly_demand(marts.fct_bike_weather_hourly(stg, stg_w)).first()
     assert demand.test_hours > 0 and demand.mae_model < demand.mae_mean
-    avail = models.evaluate_station_availability(stg, marts.dim_station(stg), stg_w).first()
-    assert avail.test_examples > 0
-    # The linear model stays close to persistence, the usual hard baseline one hour ahead;
-    # boosted trees on the change, with absolute loss, beat it.
-    assert avail.mae_model <= 1.1 * avail.mae_persistence
-    boosted = models.evaluate_station_availability(stg, marts.dim_station(stg), stg_w, kind="boosted").first()
-    assert boosted.mae_model < boosted.mae_persistence
 
 
 def test_clusters_explain_the_profiles(spark, small_dir):
