@@ -8,6 +8,8 @@ session's shared folder (``spark.checkpoint.dir``) and return what they read bac
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from pedalspark.plans import (
 )
 from pedalspark.sinks import published, writers
 from pedalspark.sources import pages
-from pedalspark.session import configure, ensure_checkpoint_dir, run_dir, warehouse_dir
+from pedalspark.session import configure, ensure_checkpoint_dir, run_dir, shared_dir, warehouse_dir
 from pedalspark.sources.tables import read_table
 from pedalspark.streaming import feeds
 
@@ -297,6 +299,8 @@ def station_append_load(spark: SparkSession, root: str) -> DataFrame:
     target = _writable(spark, "station_append_load") + "/raw"
     rows = ingest.station_append_rows(_tables(spark, root, "station_pages"))
     writers.append(rows, target)
+    if not writers.path_exists(spark, target):  # nothing usable has landed
+        return spark.createDataFrame([], rows.schema)
     return spark.read.schema(rows.schema).parquet(target)
 
 
@@ -481,18 +485,28 @@ def grid_to_latlon(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streams: each job runs its stream over the landed table until it is drained
-# (an available-now trigger) and returns the resulting table.
+# (an available-now trigger) and returns the resulting table. Progress and tables are kept
+# in one folder for each job and landed table, so the next run goes on where the last one stopped.
 
 
 def _landing(root: str, name: str) -> dict:
-    """The landed table as a stream source: the folder, filtered to the table's file."""
-    return {"landing": root, "file_filter": f"{name}.parquet"}
+    """The landed table as a stream source, be it a folder of files or one file.
+
+    The last letter is a pattern, because a stream can't begin at the plain path of one file.
+    """
+    return {"landing": f"{root.rstrip('/')}/{name}.parque[t]"}
+
+
+def _stream_state(spark: SparkSession, name: str, root: str, state: str | None) -> str:
+    """The folder in which a stream job keeps its progress: ``state``, or one named after the job and its landing folder."""
+    ensure_checkpoint_dir(configure(spark))
+    place = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return state or f"{shared_dir(spark)}/pedalspark/streams/{name}/{place}"
 
 
-def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
+def stream_station_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream landed station pages into the raw table, rebuilding marts and checks per batch."""
-    configure(spark)
-    base = _writable(spark, "stream_station_refresh")
+    base = _stream_state(spark, "stream_station_refresh", root, state)
     paths = feeds.StationRefreshPaths(
         raw=f"{base}/raw", kept=f"{base}/kept", quarantine=f"{base}/quarantine",
         marts=f"{base}/marts", checkpoint=f"{base}/_checkpoint",
@@ -504,10 +518,9 @@ def stream_station_refresh(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_raw_station_table(spark, paths.raw)
 
 
-def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_forecast_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream landed forecast polls into the raw forecast table, each issue and cell once."""
-    configure(spark)
-    base = _writable(spark, "stream_forecast_ingest")
+    base = _stream_state(spark, "stream_forecast_ingest", root, state)
     feeds.stream_forecast_ingest(
         spark, raw=f"{base}/raw", kept=f"{base}/kept", quarantine_path=f"{base}/quarantine",
         checkpoint=f"{base}/_checkpoint", **_landing(root, "forecast_pages"),
@@ -515,30 +528,27 @@ def stream_forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_raw_forecast_table(spark, f"{base}/raw")
 
 
-def stream_snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+def stream_snapshot_kpis(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream per-snapshot fleet figures, replaced when a snapshot is replaced."""
-    configure(spark)
-    base = _writable(spark, "stream_snapshot_kpis")
+    base = _stream_state(spark, "stream_snapshot_kpis", root, state)
     feeds.stream_snapshot_kpis(
         spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
     ).awaitTermination()
     return feeds.read_snapshot_kpis(spark, base)
 
 
-def stream_hourly_rentals(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_rentals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream hourly utilization and rentals, revising hours after replaced snapshots."""
-    configure(spark)
-    base = _writable(spark, "stream_hourly_rentals")
+    base = _stream_state(spark, "stream_hourly_rentals", root, state)
     feeds.stream_hourly_rentals(
         spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")
     ).awaitTermination()
     return feeds.read_hourly_rentals(spark, base)
 
 
-def stream_late_pages(spark: SparkSession, root: str, threshold: int = feeds.LATE_AFTER_SECONDS) -> DataFrame:
+def stream_late_pages(spark: SparkSession, root: str, state: str | None = None, threshold: int = feeds.LATE_AFTER_SECONDS) -> DataFrame:
     """Stream the landed station pages that arrived late, each once."""
-    configure(spark)
-    base = _writable(spark, "stream_late_pages")
+    base = _stream_state(spark, "stream_late_pages", root, state)
     feeds.stream_late_pages(
         spark, output=f"{base}/late_pages", checkpoint=f"{base}/_checkpoint", threshold=threshold,
         **_landing(root, "station_pages"),

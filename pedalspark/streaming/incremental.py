@@ -1,11 +1,10 @@
 """Incremental upkeep of the hourly utilization and rentals after snapshots are replaced.
 
 Replacing a snapshot changes its own readings and, for every station, the fall
-measured at the station's next reading, which may lie in any later hour. The
-hours from the earliest replaced snapshot onward are therefore recomputed, and
-nothing before them: the previous reading of each station at the start of that
-suffix comes from a small summary table holding the last bike count of every
-(station, hour). Its cost follows how late the replaced data is, not how long
+measured at the station's next reading, which may lie on any later day. The
+days from the earliest replaced snapshot onward are therefore recomputed, and
+nothing before them: each station's last bike count before that day comes from the state
+carried to the end of the day before. The cost follows how late the replaced data is, not how long
 the history is.
 """
 
@@ -13,112 +12,80 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pedalspark.functions.timeslots import hour_bucket, moment
 from pedalspark.functions.measures import rental_delta, utilization_rate
+from pedalspark.functions.timeslots import hour_bucket
 from pedalspark.operators.sequence import last_value_per_bucket, with_previous
 from pedalspark.plans import staging
 from pedalspark.plans.marts import READING_ORDER
-from pedalspark.sinks.writers import path_exists, replace_partitions
 from pedalspark.session import checkpointed
+from pedalspark.sinks.writers import path_exists, replace_partitions
+from pedalspark.streaming.carried import DAY_KEY_FORMAT, CarriedState, day_key
 
-HOUR_KEY_FORMAT = "yyyyMMddHH"
+HOURLY_SCHEMA = (
+    "datum_hour timestamp_ntz, readings bigint, avg_utilization_rate double, estimated_rentals bigint, day_key string"
+)
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("station_id", T.StringType()),
-    T.StructField("datum_hour", T.TimestampNTZType()),
-    T.StructField("_v", T.IntegerType()),
-    T.StructField("emptied", T.BooleanType()),
-    T.StructField("hour_key", T.StringType()),
-])
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("datum_hour", T.TimestampNTZType()),
-    T.StructField("readings", T.LongType()),
-    T.StructField("avg_utilization_rate", T.DoubleType()),
-    T.StructField("estimated_rentals", T.LongType()),
-    T.StructField("hour_key", T.StringType()),
-])
+def changed_days(changed_instants: DataFrame) -> list[str]:
+    """The calendar days of the replaced ``execution_date`` values, in order."""
+    days = changed_instants.select(F.date_format("execution_date", DAY_KEY_FORMAT).alias("d")).distinct().collect()
+    return sorted(r["d"] for r in days if r["d"])
 
 
-def _hour_key(col: str = "datum_hour"):
-    return F.date_format(F.col(col), HOUR_KEY_FORMAT)
+def readings_from(raw_typed: DataFrame, day: str) -> DataFrame:
+    """Staged readings from a day on, with their ``day_key``.
 
+    When the raw table carries the ``snapshot`` partition column (``yyyyMMddHHmmssSSSSSS``) only those partitions are read.
+    """
+    suffix = raw_typed.where(day_key("execution_date") >= day)
+    if "snapshot" in raw_typed.columns:
+        suffix = suffix.where(F.col("snapshot") >= day)
+    return staging.stg_bike_realtime(suffix).withColumn("day_key", day_key("created_at"))
 
 
 class HourlyRentals:
-    """The hourly table and its per-(station, hour) summary, kept under ``base``."""
+    """The hourly table by day, and each station's last bike count, kept under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.summary_path = f"{base}/station_hour_last"
         self.hourly_path = f"{base}/hourly_rentals"
-
-    def _summary(self) -> DataFrame:
-        if not path_exists(self.spark, self.summary_path):
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        stored = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.summary_path)
-        return stored.where(~F.col("emptied"))
+        self.last_bikes = CarriedState(spark, f"{base}/station_last_bikes", "int")
 
     def update(self, raw_typed: DataFrame, changed_instants: DataFrame) -> None:
-        """Recompute every hour from the earliest changed instant onward.
-
-        ``raw_typed`` is the typed raw table; when it carries the ``snapshot``
-        partition column (``yyyyMMddHHmmssSSSSSS``) the suffix is read by partition
-        pruning. ``changed_instants`` holds the replaced ``execution_date`` values.
-        """
-        start = changed_instants.select(F.min(hour_bucket("execution_date"))).first()[0]
-        if start is None:
-            return
-        suffix = raw_typed.where(F.col("execution_date") >= moment(start))
-        if "snapshot" in raw_typed.columns:
-            suffix = suffix.where(F.col("snapshot") >= start.strftime("%Y%m%d%H%M%S"))
-        stg = staging.stg_bike_realtime(suffix).withColumn("datum_hour", hour_bucket("created_at"))
-        # Each station's last bike count before the suffix: one row per station.
-        before = self._summary().where(F.col("hour_key") < start.strftime("%Y%m%d%H"))
-        seed = before.groupBy("station_id").agg(
-            F.max("datum_hour").alias("datum_hour"),
-            F.max_by("_v", "datum_hour").alias("_v"),
+        """Recompute every day from that of the earliest changed instant (``execution_date``) onward."""
+        days = changed_days(changed_instants)
+        if days:
+            self.update_from(checkpointed(readings_from(raw_typed, days[0])), days)
+
+    def update_from(self, readings: DataFrame, days: list[str]) -> None:
+        """Recompute the days of ``readings``, which hold all from ``days[0]`` on, and the emptied ones of ``days``."""
+        stg = readings.withColumn("datum_hour", hour_bucket("created_at"))
+        seed = self.last_bikes.before(days[0]).select(
+            "station_id", F.to_timestamp_ntz("day_key", F.lit(DAY_KEY_FORMAT)).alias("datum_hour"), F.col("value").alias("_v")
         )
         seq = with_previous(stg, ["station_id"], "datum_hour", READING_ORDER, "bike_count", "prev", seed=seed)
         hours = (
             seq.withColumn("u", utilization_rate())
             .withColumn("r", rental_delta("prev", "bike_count"))
-            .groupBy("datum_hour")
+            .groupBy("day_key", "datum_hour")
             .agg(
                 F.count(F.lit(1)).alias("readings"),
                 F.avg("u").alias("avg_utilization_rate"),
                 F.sum("r").cast("long").alias("estimated_rentals"),
             )
         )
-        # Hours of replaced instants that lost every reading are written as empty
-        # markers, so their old figures and summaries are replaced too.
-        emptied = (
-            changed_instants.select(hour_bucket("execution_date").alias("datum_hour")).distinct()
-            .join(hours.select("datum_hour"), "datum_hour", "left_anti")
-        )
-        out = hours.unionByName(
-            emptied.select("datum_hour", F.lit(0).cast("long").alias("readings"),
-                           F.lit(None).cast("double").alias("avg_utilization_rate"),
-                           F.lit(None).cast("long").alias("estimated_rentals"))
-        ).withColumn("hour_key", _hour_key())
-        summary = last_value_per_bucket(stg, ["station_id"], "datum_hour", READING_ORDER, "bike_count")
-        summary_out = summary.withColumn("emptied", F.lit(False)).unionByName(
-            emptied.select(F.lit(None).cast("string").alias("station_id"), "datum_hour",
-                           F.lit(None).cast("int").alias("_v"), F.lit(True).alias("emptied"))
-        ).withColumn("hour_key", _hour_key())
-        # Both results read the summary table; materialise them before replacing its partitions.
-        out = checkpointed(out)
-        summary_out = checkpointed(summary_out)
-        replace_partitions(out, self.hourly_path, ["hour_key"])
-        replace_partitions(summary_out, self.summary_path, ["hour_key"])
+        # Replaced days that lost every reading are written with a marker row, so their old figures go too.
+        marks = self.spark.createDataFrame([(d, 0) for d in days], "day_key string, readings bigint")
+        replace_partitions(hours.unionByName(marks, allowMissingColumns=True), self.hourly_path, ["day_key"])
+        latest = last_value_per_bucket(stg, ["station_id"], "day_key", READING_ORDER, "bike_count")
+        present = {r["day_key"] for r in readings.select("day_key").distinct().collect()}
+        self.last_bikes.replace_from(latest.withColumnRenamed("_v", "value"), sorted(present | set(days)))
 
     def table(self) -> DataFrame:
         """Hourly figures: datum_hour, avg_utilization_rate, estimated_rentals."""
+        columns = ["datum_hour", "avg_utilization_rate", "estimated_rentals"]
         if not path_exists(self.spark, self.hourly_path):
-            return self.spark.createDataFrame([], HOURLY_SCHEMA).select(
-                "datum_hour", "avg_utilization_rate", "estimated_rentals"
-            )
+            return self.spark.createDataFrame([], HOURLY_SCHEMA).select(*columns)
         stored = self.spark.read.schema(HOURLY_SCHEMA).parquet(self.hourly_path)
-        return stored.where(F.col("readings") > 0).select("datum_hour", "avg_utilization_rate", "estimated_rentals")
+        return stored.where(F.col("readings") > 0).select(*columns)

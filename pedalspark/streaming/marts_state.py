@@ -4,11 +4,10 @@ Every mart is kept as a table laid out so that a replaced snapshot touches only
 a few partitions:
 
 * the fact table by day: a day's rows depend only on that day's readings;
-* the station dimension from a per-(station, day) summary of the newest instant
-  and its attributes: the dimension is the newest summary row per station, one
-  small aggregation;
+* the station dimension from the attributes carried to the end of each day, so
+  that only the day before the earliest replaced snapshot is read;
 * the hourly table from :class:`~pedalspark.streaming.incremental.HourlyRentals`
-  (bike figures of the hours from the earliest replaced snapshot onward), all of
+  (bike figures of the days from the earliest replaced snapshot onward), all of
   whose hours are joined to the forecasts known by then;
 * the quality report from per-day counts (and per-instant row counts for the
   future-time check).
@@ -25,15 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalspark.plans import marts, quality, staging
-from pedalspark.sinks.writers import overwrite, path_exists, replace_partitions
-from pedalspark.streaming.incremental import HourlyRentals
+from pedalspark.sinks import published
+from pedalspark.sinks.writers import path_exists, replace_partitions
+from pedalspark.streaming.carried import CarriedState, day_key
+from pedalspark.streaming.incremental import HourlyRentals, changed_days, readings_from
 from pedalspark.session import checkpointed
 
-DAY_KEY_FORMAT = "yyyyMMdd"
-
-
-def _day_key(col: str):
-    return F.date_format(F.col(col), DAY_KEY_FORMAT)
+ATTRIBUTES = "struct<station_name: string, latitude: double, longitude: double>"
 
 
 class IncrementalMarts:
@@ -43,7 +40,7 @@ class IncrementalMarts:
         self.spark = spark
         self.base = base
         self.fct_path = f"{base}/fct_bike_status"
-        self.station_days_path = f"{base}/station_day_latest"
+        self.attributes = CarriedState(spark, f"{base}/station_attributes", ATTRIBUTES)
         self.dim_path = f"{base}/dim_station"
         self.hourly_path = f"{base}/fct_bike_weather_hourly"
         self.checks_path = f"{base}/check_counts"
@@ -65,13 +62,13 @@ class IncrementalMarts:
         )
 
     def dim_station(self) -> DataFrame:
-        return self._read(self.dim_path)
+        return published.read(self.spark, self.dim_path)
 
     def fct_bike_weather_hourly(self) -> DataFrame:
-        return self._read(self.hourly_path).orderBy(F.col("datum_hour").desc())
+        return published.read(self.spark, self.hourly_path).orderBy(F.col("datum_hour").desc())
 
     def quality_report(self) -> DataFrame:
-        return self._read(self.report_path)
+        return published.read(self.spark, self.report_path)
 
     # Upkeep
 
@@ -79,25 +76,22 @@ class IncrementalMarts:
         """Bring every table up to date after the readings at ``changed_instants`` were replaced.
 
         ``raw_typed`` is the whole typed raw table; when it carries the
-        ``snapshot`` partition column only the changed days are read.
+        ``snapshot`` partition column only the days from the earliest change on are read.
         """
-        days = sorted({r.d for r in changed_instants.select(
-            F.date_format("execution_date", DAY_KEY_FORMAT).alias("d")).distinct().collect() if r.d})
+        days = changed_days(changed_instants)
         if not days:
             return
-        touched = raw_typed.where(F.date_format("execution_date", DAY_KEY_FORMAT).isin(days))
-        if "snapshot" in raw_typed.columns:
-            touched = touched.where(F.substring("snapshot", 1, 8).isin(days))
-        stg = checkpointed(staging.stg_bike_realtime(touched))
+        readings = checkpointed(readings_from(raw_typed, days[0]))
+        stg = readings.where(F.col("day_key").isin(days))
         marker_days = self.spark.createDataFrame([(d,) for d in days], "day_key string")
         self._update_fact(stg, marker_days)
-        self._update_dimension(stg, marker_days)
         self._update_checks(stg, marker_days)
-        self.rentals.update(raw_typed, changed_instants)
+        self._update_dimension(readings, days)
+        self.rentals.update_from(readings, days)
         self._update_hourly(forecast_items)
 
     def _update_fact(self, stg: DataFrame, marker_days: DataFrame) -> None:
-        rows = marts.fct_bike_status(stg).withColumn("day_key", _day_key("created_at")).withColumn(
+        rows = marts.fct_bike_status(stg).withColumn("day_key", day_key("created_at")).withColumn(
             "empty_day", F.lit(False)
         )
         markers = marker_days.join(rows.select("day_key").distinct(), "day_key", "left_anti").select(
@@ -107,29 +101,18 @@ class IncrementalMarts:
         )
         replace_partitions(rows.unionByName(markers), self.fct_path, ["day_key"])
 
-    def _update_dimension(self, stg: DataFrame, marker_days: DataFrame) -> None:
-        # The newest instant of each station within each touched day, with its attributes.
-        summary = marts.latest_attributes(
-            stg.withColumn("day_key", _day_key("created_at")), ["station_id", "day_key"]
-        ).withColumn("empty_day", F.lit(False))
-        markers = marker_days.join(summary.select("day_key").distinct(), "day_key", "left_anti").select(
-            F.lit(None).cast("string").alias("station_id"), "day_key",
-            F.lit(None).cast("timestamp_ntz").alias("newest"), F.lit(None).cast("string").alias("station_name"),
-            F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
-            F.lit(True).alias("empty_day"),
+    def _update_dimension(self, readings: DataFrame, days: list[str]) -> None:
+        """Carry the attributes read on each day forward; the newest day's state is the dimension."""
+        latest = marts.latest_attributes(readings, ["station_id", "day_key"]).select(
+            "station_id", "day_key", F.struct("station_name", "latitude", "longitude").alias("value")
         )
-        replace_partitions(summary.unionByName(markers), self.station_days_path, ["day_key"])
-        # One summary row per station and day, so the newest is unique per station.
-        days = self._read(self.station_days_path).where(~F.col("empty_day"))
-        dim = days.groupBy("station_id").agg(
-            F.max_by(F.struct("station_name", "latitude", "longitude"), F.col("newest")).alias("a")
-        ).select("station_id", "a.station_name", "a.latitude", "a.longitude")
-        overwrite(checkpointed(dim), self.dim_path)
+        present = {r["day_key"] for r in readings.select("day_key").distinct().collect()}
+        self.attributes.replace_from(latest, sorted(present | set(days)))
+        published.publish(self.attributes.newest().select("station_id", "value.*"), self.dim_path)
 
     def _update_checks(self, stg: DataFrame, marker_days: DataFrame) -> None:
-        with_day = stg.withColumn("day_key", _day_key("created_at"))
-        per_key = with_day.groupBy("day_key", "bike_status_id").agg(F.count(F.lit(1)).alias("n"))
-        per_day = with_day.groupBy("day_key").agg(
+        per_key = stg.groupBy("day_key", "bike_status_id").agg(F.count(F.lit(1)).alias("n"))
+        per_day = stg.groupBy("day_key").agg(
             F.count_if(F.col("bike_status_id").isNull()).alias("null_id"),
             F.count_if(F.col("station_id").isNull()).alias("null_station"),
             F.count_if(F.col("rack_count") < 0).alias("negative"),
@@ -139,7 +122,7 @@ class IncrementalMarts:
             ),
             "day_key",
         )
-        per_instant = with_day.groupBy("day_key", "created_at").agg(F.count(F.lit(1)).alias("rows"))
+        per_instant = stg.groupBy("day_key", "created_at").agg(F.count(F.lit(1)).alias("rows"))
         counts = per_instant.join(per_day, "day_key").withColumn("empty_day", F.lit(False))
         markers = marker_days.join(counts.select("day_key").distinct(), "day_key", "left_anti").select(
             "day_key", F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(0).cast("long").alias("rows"),
@@ -170,7 +153,7 @@ class IncrementalMarts:
             for i, n in enumerate(quality.CHECK_NAMES)
         ])).alias("c")).select("c.pos", "c.check_name", "c.failures")
         report = report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "pos")
-        overwrite(checkpointed(report).orderBy("pos").drop("pos"), self.report_path)
+        published.publish(report.orderBy("pos").drop("pos"), self.report_path)
 
     def _update_hourly(self, forecast_items: DataFrame) -> None:
         """Join all hours anew: a later forecast can change any hour, and there is one row per hour."""
@@ -178,4 +161,4 @@ class IncrementalMarts:
         hours = self.rentals.table().join(wide, "datum_hour", "left").select(
             "datum_hour", "avg_utilization_rate", "estimated_rentals", "temp", "rain_type", "rain_prob", "humidity"
         )
-        overwrite(hours, self.hourly_path)
+        published.publish(hours, self.hourly_path)
