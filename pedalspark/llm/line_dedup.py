@@ -2,7 +2,8 @@
 
 A line is the set of its five-word shingles. Under any order that all lines share, sets that overlap by
 80 % of their union must meet in their front parts, so only those are indexed, and set sizes and the places of
-a shared shingle rule out most of what is left. The full sets decide. Hashes give the first order, which costs
+a shared shingle rule out much of what is left. So do 64-bit signatures: a bit of theirs differs only where the
+sets do, so too many different bits prove two sets too different. The full sets decide. Hashes give the first order, which costs
 no counting. Lines with common shingles in front are indexed again with the rarest ones first; that keeps
 common passages out of the index and shows edited copies by the shingles that only they have.
 
@@ -28,10 +29,13 @@ COMMON = 16
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, line, words`` of every line; ``line`` counts from 0 and ``words`` are hashes."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.array_remove(F.split(F.lower("content"), SPACE), "")
-    return lines.select("doc_id", "line", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    """``doc_id, line, content`` of every line; ``line`` counts from 0."""
+    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+
+
+def _words(content: Column) -> Column:
+    """Hashes of a line's words in lower case."""
+    return F.transform(F.array_remove(F.split(F.lower(content), SPACE), ""), lambda word: F.xxhash64(word))
 
 
 def _shingles(words: Column) -> Column:
@@ -58,6 +62,17 @@ def _front(shingles: Column, size: Column) -> Column:
     return F.slice(shingles, F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
 
 
+def _signature(shingles: Column) -> Column:
+    """One bit for every 64th of all hashes: whether the set has an odd number of shingles there."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        shingles, F.lit(0).cast("long"),
+        lambda bits, shingle: bits.bitwiseXOR(
+            F.call_function("shiftleft", one, F.pmod(shingle, F.lit(64)).cast("int"))
+        ),
+    )
+
+
 def _hot_counters(lines: DataFrame) -> DataFrame:
     """Counters with more than a 65,536th of all front shingles, so fewer than 65,536 rows."""
     counts = lines.select(F.explode("front").alias("shingle")).groupBy(
@@ -103,19 +118,21 @@ def _rarest_first(shingles: Column, levels: Column) -> Column:
 
 
 def _candidates(firsts: DataFrame, laters: DataFrame) -> DataFrame:
-    """Pairs of entries with one shingle that can be similar by their sizes and places: ``first, later``."""
+    """Pairs of entries with one shingle that can be similar by size, place and signature: ``first, later``."""
     one, other = firsts.alias("one"), laters.alias("other")
     sizes = F.col("one.size") + F.col("other.size")
     possible = 1 + F.least(
         F.col("one.size") - F.col("one.place") - 1, F.col("other.size") - F.col("other.place") - 1
     )
+    different = F.bit_count(F.col("one.signature").bitwiseXOR(F.col("other.signature")))
     return (
         one.join(
             other,
             (F.col("one.shingle") == F.col("other.shingle"))
             & (F.col("one.at") < F.col("other.at"))
             & (100 * F.least("one.size", "other.size") >= PERCENT * F.greatest("one.size", "other.size"))
-            & ((100 + PERCENT) * possible >= PERCENT * sizes),
+            & ((100 + PERCENT) * possible >= PERCENT * sizes)
+            & ((100 + PERCENT) * different <= (100 - PERCENT) * sizes),
         )
         .select(F.col("one.at").alias("first"), F.col("other.at").alias("later"))
         .distinct()
@@ -123,8 +140,10 @@ def _candidates(firsts: DataFrame, laters: DataFrame) -> DataFrame:
 
 
 def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Later lines of the pairs whose full sets are similar: ``at``."""
-    sides = [sets.select(F.col("at").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("first", "later")]
+    """Later lines of the pairs whose full sets are similar: ``at``. Only the sets of the pairs' lines are moved."""
+    wanted = pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()
+    own = sets.join(wanted, "at", "left_semi")
+    sides = [own.select(F.col("at").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("first", "later")]
     shared = F.size(F.array_intersect("first_set", "later_set"))
     union = F.size("first_set") + F.size("later_set") - shared
     joined = pairs.join(sides[0], "first").join(sides[1], "later")
@@ -147,17 +166,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     lines = kept(
         _lines(documents.filter("doc_id IS NOT NULL"))
+        .select("doc_id", "line", _words(F.col("content")).alias("words"))
         .select("doc_id", "line", _digest(F.col("words")).alias("digest"), _shingles(F.col("words")).alias("shingles"))
-        .select("doc_id", "line", "digest", F.size("shingles").alias("size"), F.sort_array("shingles").alias("sorted"))
-        .select("doc_id", "line", "digest", "size", _front(F.col("sorted"), F.col("size")).alias("front")),
+        .select(
+            "doc_id", "line", "digest", F.size("shingles").alias("size"), _signature(F.col("shingles")).alias("signature"),
+            F.sort_array("shingles").alias("sorted"),
+        )
+        .select("doc_id", "line", "digest", "size", "signature", _front(F.col("sorted"), F.col("size")).alias("front")),
         "lines",
     ).filter("digest IS NOT NULL")
     firsts = lines.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "line")).alias("at"), F.first("size").alias("size"), F.first("front").alias("front")
+        F.min(F.struct("doc_id", "line")).alias("at"), F.first("size").alias("size"),
+        F.first("signature").alias("signature"), F.first("front").alias("front"),
     )
     # Shingles of hot counters are common without being counted one by one, and are dealt out at random.
     entries = (
-        firsts.select("at", "size", F.posexplode("front").alias("place", "shingle"))
+        firsts.select("at", "size", "signature", F.posexplode("front").alias("place", "shingle"))
         .withColumn("counter", _counter(F.col("shingle"), 16 * COUNTERS))
         .join(F.broadcast(_hot_counters(lines)), "counter", "left")
         .withColumn("part", F.when(F.col("hot"), F.xxhash64("at")))
@@ -166,7 +190,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     index = kept(
         entries.withColumn("lines", F.when(F.col("hot"), COMMON + 1).otherwise(alike))
         .filter("lines > 1")
-        .select("at", "size", "place", "shingle", "lines"),
+        .select("at", "size", "signature", "place", "shingle", "lines"),
         "index",
     )
     seldom = index.filter(F.col("lines") <= COMMON)
@@ -176,8 +200,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = documents.join(needed.select(F.col("at.doc_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = kept(
         _lines(texts)
-        .select(F.struct("doc_id", "line").alias("at"), "words")
+        .select(F.struct("doc_id", "line").alias("at"), "content")
         .join(needed, "at", "left_semi")
+        .select("at", _words(F.col("content")).alias("words"))
         .select("at", _shingles(F.col("words")).alias("shingles")),
         "sets",
     )
@@ -186,17 +211,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # Two similar lines that share only common shingles in front are both here, whatever the order.
     crowded = sets.join(common, "at", "left_semi")
     ordered = crowded.select(
-        "at", F.size("shingles").alias("size"), _rarest_first(F.col("shingles"), _rarity(crowded)).alias("ordered")
+        "at", F.size("shingles").alias("size"), _signature(F.col("shingles")).alias("signature"),
+        _rarest_first(F.col("shingles"), _rarity(crowded)).alias("ordered")
     )
     rarest = kept(
-        ordered.select("at", "size", F.posexplode(_front(F.col("ordered"), F.col("size"))).alias("place", "shingle")),
+        ordered.select("at", "size", "signature", F.posexplode(_front(F.col("ordered"), F.col("size"))).alias("place", "shingle")),
         "rarest",
     )
     # One earlier match is enough, so most lines of a large group only meet the first one of each shingle.
-    heads = rarest.groupBy("shingle").agg(F.min(F.struct("at", "size", "place")).alias("head")).select("shingle", "head.*")
-    matched = kept(matched.union(_matched(_candidates(heads, rarest), sets)).distinct(), "matched_heads")
+    heads = rarest.groupBy("shingle").agg(F.min(F.struct("at", "size", "place", "signature")).alias("head")).select("shingle", "head.*")
+    met = kept(_candidates(heads, rarest), "head_pairs")
+    matched = kept(matched.union(_matched(met, sets)).distinct(), "matched_heads")
     left = rarest.join(matched, "at", "left_anti")
-    matched = matched.union(_matched(_candidates(rarest, left), sets))
+    matched = matched.union(_matched(kept(_candidates(rarest, left), "other_pairs"), sets))
 
     verdicts = firsts.select("digest", "at").join(matched.withColumn("repeats", F.lit(True)), "at", "left")
     return (
