@@ -32,7 +32,7 @@ from pedalspark.sinks import published, writers
 from pedalspark.sources import pages
 from pedalspark.session import configure, ensure_checkpoint_dir, run_dir, shared_dir, warehouse_dir
 from pedalspark.sources.tables import read_table
-from pedalspark.streaming import feeds
+from pedalspark.streaming import feeds, scans
 
 
 def _tables(spark: SparkSession, root: str, *names: str):
@@ -556,6 +556,20 @@ def stream_late_pages(spark: SparkSession, root: str, state: str | None = None,
     return spark.read.parquet(f"{base}/late_pages")
 
 
+def station_feed_scan(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Follow the station feed through its landed answers; what became of each snapshot."""
+    base = _stream_state(spark, "station_feed_scan", root, state)
+    scans.stream_station_scan(spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "station_pages")).awaitTermination()
+    return scans.read_station_scan(spark, base)
+
+
+def forecast_feed_scan(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Follow the forecast service through its landed answers; which hourly polls brought a forecast."""
+    base = _stream_state(spark, "forecast_feed_scan", root, state)
+    scans.stream_forecast_scan(spark, base=base, checkpoint=f"{base}/_checkpoint", **_landing(root, "forecast_pages")).awaitTermination()
+    return scans.read_forecast_scan(spark, base)
+
+
 # The ten-minute rebuild
 
 

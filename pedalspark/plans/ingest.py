@@ -163,6 +163,19 @@ def read_raw_station_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return stored.where(F.col("empty_snapshot").isNull()).select(*RAW_STATION_COLUMNS)
 
 
+def raw_station_rows(bodies: DataFrame) -> DataFrame:
+    """The nested records of kept bodies as rows of the stored raw table."""
+    return bodies.select("feed", "snapshot", "snapshot_at", "page_id", F.explode("rows").alias("r")).select(
+        *_station_columns(),
+        F.col("snapshot_at").alias("execution_date"),
+        load_time().alias("created_at"),
+        "page_id",
+        F.lit(None).cast("boolean").alias("empty_snapshot"),
+        "feed",
+        "snapshot",
+    )
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
 
@@ -224,17 +237,7 @@ class StationPageLoader:
         loaded = kept.join(
             kept.where(F.col("page_start") == 1).select("feed", "snapshot"), ["feed", "snapshot"], "left_semi"
         )
-        rows = loaded.select(
-            "feed", "snapshot", "snapshot_at", "page_id", F.explode("rows").alias("r")
-        ).select(
-            *_station_columns(),
-            F.col("snapshot_at").alias("execution_date"),
-            load_time().alias("created_at"),
-            "page_id",
-            F.lit(None).cast("boolean").alias("empty_snapshot"),
-            "feed",
-            "snapshot",
-        )
+        rows = raw_station_rows(loaded)
         # A loaded snapshot without records still replaces its partition, with a marker row.
         empty = (
             loaded.groupBy("feed", "snapshot", "snapshot_at")
@@ -308,6 +311,18 @@ RAW_FORECAST_STORED = T.StructType([
 ISSUE_KEY = ["issue_date", "issue_time", "cell_nx", "cell_ny"]
 
 
+def raw_forecast_rows(bodies: DataFrame) -> DataFrame:
+    """The nested items of kept bodies as rows of the stored raw table."""
+    return bodies.select("page_id", *ISSUE_KEY, F.explode("items").alias("i")).select(
+        *[F.col(f"i.{src}").alias(dst) for src, dst in FORECAST_FIELDS],
+        _integer(F.col("i.nx")).alias("nx"),
+        _integer(F.col("i.ny")).alias("ny"),
+        load_time().alias("created_at"),
+        "page_id",
+        *ISSUE_KEY,
+    )
+
+
 def read_raw_forecast_table(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw forecast table written by :class:`ForecastIssueLoader`."""
     if not path_exists(spark, raw_path):
@@ -359,14 +374,7 @@ class ForecastIssueLoader:
         if kept.isEmpty():
             return False
         replace_partitions(kept, self.store_path, ISSUE_KEY)
-        rows = kept.select("page_id", *ISSUE_KEY, F.explode("items").alias("i")).select(
-            *[F.col(f"i.{src}").alias(dst) for src, dst in FORECAST_FIELDS],
-            _integer(F.col("i.nx")).alias("nx"),
-            _integer(F.col("i.ny")).alias("ny"),
-            load_time().alias("created_at"),
-            "page_id",
-            *ISSUE_KEY,
-        )
+        rows = raw_forecast_rows(kept)
         replace_partitions(rows, self.raw_path, ISSUE_KEY)
         return True
 

@@ -6,9 +6,9 @@ import oracle
 from pedalspark import jobs
 from pedalspark.plans import analytics, estimates, ingest, marts, operations, quality, reports, serving, staging, warehouse
 from pedalspark.sources import pages
-from pedalspark.streaming import feeds
+from pedalspark.streaming import feeds, scans
 
-MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds, operations, warehouse]
+MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds, operations, warehouse, scans]
 
 
 def _pairs():
@@ -37,7 +37,7 @@ def test_matches_duckdb(spark, tiny_dir, name, sql):
 
 @pytest.mark.parametrize(
     "name", ["fct_bike_weather_hourly", "dim_station", "station_weather_hourly", "station_page_status",
-             "forecast_revisions", "quality_report"]
+             "forecast_revisions", "quality_report", "station_feed_scan", "forecast_feed_scan", "warehouse_rebuild"]
 )
 def test_matches_duckdb_at_larger_scale(spark, small_dir, name):
     sql = dict(PAIRS)[name]
