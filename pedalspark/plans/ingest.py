@@ -194,6 +194,28 @@ def log_warned(status: DataFrame) -> None:
         log.warning("station page %s returned result code %s: %s", r["page_id"], r["code"], r["message"])
 
 
+def latest_deliveries(new: DataFrame, old: DataFrame | None, keys: list[str], at: str) -> DataFrame:
+    """The body to keep for each of ``keys``: the latest by ``at``, then by page id, of new and stored ones.
+
+    ``new`` is materialised and numbers its bodies by ``delivery``. Choosing takes a few numbers for each body; the nested rows of
+    those not chosen are never moved. What comes from the store is materialised, so that its partitions can be replaced.
+    """
+    about = [*keys, at, "page_id"]
+    bodies = new.select(*about, "delivery")
+    if old is not None:
+        bodies = bodies.unionByName(old.select(*about, F.lit(None).cast("long").alias("delivery")))
+    chosen = _checkpointed(
+        bodies.groupBy(*keys).agg(F.max(F.struct(at, "page_id", F.coalesce("delivery", F.lit(-1)).alias("delivery"))).alias("b"))
+        .select(*(F.col(k).alias(f"chosen_{k}") for k in keys), "b.delivery")
+    )
+    kept = new.join(chosen.select("delivery"), "delivery", "left_semi").drop("delivery")
+    if old is None:
+        return kept
+    stay = chosen.where("delivery = -1").drop("delivery")
+    same = [F.col(k).eqNullSafe(F.col(f"chosen_{k}")) for k in keys]
+    return _checkpointed(kept.unionByName(old.join(stay, same, "left_semi")))
+
+
 class StationPageLoader:
     """Idempotent loader of landed station pages into the raw bike table.
 
@@ -212,25 +234,17 @@ class StationPageLoader:
     def load(self, pages: DataFrame) -> bool:
         """Load one batch of landed bodies; returns whether any snapshot was (re)written."""
         decoded = decode_station_pages(pages.select("page_id", "feed", "snapshot_at", "page_start", "fetched_at", "body"))
-        decoded = _checkpointed(decoded)
+        decoded = _checkpointed(decoded.withColumn("delivery", F.monotonically_increasing_id()))
         self._report(decoded)
         new = decoded.where(F.col("p.status") == "ok").select(
             "feed", "snapshot_at", "page_start", "page_id", "fetched_at",
-            F.col("p.rows").alias("rows"), _snapshot_key().alias("snapshot"),
+            F.col("p.rows").alias("rows"), _snapshot_key().alias("snapshot"), "delivery",
         )
-        keys = new.select("feed", "snapshot").distinct()
+        old = None
         if path_exists(self.spark, self.store_path):
             old = self.spark.read.schema(KEPT_STATION_SCHEMA).parquet(self.store_path)
-            candidates = old.join(keys, ["feed", "snapshot"], "left_semi").unionByName(new)
-        else:
-            candidates = new
-        kept = candidates.groupBy("feed", "snapshot", "page_start").agg(
-            F.max_by(
-                F.struct("snapshot_at", "page_id", "fetched_at", "rows"),
-                F.struct("fetched_at", "page_id"),
-            ).alias("k")
-        ).select("feed", "k.snapshot_at", "page_start", "k.page_id", "k.fetched_at", "k.rows", "snapshot")
-        kept = _checkpointed(kept)
+            old = old.join(new.select("feed", "snapshot").distinct(), ["feed", "snapshot"], "left_semi")
+        kept = latest_deliveries(new, old, ["feed", "snapshot", "page_start"], "fetched_at")
         if kept.isEmpty():
             return False
         replace_partitions(kept, self.store_path, ["feed", "snapshot"])
@@ -348,6 +362,7 @@ class ForecastIssueLoader:
     def load(self, pages: DataFrame) -> bool:
         decoded = _checkpointed(
             decode_forecast_pages(pages.select("page_id", "polled_at", "body"))
+            .withColumn("delivery", F.monotonically_increasing_id())
         )
         if self.quarantine_path:
             bad = decoded.where(F.col("p.status").isin("malformed", "no_items")).select(
@@ -358,19 +373,14 @@ class ForecastIssueLoader:
         new = decoded.where(F.col("p.status") == "ok").select(
             "page_id", "polled_at", F.col("p.items").alias("items"),
             first["baseDate"].alias("issue_date"), first["baseTime"].alias("issue_time"),
-            _integer(first["nx"]).alias("cell_nx"), _integer(first["ny"]).alias("cell_ny"),
+            _integer(first["nx"]).alias("cell_nx"), _integer(first["ny"]).alias("cell_ny"), "delivery",
         )
+        old = None
         if path_exists(self.spark, self.store_path):
             old = self.spark.read.schema(KEPT_FORECAST_SCHEMA).parquet(self.store_path)
             keys = new.select(*ISSUE_KEY).distinct()
             old = old.join(keys, [old[k].eqNullSafe(keys[k]) for k in ISSUE_KEY], "left_semi")
-            candidates = old.unionByName(new)
-        else:
-            candidates = new
-        kept = candidates.groupBy(*ISSUE_KEY).agg(
-            F.max_by(F.struct("page_id", "polled_at", "items"), F.struct("polled_at", "page_id")).alias("k")
-        ).select("k.page_id", "k.polled_at", "k.items", *ISSUE_KEY)
-        kept = _checkpointed(kept)
+        kept = latest_deliveries(new, old, ISSUE_KEY, "polled_at")
         if kept.isEmpty():
             return False
         replace_partitions(kept, self.store_path, ISSUE_KEY)
