@@ -649,6 +649,11 @@ def rentals_weather_regression(spark: SparkSession, root: str) -> DataFrame:
     return estimates.rentals_weather_regression(_hourly(spark, root))
 
 
+def forecast_clock_check(spark: SparkSession, root: str, max_shift: int = estimates.MAX_SHIFT) -> DataFrame:
+    """Whether forecasts and bikes use the same clock: how rentals go with rain at each shift."""
+    return estimates.forecast_clock_check(_hourly(spark, root), _stg_w(spark, root), max_shift)
+
+
 def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rentals predicted from forecast weather and hour of day, future hours included."""
     return models.hourly_demand_model(_hourly(spark, root), _stg_w(spark, root))

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from pedalspark.functions.measures import is_full
 from pedalspark.functions.timeslots import hour_bucket
-from pedalspark.plans.marts import FCT_BIKE_STATUS_SQL
+from pedalspark.plans.marts import FCT_BIKE_STATUS_SQL, FCT_BIKE_WEATHER_HOURLY_SQL, WEATHER_WIDE_SQL, weather_wide
+from pedalspark.plans.staging import STG_WEATHER_SQL
 
 #: Relative standard error of the distinct-station sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -19,6 +20,8 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 #: Share of all full readings from which a station counts as a heavy hitter.
 HEAVY_SHARE = 0.01
+#: Hours by which the forecast clock may run ahead of or behind that of the bikes.
+MAX_SHIFT = 12
 
 
 def hourly_active_stations_approx(stg: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -126,3 +129,45 @@ c AS (SELECT station_id, count(*) AS n FROM f GROUP BY 1)
 SELECT station_id, CAST(n AS DOUBLE) AS est_full FROM c
 WHERE n >= (SELECT count(*) FROM f) * {HEAVY_SHARE}
 """
+
+
+def forecast_clock_check(hourly: DataFrame, stg_w: DataFrame, max_shift: int = MAX_SHIFT) -> DataFrame:
+    """How rentals go with the rain forecast for earlier and later hours, to find clocks that differ.
+
+    Rain keeps people off bikes in the hour in which it falls. So if forecasts were written in another time zone, the lowest
+    correlation wouldn't lie at a shift of 0 but at the difference of the clocks. Rentals are taken as the excess
+    over the mean of their hour of the day. One row per shift; the correlation is NULL where either side doesn't vary.
+    """
+    usual = hourly.groupBy(F.hour("datum_hour").alias("hour")).agg(F.avg("estimated_rentals").alias("usual"))
+    excess = hourly.withColumn("hour", F.hour("datum_hour")).join(usual, "hour").select(
+        "datum_hour", (F.col("estimated_rentals") - F.col("usual")).alias("excess")
+    )
+    shifts = hourly.sparkSession.range(-max_shift, max_shift + 1).select(F.col("id").cast("int").alias("shift_hours"))
+    every = F.sequence(F.lit(-max_shift), F.lit(max_shift))
+    shifted = excess.withColumn("shift_hours", F.explode(every)).withColumn(
+        "datum_hour", F.col("datum_hour") + F.make_dt_interval(hours=F.col("shift_hours"))
+    )
+    rain = weather_wide(stg_w).where("rain_type IS NOT NULL").select(
+        "datum_hour", F.when(F.col("rain_type") > 0, 1.0).otherwise(0.0).alias("rain")
+    )
+    varies = (F.min("excess") < F.max("excess")) & (F.min("rain") < F.max("rain"))
+    # The built-in correlation fails for constant values in ANSI mode.
+    correlation = F.try_divide(F.covar_pop("excess", "rain"), F.stddev_pop("excess") * F.stddev_pop("rain"))
+    found = shifted.join(rain, "datum_hour").groupBy("shift_hours").agg(
+        F.count("*").alias("hours"), F.when(varies, correlation).alias("correlation")
+    )
+    return shifts.join(found, "shift_hours", "left").select(
+        "shift_hours", F.coalesce("hours", F.lit(0)).cast("long").alias("hours"), "correlation"
+    )
+
+
+FORECAST_CLOCK_CHECK_SQL = f"""
+WITH h AS ({FCT_BIKE_WEATHER_HOURLY_SQL}), stg_w AS ({STG_WEATHER_SQL}), w AS ({WEATHER_WIDE_SQL}),
+e AS (SELECT datum_hour, estimated_rentals - avg(estimated_rentals) OVER (PARTITION BY hour(datum_hour)) AS excess FROM h),
+s AS (SELECT CAST(unnest(generate_series(-{MAX_SHIFT}, {MAX_SHIFT})) AS INTEGER) AS shift_hours),
+p AS (SELECT shift_hours, excess, CASE WHEN rain_type > 0 THEN 1.0 ELSE 0.0 END AS rain
+      FROM s, e JOIN w ON w.datum_hour = e.datum_hour + to_hours(shift_hours) WHERE rain_type IS NOT NULL)
+SELECT shift_hours, count(rain) AS hours,
+       CASE WHEN min(excess) < max(excess) AND min(rain) < max(rain) THEN corr(excess, rain) END AS correlation
+FROM s LEFT JOIN p USING (shift_hours) GROUP BY shift_hours
+"""

@@ -1,5 +1,6 @@
 """Sketch-based estimates stay within their stated bounds; the regression equals least squares."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -129,3 +130,16 @@ def test_clusters_explain_the_profiles(spark, small_dir):
                    x[[i for i, s in enumerate(ids) if labels[s] == c]].mean(axis=0)) ** 2).sum()
                  for c in set(labels.values()))
     assert within < total
+
+
+def test_a_shifted_clock_shows_at_its_shift(spark):
+    """Made-up hours in which rain, forecast three hours ahead of the bikes' clock, halves the rentals."""
+    start = dt.datetime(2024, 3, 1)
+    wet = [h % 7 == 0 or h % 11 == 0 for h in range(200)]
+    hours = [(start + dt.timedelta(hours=h), 50 if wet[h] else 100) for h in range(200)]
+    rain = [(start + dt.timedelta(hours=h + 3), "PTY", str(int(wet[h]))) for h in range(200)]
+    found = estimates.forecast_clock_check(
+        spark.createDataFrame(hours, "datum_hour timestamp_ntz, estimated_rentals long"),
+        spark.createDataFrame(rain, "fcst_timestamp timestamp_ntz, category string, fcst_value string"),
+    ).collect()
+    assert len(found) == 25 and min(found, key=lambda r: r["correlation"])["shift_hours"] == 3

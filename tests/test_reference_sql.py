@@ -37,7 +37,8 @@ def test_matches_duckdb(spark, tiny_dir, name, sql):
 
 @pytest.mark.parametrize(
     "name", ["fct_bike_weather_hourly", "dim_station", "station_weather_hourly", "station_page_status",
-             "forecast_revisions", "quality_report", "station_feed_scan", "forecast_feed_scan", "warehouse_rebuild"]
+             "forecast_revisions", "quality_report", "station_feed_scan", "forecast_feed_scan", "warehouse_rebuild",
+             "forecast_clock_check"]
 )
 def test_matches_duckdb_at_larger_scale(spark, small_dir, name):
     sql = dict(PAIRS)[name]
