@@ -24,13 +24,14 @@ from pedalspark.plans import (
     quality,
     refresh,
     reports,
+    revisions,
     serving,
     staging,
     warehouse,
 )
 from pedalspark.sinks import published, writers
 from pedalspark.sources import pages
-from pedalspark.session import configure, ensure_checkpoint_dir, run_dir, shared_dir, warehouse_dir
+from pedalspark.session import checkpointed, configure, ensure_checkpoint_dir, run_dir, shared_dir, warehouse_dir
 from pedalspark.sources.tables import read_table
 from pedalspark.streaming import feeds, scans
 
@@ -605,6 +606,28 @@ def warehouse_rebuild(spark: SparkSession, root: str, as_of=None, raise_on_failu
     return published_table(spark, "fct_bike_weather_hourly").orderBy(F.col("datum_hour").desc())
 
 
+def bike_time_repair(spark: SparkSession, root: str, lead_hours: int = revisions.LEAD_HOURS) -> DataFrame:
+    """Repair snapshots stamped in local time, rebuild the marts from them and compare the hourly figures.
+
+    Publishes the repaired raw table as ``bike_status_repaired`` (by month), the rows that local time doesn't explain as
+    ``bike_status_unexplained``, and the three marts. The raw table is only read.
+    """
+    raw, items = _tables(spark, root, "bike_status", "forecast_items")
+    month = F.date_format("execution_date", "yyyy-MM")
+    repaired = revisions.repaired_readings(raw, lead_hours).withColumn("month", month)
+    repaired = _publish(spark, "bike_status_repaired", repaired, ingest.relayout_by_month)
+    _publish(spark, "bike_status_unexplained", revisions.unexplained_readings(raw, lead_hours))
+    stg = checkpointed(staging.stg_bike_realtime(repaired))
+    refresh.publish_marts(stg, staging.stg_weather(items), warehouse_dir(spark))
+    return revisions.compared_hours(staging.stg_bike_realtime(raw), stg)
+
+
+def hourly_mart_as_published(spark: SparkSession, root: str, delay_minutes: int = revisions.DELAY_MINUTES) -> DataFrame:
+    """Each hour of the hourly mart as first published and as it is now, to see what late data changed."""
+    raw, items = _tables(spark, root, "bike_status", "forecast_items")
+    return revisions.both_versions(revisions.hourly_as_published(raw, items, delay_minutes), _hourly(spark, root))
+
+
 # Operations
 
 

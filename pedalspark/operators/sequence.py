@@ -32,6 +32,19 @@ _VALUE_OFFSET = 2**31
 _NULL_SLOT = _VALUE_SLOTS - 1
 
 
+def _packed(instant: str, value: str) -> Column:
+    """One decimal that sorts like (instant, value), a NULL value last."""
+    micros = F.unix_micros(F.col(instant).cast("timestamp")).cast("decimal(38,0)")
+    slot = F.coalesce(F.col(value).cast("long") + F.lit(_VALUE_OFFSET), F.lit(_NULL_SLOT)).cast("decimal(38,0)")
+    return micros * F.lit(_VALUE_SLOTS).cast("decimal(38,0)") + slot
+
+
+def _unpacked(packed: str) -> Column:
+    """The value in a packed decimal."""
+    v = F.pmod(F.col(packed), F.lit(_VALUE_SLOTS).cast("decimal(38,0)")).cast("long")
+    return F.when(v != _NULL_SLOT, v - F.lit(_VALUE_OFFSET))
+
+
 def last_value_per_bucket(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
     """The value (``_v``) of the last row per (key, bucket) via one hash-aggregatable maximum.
 
@@ -40,15 +53,8 @@ def last_value_per_bucket(df: DataFrame, keys: list[str], bucket: str, order: li
     whatever the later order columns say. Both are packed into one decimal, so
     the aggregate is a hash aggregate with a map-side partial step and no sort.
     """
-    micros = F.unix_micros(F.col(order[0]).cast("timestamp")).cast("decimal(38,0)")
-    slot = F.coalesce(F.col(value).cast("long") + F.lit(_VALUE_OFFSET), F.lit(_NULL_SLOT)).cast("decimal(38,0)")
-    packed = micros * F.lit(_VALUE_SLOTS).cast("decimal(38,0)") + slot
-    top = df.groupBy(*keys, bucket).agg(F.max(packed).alias("_k"))
-    v = F.pmod(F.col("_k"), F.lit(_VALUE_SLOTS).cast("decimal(38,0)")).cast("long")
-    return top.select(
-        *keys, bucket,
-        F.when(v == _NULL_SLOT, F.lit(None)).otherwise(v - F.lit(_VALUE_OFFSET)).cast(df.schema[value].dataType).alias("_v"),
-    )
+    top = df.groupBy(*keys, bucket).agg(F.max(_packed(order[0], value)).alias("_k"))
+    return top.select(*keys, bucket, _unpacked("_k").cast(df.schema[value].dataType).alias("_v"))
 
 
 def with_previous(
@@ -93,6 +99,47 @@ def with_previous(
     carried = last.withColumn(
         "_v", F.lag("_v").over(Window.partitionBy(*keys).orderBy(bucket))
     ).where(F.col("_v").isNotNull())
+    return _lag_after(carried, df, keys, bucket, order, value, out)
+
+
+def with_previous_known(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    known_from: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """As :func:`with_previous`, but every bucket sees only the rows that were known in time for it.
+
+    ``known_from`` holds the first bucket for which a row was known, its own at the earliest. Only rows known
+    in time for their own bucket are returned. Their ``out`` comes from the row just before among
+    all rows known by then, so a late row counts for later buckets and changes nothing in earlier ones.
+    ``order`` starts with an instant and ``value``, an integer.
+
+    A bucket's predecessor is the newest of all rows that became known for earlier buckets and of the late ones that
+    became known for this one. So one running maximum over a row for each key and bucket finds all of them.
+    """
+    keys, order = list(keys), list(order)
+    packed = _packed(order[0], value)
+    newest = df.groupBy(*keys, F.col(known_from).alias("_from")).agg(
+        F.max(packed).alias("_any"), F.max(F.when(F.col(bucket) < F.col(known_from), packed)).alias("_late")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        newest.withColumn("_k", F.greatest(F.max("_any").over(earlier), F.col("_late")))
+        .select(*keys, F.col("_from").alias(bucket), _unpacked("_k").cast(df.schema[value].dataType).alias("_v"))
+        .where(F.col("_v").isNotNull())
+    )
+    in_time = df.where(F.col(bucket) == F.col(known_from)).drop(known_from)
+    return _lag_after(carried, in_time, keys, bucket, order, value, out)
+
+
+def _lag_after(
+    carried: DataFrame, df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str, out: str
+) -> DataFrame:
+    """A lag within each (key, bucket), whose first row takes the value carried to the bucket."""
     headers = carried.select(
         *keys, bucket, F.col("_v").alias(value), F.lit(0).alias("_hdr")
     )

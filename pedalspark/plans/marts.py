@@ -118,11 +118,33 @@ def readings_with_previous(stg: DataFrame) -> DataFrame:
     seq = with_previous(
         hourly, ["station_id"], "datum_hour", READING_ORDER, "bike_count", "prev_bike_count"
     )
-    return seq.withColumn("utilization", utilization_rate()).withColumn(
+    return measured(seq)
+
+
+def measured(readings: DataFrame) -> DataFrame:
+    """Readings with their ``prev_bike_count``, plus utilization and the bikes that left since."""
+    return readings.withColumn("utilization", utilization_rate()).withColumn(
         "rental", rental_delta("prev_bike_count", "bike_count")
     )
 
 
+def hourly_usage(readings: DataFrame) -> DataFrame:
+    """City-wide readings, occupancy and estimated rentals of each hour, from measured readings."""
+    return readings.groupBy("datum_hour").agg(
+        F.count("*").alias("readings"),
+        F.avg("utilization").alias("avg_utilization_rate"),
+        F.sum("rental").cast("long").alias("estimated_rentals"),
+    )
+
+
+def beside_weather(usage: DataFrame, stg_w: DataFrame) -> DataFrame:
+    """Hourly usage with the forecast for the same hour, where there is one."""
+    return usage.join(weather_wide(stg_w), "datum_hour", "left").select(
+        "datum_hour", "avg_utilization_rate", "estimated_rentals",
+        "temp", "rain_type", "rain_prob", "humidity",
+    )
+
+
 def fct_bike_weather_hourly(stg: DataFrame, stg_w: DataFrame) -> DataFrame:
     """City-wide occupancy and estimated rentals per hour beside that hour's forecast.
 
@@ -130,19 +152,8 @@ def fct_bike_weather_hourly(stg: DataFrame, stg_w: DataFrame) -> DataFrame:
     is between two small relations whatever the history length; adaptive
     execution broadcasts whichever side measures small at run time.
     """
-    bike = (
-        readings_with_previous(stg)
-        .groupBy("datum_hour")
-        .agg(
-            F.avg("utilization").alias("avg_utilization_rate"),
-            F.sum("rental").cast("long").alias("estimated_rentals"),
-        )
-    )
-    weather = weather_wide(stg_w)
-    return bike.join(weather, "datum_hour", "left").select(
-        "datum_hour", "avg_utilization_rate", "estimated_rentals",
-        "temp", "rain_type", "rain_prob", "humidity",
-    ).orderBy(F.col("datum_hour").desc())
+    usage = hourly_usage(readings_with_previous(stg))
+    return beside_weather(usage, stg_w).orderBy(F.col("datum_hour").desc())
 
 
 #: Previous reading per station over the whole history, in DuckDB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalspark.functions.measures import surrogate_key
@@ -14,6 +14,21 @@ STG_BIKE_COLUMNS = [
 ]
 
 
+def typed_readings(bike_status: DataFrame, *more: Column) -> DataFrame:
+    """Raw readings under their staging names, repeated rows included, and ``more`` columns of the raw table."""
+    return bike_status.select(
+        F.col("station_id").cast("string"),
+        F.col("station_name").cast("string"),
+        F.col("rack_cnt").cast("int").alias("rack_count"),
+        F.col("bike_cnt").cast("int").alias("bike_count"),
+        F.col("shared").cast("int").alias("shared_count"),
+        F.col("latitude").cast("double"),
+        F.col("longitude").cast("double"),
+        F.col("execution_date").cast("timestamp_ntz").alias("created_at"),
+        *more,
+    )
+
+
 def stg_bike_realtime(bike_status: DataFrame) -> DataFrame:
     """One row per distinct reading, ignoring the load time ``created_at``.
 
@@ -23,16 +38,7 @@ def stg_bike_realtime(bike_status: DataFrame) -> DataFrame:
     The ``distinct`` is a hash aggregate over all eight columns, so re-deliveries
     are combined map-side before the shuffle and no single station skews it.
     """
-    typed = bike_status.select(
-        F.col("station_id").cast("string"),
-        F.col("station_name").cast("string"),
-        F.col("rack_cnt").cast("int").alias("rack_count"),
-        F.col("bike_cnt").cast("int").alias("bike_count"),
-        F.col("shared").cast("int").alias("shared_count"),
-        F.col("latitude").cast("double"),
-        F.col("longitude").cast("double"),
-        F.col("execution_date").cast("timestamp_ntz").alias("created_at"),
-    ).distinct()
+    typed = typed_readings(bike_status).distinct()
     return typed.select(surrogate_key().alias("bike_status_id"), *STG_BIKE_COLUMNS[1:])
 
 

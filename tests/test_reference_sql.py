@@ -4,11 +4,11 @@ import pytest
 
 import oracle
 from pedalspark import jobs
-from pedalspark.plans import analytics, estimates, ingest, marts, operations, quality, reports, serving, staging, warehouse
+from pedalspark.plans import analytics, estimates, ingest, marts, operations, quality, reports, revisions, serving, staging, warehouse
 from pedalspark.sources import pages
 from pedalspark.streaming import feeds, scans
 
-MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds, operations, warehouse, scans]
+MODULES = [staging, marts, serving, quality, ingest, reports, analytics, estimates, pages, feeds, operations, warehouse, scans, revisions]
 
 
 def _pairs():
@@ -38,7 +38,7 @@ def test_matches_duckdb(spark, tiny_dir, name, sql):
 @pytest.mark.parametrize(
     "name", ["fct_bike_weather_hourly", "dim_station", "station_weather_hourly", "station_page_status",
              "forecast_revisions", "quality_report", "station_feed_scan", "forecast_feed_scan", "warehouse_rebuild",
-             "forecast_clock_check"]
+             "forecast_clock_check", "bike_time_repair", "hourly_mart_as_published"]
 )
 def test_matches_duckdb_at_larger_scale(spark, small_dir, name):
     sql = dict(PAIRS)[name]
