@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pedalspark.plans import (
     analytics,
     availability,
+    backtest,
     estimates,
     ingest,
     marts,
@@ -682,6 +683,11 @@ def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
     return models.hourly_demand_model(_hourly(spark, root), _stg_w(spark, root))
 
 
+def demand_model_backtest(spark: SparkSession, root: str, test_from=None) -> DataFrame:
+    """Held-out hourly rentals beside predictions that know only the time and ones that know the forecast too."""
+    return backtest.demand_model_backtest(_hourly(spark, root), _tables(spark, root, "forecast_items"), test_from)
+
+
 def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Stations grouped by their 24-hour fill profile."""
     return models.station_usage_clusters(_fct(spark, root))
