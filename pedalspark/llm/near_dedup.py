@@ -339,8 +339,22 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; all columns stay."""
+    """One document of each group of near copies, the one with the smallest id; all columns stay.
+
+    If several rows have that id, the one with the smallest text stays. Rows without an id are only compared for equal
+    texts, of which one stays. Rows that agree in id and text count as one, whatever their other columns hold.
+    """
+    columns = [f"`{name}`" for name in documents.columns]
     repeated = group_near_duplicates(documents, words, percent).filter(~F.col("kept"))
-    return documents.join(repeated.select("doc_id"), "doc_id", "left_anti").select(
-        *(f"`{name}`" for name in documents.columns)
-    )
+    left = documents.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*columns)
+    path = f"{run_dir(documents.sparkSession, 'near_duplicates')}/shared_ids"
+    ids = documents.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL")
+    ids.select(F.col("doc_id").alias("shared_id")).write.parquet(path)
+    shared = documents.sparkSession.read.parquet(path)
+    if shared.isEmpty():
+        return left
+    same = left["doc_id"].eqNullSafe(shared["shared_id"])
+    text = F.coalesce("text", F.lit(""))
+    one = F.min_by(F.struct(*columns), text).alias("row")
+    again = left.join(shared, same, "left_semi").groupBy("doc_id", F.when(F.col("doc_id").isNull(), text)).agg(one)
+    return left.join(shared, same, "left_anti").unionByName(again.select("row.*"))

@@ -5,11 +5,12 @@ trusted is not set by hand: expectation-maximisation estimates it from the votes
 and a document is kept by its posterior probability of being good instead of having to pass all rules.
 
 The texts are measured in one pass without a shuffle. What the estimation needs is the number of
-documents per combination of votes, a table of at most 3 ** (number of rules) rows at any corpus size.
+documents per combination of votes, a table whose size the number of rules bounds at any corpus size.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +24,14 @@ SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U000323af]+")
+
 #: What is measured of every text; the first five are counts that also stand on their own.
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_short_words", "n_capital_words", "n_exclaims", "n_stops",
+    "n_unspaced",
 )
 
 INF = float("inf")
@@ -58,6 +63,12 @@ RULES = (
     ),
 )
 
+#: Rules that take words as divided by spaces. They have no say on texts with a share of ``UNSPACED`` letters
+#: from ``UNSPACED_SHARE`` on, and unlike an abstention this counts for neither side.
+NEED_SPACES = ("word_length", "function_words", "sentences")
+UNSPACED_SHARE = 0.3
+NO_SAY = 2
+
 
 def _repeated(words: list[bytes]) -> int:
     """Words that lie in a window of ``WINDOW`` words found more than once in the text."""
@@ -109,6 +120,8 @@ def measure_text(text: str | None) -> tuple[int, ...]:
         sum(map(str.isupper, text.split())),
         raw.count(b"!"),
         raw.count(b".") + raw.count(b"?"),
+        # These letters take three bytes at least, so most texts needn't be searched.
+        sum(map(len, UNSPACED.findall(text))) if len(raw) > 1.3 * len(text) else 0,
     )
 
 
@@ -125,7 +138,8 @@ def measures(text: Column) -> Column:
 
 
 def rule_votes(figures: Column) -> list[Column]:
-    """1 for good, -1 for bad or 0 for an abstention, by each of ``RULES``."""
+    """1 for good, -1 for bad, 0 for an abstention or ``NO_SAY``, by each of ``RULES``."""
+    unspaced = F.coalesce(F.try_divide(figures["n_unspaced"], figures["word_chars"]) >= UNSPACED_SHARE, F.lit(False))
 
     def holds(ranges: tuple) -> Column:
         found = F.lit(bool(ranges))
@@ -135,7 +149,8 @@ def rule_votes(figures: Column) -> list[Column]:
         return found
 
     return [
-        F.when(holds(bad), -1).when(holds(good), 1).otherwise(0).alias(name)
+        F.when(unspaced & F.lit(name in NEED_SPACES), NO_SAY)
+        .when(holds(bad), -1).when(holds(good), 1).otherwise(0).alias(name)
         for name, good, bad in RULES
     ]
 
@@ -151,7 +166,7 @@ class RuleModel:
         """Posterior probability that a text with these figures is good."""
         odds = F.lit(self.prior)
         for vote, (bad, none, good) in zip(rule_votes(figures), self.weights, strict=True):
-            odds = odds + F.when(vote == -1, bad).when(vote == 1, good).otherwise(none)
+            odds = odds + F.when(vote == -1, bad).when(vote == 1, good).when(vote == 0, none).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
 
@@ -168,7 +183,7 @@ def estimate_rules(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
         of_good, of_bad = counts * good, counts * (1 - good)
         prior = float(np.log((of_good.sum() + 1) / (of_bad.sum() + 1)))
         in_good, in_bad = (
-            (np.einsum("p,prv->rv", mass, cast) + 0.5) / (mass.sum() + 1.5)
+            (np.einsum("p,prv->rv", mass, cast) + 0.5) / (np.einsum("p,prv->r", mass, cast)[:, None] + 1.5)
             for mass in (of_good, of_bad)
         )
         weights = np.log(in_good / in_bad)
@@ -184,7 +199,7 @@ def fit_rules(figures: DataFrame) -> RuleModel:
     """Estimate the rules from a table with a column ``figures`` of ``MEASURES``.
 
     Documents are counted per combination of votes before anything reaches the driver, which gets
-    3 ** 9 rows at most.
+    two times 3 ** 9 rows at most.
     """
     names = [rule[0] for rule in RULES]
     table = figures.select(*rule_votes(F.col("figures"))).groupBy(*names).count().toPandas()

@@ -228,6 +228,17 @@ def test_near_duplicates_take_odd_rows(documents, nothing):
     assert near_dedup.group_near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (3, prose(3, 60)), (3, prose(4, 60)), (4, None), (4, None)]
+    rows += [(None, prose(5, 60)), (None, prose(5, 60)), (None, prose(6, 60)), (None, None), (5, prose(7, 60))]
+    documents = spark.createDataFrame([(*row, {"crawl": "a"}) for row in rows], "doc_id long, text string, shared_id map<string, string>")
+    kept = near_dedup.without_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([
+        (0, ""), (0, prose(5, 60)), (0, prose(6, 60)), (1, prose(1, 60)), (3, min(prose(3, 60), prose(4, 60))), (4, ""), (5, prose(7, 60)),
+    ])
+
+
 def test_last_comparison_leaves_out_clear_misses(spark):
     base = prose(3, 400)
     texts = [base, base + " " + prose(4, 30), base + " " + prose(5, 500), prose(6, 400)]
@@ -328,3 +339,13 @@ def test_quality_agrees_with_labels(spark, small_dir):
     kept = quality.keep_good_documents(documents)
     assert kept.columns == documents.columns
     assert kept.join(labels, "doc_id").filter("label = 0").count() == 0
+
+
+def test_clean_texts_without_spaces_between_words_stay(spark, small_dir):
+    """The Chinese, Japanese and Thai sentences are made up for the test; some German ones stand among them."""
+    sentences = {"zh": "今天天气很好我们去公园散步。", "ja": "今日は天気がいいので公園を散歩します。", "th": "วันนี้อากาศดีเราไปเดินเล่นที่สวน "}
+    rows = [(-1 - i, " ".join(f"{s}{i}{k}" for k in range(30))) for i, s in enumerate(sentences.values())]
+    rows.append((-9, "今天" + " ".join(["# $ %"] * 40)))
+    known = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    judged = quality.judge_documents(known.unionByName(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {r.doc_id: r.kept for r in judged.filter("doc_id < 0").collect()} == {-1: True, -2: True, -3: True, -9: False}
