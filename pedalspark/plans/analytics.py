@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pedalspark.functions.geo import grid_to_latlon as cell_point
 from pedalspark.functions.geo import latlon_to_grid as latlon_to_grid_column
-from pedalspark.functions.measures import is_full, load_rate
+from pedalspark.functions.measures import is_full
 from pedalspark.operators.sequence import runs
 from pedalspark.plans.marts import (
     DIM_STATION_SQL,
     FCT_BIKE_STATUS_SQL,
     FCT_BIKE_WEATHER_HOURLY_SQL,
     READINGS_WITH_PREVIOUS_SQL,
-    readings_with_previous,
+    station_hours,
     weather_wide,
 )
 from pedalspark.plans.staging import STG_BIKE_REALTIME_SQL, STG_WEATHER_SQL
@@ -52,19 +52,8 @@ def station_cells(dim: DataFrame) -> DataFrame:
     )
 
 
-def _station_hours(stg: DataFrame) -> DataFrame:
-    """Per known station and hour: readings, utilization sum and count, rentals."""
-    r = readings_with_previous(stg).where(F.col("station_id").isNotNull())
-    return r.groupBy("station_id", "datum_hour").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("utilization").alias("util_sum"),
-        F.count("utilization").alias("util_n"),
-        F.sum("rental").cast("long").alias("estimated_rentals"),
-    )
-
-
 def _station_hours_with_weather(stg: DataFrame, dim: DataFrame, stg_w: DataFrame) -> DataFrame:
-    hours = _station_hours(stg).join(station_cells(dim), "station_id", "left")
+    hours = station_hours(stg).where("station_id IS NOT NULL").join(station_cells(dim), "station_id", "left")
     wide = forecast_wide_hourly(stg_w)
     # Cells and hours are few next to readings; the forecast side is small.
     return hours.join(wide, ["nx", "ny", "datum_hour"], "left")
@@ -143,11 +132,11 @@ FROM c LEFT JOIN w ON w.nx = c.nx AND w.ny = c.ny AND w.datum_hour = c.datum_hou
 
 def station_rentals_daily(stg: DataFrame) -> DataFrame:
     """Per known station and day: readings, estimated rentals and mean load rate."""
-    r = readings_with_previous(stg).where(F.col("station_id").isNotNull())
-    return r.groupBy("station_id", F.to_date("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("rental").cast("long").alias("estimated_rentals"),
-        F.avg(load_rate()).alias("avg_load_rate"),
+    hours = station_hours(stg).where("station_id IS NOT NULL")
+    return hours.groupBy("station_id", F.to_date("datum_hour").alias("day")).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("estimated_rentals").alias("estimated_rentals"),
+        F.try_divide(F.sum("rate_sum"), F.sum("rate_n")).alias("avg_load_rate"),
     )
 
 
@@ -446,15 +435,10 @@ def station_net_flow_hourly(stg: DataFrame) -> DataFrame:
     previous-reading rule; NULL counts contribute nothing. Net falls hide
     rebalancing, so both directions are shown.
     """
-    r = readings_with_previous(stg).where(F.col("station_id").isNotNull())
-    prev, cur = F.col("prev_bike_count"), F.col("bike_count")
-    rise = F.when(cur > prev, cur - prev).otherwise(F.lit(0)).cast("long")
-    agg = r.groupBy("station_id", "datum_hour").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(rise).cast("long").alias("bikes_in"),
-        F.sum("rental").cast("long").alias("bikes_out"),
+    hours = station_hours(stg).where("station_id IS NOT NULL").select(
+        "station_id", "datum_hour", "readings", "bikes_in", F.col("estimated_rentals").alias("bikes_out")
     )
-    return agg.withColumn("net_flow", F.col("bikes_in") - F.col("bikes_out"))
+    return hours.withColumn("net_flow", F.col("bikes_in") - F.col("bikes_out"))
 
 
 STATION_NET_FLOW_HOURLY_SQL = f"""

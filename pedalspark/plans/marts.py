@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalspark.functions.text import strict_cast
@@ -26,15 +26,14 @@ def latest_attributes(stg: DataFrame, keys=("station_id",)) -> DataFrame:
 
     Among readings at that instant the smallest name, latitude, longitude win,
     NULLs last. The newest instant is a hash aggregate over all readings; only the
-    readings at that instant (about one per key) reach the ordered choice. The
-    semi join is against one row per key, which adaptive execution broadcasts
-    when it measures small, and otherwise splits the placeholder station's
-    skewed partition. NULL keys form one group.
+    readings at that instant (about one per key) reach the ordered choice. One row
+    per key is broadcast to find them, so the readings themselves aren't moved.
+    NULL keys form one group.
     """
     keys = list(keys)
     newest = stg.groupBy(*keys).agg(F.max("created_at").alias("_newest"))
     cond = [stg[k].eqNullSafe(newest[k]) for k in keys] + [stg["created_at"] == newest["_newest"]]
-    latest = stg.join(newest, cond, "left_semi")
+    latest = stg.join(F.broadcast(newest), cond, "left_semi")
     pick = F.min(
         F.struct(
             F.col("station_name").isNull(), F.col("station_name"),
@@ -128,12 +127,51 @@ def measured(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_usage(readings: DataFrame) -> DataFrame:
-    """City-wide readings, occupancy and estimated rentals of each hour, from measured readings."""
-    return readings.groupBy("datum_hour").agg(
-        F.count("*").alias("readings"),
-        F.avg("utilization").alias("avg_utilization_rate"),
-        F.sum("rental").cast("long").alias("estimated_rentals"),
+def station_hours(stg: DataFrame, known_from: str = "datum_hour") -> DataFrame:
+    """What the staged readings of each station and hour add up to; a NULL station id is one station.
+
+    ``estimated_rentals`` and ``bikes_in`` count the bikes that left and came since the reading before, however far
+    back that is. Within an hour this needs only the hour's readings. Its first reading is compared with the last
+    one before the hour, which is looked up among one row for each station and hour, not among all readings.
+
+    ``known_from`` names a column with the first hour for which a reading was known, its own at the earliest. Readings
+    that came too late for their own hour aren't counted, but later hours see them as earlier readings.
+    """
+    hourly = stg if "datum_hour" in stg.columns else stg.withColumn("datum_hour", hour_bucket("created_at"))
+    hourly = hourly.withColumn("_from", F.col(known_from))
+    group = ["station_id", "datum_hour", "_from"]
+    within = Window.partitionBy(*group).orderBy("created_at", F.col("bike_count").asc_nulls_last())
+    seq = measured(hourly.withColumn("prev_bike_count", F.lag("bike_count").over(within)))
+    place = F.struct("created_at", F.col("bike_count").isNull().alias("unknown"), "bike_count")
+    sums = {
+        "readings": F.count(F.lit(1)), "util_sum": F.sum("utilization"), "util_n": F.count("utilization"),
+        "rate_sum": F.sum(load_rate()), "rate_n": F.count(load_rate()),
+        "estimated_rentals": F.sum("rental"), "bikes_in": F.sum(rental_delta("bike_count", "prev_bike_count")),
+    }
+    parts = seq.groupBy(*group).agg(
+        *(total.alias(name) for name, total in sums.items()), F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    in_time = F.col("datum_hour") == F.col("_from")
+    hours = parts.groupBy("station_id", "_from").agg(
+        *(F.max(F.when(in_time, F.col(name))).alias(name) for name in [*sums, "_first"]),
+        F.max("_last").alias("_last"), F.max(F.when(~in_time, F.col("_last"))).alias("_late"),
+    )
+    earlier = Window.partitionBy("station_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("_last").over(earlier), F.col("_late"))
+    first, last = F.col("_first.bike_count"), F.col("_before.bike_count")
+    return hours.withColumn("_before", before).where("readings IS NOT NULL").select(
+        "station_id", F.col("_from").alias("datum_hour"), "readings", "util_sum", "util_n", "rate_sum", "rate_n",
+        (F.col("estimated_rentals") + rental_delta(last, first)).alias("estimated_rentals"),
+        (F.col("bikes_in") + rental_delta(first, last)).alias("bikes_in"),
+    )
+
+
+def hourly_usage(hours: DataFrame) -> DataFrame:
+    """City-wide readings, occupancy and estimated rentals of each hour, from the hours of all stations."""
+    return hours.groupBy("datum_hour").agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("util_sum"), F.sum("util_n")).alias("avg_utilization_rate"),
+        F.sum("estimated_rentals").alias("estimated_rentals"),
     )
 
 
@@ -152,7 +190,7 @@ def fct_bike_weather_hourly(stg: DataFrame, stg_w: DataFrame) -> DataFrame:
     is between two small relations whatever the history length; adaptive
     execution broadcasts whichever side measures small at run time.
     """
-    usage = hourly_usage(readings_with_previous(stg))
+    usage = hourly_usage(station_hours(stg))
     return beside_weather(usage, stg_w).orderBy(F.col("datum_hour").desc())
 
 

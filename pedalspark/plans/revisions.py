@@ -6,18 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalspark.functions.timeslots import forecast_timestamp, hour_bucket
-from pedalspark.operators.sequence import with_previous_known
 from pedalspark.plans.marts import (
     FCT_BIKE_WEATHER_HOURLY_SQL,
-    READING_ORDER,
     READINGS_WITH_PREVIOUS_SQL,
     WEATHER_WIDE_SQL,
     beside_weather,
     hourly_usage,
-    measured,
-    readings_with_previous,
+    station_hours,
 )
-from pedalspark.plans.staging import STG_BIKE_REALTIME_SQL, STG_WEATHER_SQL, stg_weather, typed_readings
+from pedalspark.plans.staging import STG_BIKE_REALTIME_SQL, STG_WEATHER_SQL, dealt_by_hour, stg_weather, typed_readings
 
 #: How many hours local time runs ahead of UTC.
 LEAD_HOURS = 9
@@ -52,7 +49,7 @@ def compared_hours(before: DataFrame, after: DataFrame) -> DataFrame:
     """Hourly figures of two versions of the staged readings side by side, for every hour in either."""
 
     def figures(stg: DataFrame, version: str) -> DataFrame:
-        return hourly_usage(readings_with_previous(stg)).select(
+        return hourly_usage(station_hours(stg)).select(
             "datum_hour",
             F.col("readings").alias(f"readings_{version}"),
             F.col("estimated_rentals").alias(f"rentals_{version}"),
@@ -96,18 +93,13 @@ def hourly_as_published(
     """
     delay = F.make_dt_interval(mins=F.lit(delay_minutes))
     loaded = F.col("created_at").cast("timestamp_ntz").alias("loaded_at")
-    readings = typed_readings(bike_status, loaded)
+    readings = dealt_by_hour(typed_readings(bike_status, loaded))
     readings = readings.groupBy(*(c for c in readings.columns if c != "loaded_at")).agg(F.min("loaded_at").alias("loaded_at"))
     # The first full hour whose refresh came after the load.
     due = hour_bucket(F.col("loaded_at") - delay + F.expr("INTERVAL '0 00:59:59.999999' DAY TO SECOND"))
-    hourly = readings.withColumn("datum_hour", hour_bucket("created_at")).withColumn(
-        "known_from", F.greatest("datum_hour", due)
-    )
-    known = with_previous_known(
-        hourly, ["station_id"], "datum_hour", "known_from", READING_ORDER, "bike_count", "prev_bike_count"
-    )
+    known = station_hours(readings.withColumn("known_from", F.greatest("datum_hour", due)), "known_from")
     forecasts = forecast_items.where(F.col("created_at") <= forecast_timestamp() + delay)
-    return beside_weather(hourly_usage(measured(known)), stg_weather(forecasts))
+    return beside_weather(hourly_usage(known), stg_weather(forecasts))
 
 
 def both_versions(published: DataFrame, final: DataFrame) -> DataFrame:

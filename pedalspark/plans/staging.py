@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalspark.functions.measures import surrogate_key
-from pedalspark.functions.timeslots import forecast_timestamp
+from pedalspark.functions.timeslots import forecast_timestamp, hour_bucket
 
 STG_BIKE_COLUMNS = [
     "bike_status_id", "station_id", "station_name", "rack_count", "bike_count",
@@ -29,17 +29,30 @@ def typed_readings(bike_status: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def dealt_by_hour(readings: DataFrame) -> DataFrame:
+    """Add ``datum_hour`` and bring the readings of each station and hour together in one task.
+
+    Removing repeated readings, ordering a station's hour and adding it up then need no further shuffle. Readings of one
+    station also lie close together on their way, so that its name and position compress well. Splitting by hour
+    keeps the placeholder station from filling one task.
+    """
+    return readings.withColumn("datum_hour", hour_bucket("created_at")).repartition("station_id", "datum_hour")
+
+
+def readings_by_hour(bike_status: DataFrame) -> DataFrame:
+    """The staged readings of :func:`stg_bike_realtime` with their ``datum_hour``, each station's hour in one task."""
+    distinct = dealt_by_hour(typed_readings(bike_status)).distinct()
+    return distinct.select(surrogate_key().alias("bike_status_id"), *STG_BIKE_COLUMNS[1:], "datum_hour")
+
+
 def stg_bike_realtime(bike_status: DataFrame) -> DataFrame:
     """One row per distinct reading, ignoring the load time ``created_at``.
 
     Reloads of one reading collapse; rows that share a station and snapshot but
     differ in any value all survive. ``created_at`` becomes the snapshot's logical
     time (``execution_date``) and ``bike_status_id`` is ``station_id-created_at``.
-    The ``distinct`` is a hash aggregate over all eight columns, so re-deliveries
-    are combined map-side before the shuffle and no single station skews it.
     """
-    typed = typed_readings(bike_status).distinct()
-    return typed.select(surrogate_key().alias("bike_status_id"), *STG_BIKE_COLUMNS[1:])
+    return readings_by_hour(bike_status).drop("datum_hour")
 
 
 STG_BIKE_REALTIME_SQL = """

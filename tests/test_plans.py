@@ -57,3 +57,17 @@ def test_previous_reading_window_is_split_by_hour(spark, tiny_dir):
 def test_station_attributes_avoid_a_full_sort(spark, tiny_dir):
     plan = marts.dim_station(_stg(spark, tiny_dir))._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"HashAggregate\(keys=\[station_id#\d+\], functions=\[partial_max\(", plan)
+
+
+def _moves_of_readings(plan):
+    """Shuffles that deal out single readings or station hours of them, by their keys."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    return [k for k in keys if "station_id" in k and ("created_at" in k or "datum_hour" in k)]
+
+
+@pytest.mark.parametrize("name, times", [
+    ("rentals_by_rain_type", 1), ("station_weather_hourly", 1), ("cell_hourly_usage", 1),
+    ("station_rentals_daily", 1), ("station_net_flow_hourly", 1), ("hourly_mart_as_published", 2),
+])
+def test_readings_are_shuffled_once_for_each_version_of_the_hours(spark, tiny_dir, name, times):
+    assert len(_moves_of_readings(_plan(getattr(jobs, name)(spark, tiny_dir)))) == times
