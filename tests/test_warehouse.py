@@ -2,14 +2,19 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from pedalspark import jobs
-from pedalspark.plans import warehouse
+from pedalspark.plans import ingest, warehouse
 from pedalspark.schemas import BIKE_BACKLOG, BIKE_STATUS, FORECAST_ITEMS, STATION_PAGES
+from pedalspark.session import ensure_checkpoint_dir
 from pedalspark.sinks import published
+from pedalspark.sources.tables import read_table
 
 NOON = dt.datetime(2024, 3, 1, 12)
 LATER = NOON + dt.timedelta(minutes=10)
@@ -97,3 +102,13 @@ def test_rebuild_publishes_marts_and_keeps_its_sources(spark, tiny_dir):
     assert history.select("month").distinct().count() > 11
     assert spark.table("stg_bike_realtime").count() <= history.count()
     assert {name: os.stat(os.path.join(tiny_dir, name)).st_mtime for name in os.listdir(tiny_dir)} == before
+
+
+@pytest.mark.parametrize("job", [jobs.bike_mart_refresh, jobs.bike_time_repair])
+def test_staged_readings_are_kept_by_columns(spark, tiny_dir, job):
+    """A checkpoint of all readings takes many times the room of the raw table."""
+    ensure_checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("*"))
+    job(spark, tiny_dir).collect()
+    assert set(folder.glob("*")) == before
