@@ -112,3 +112,14 @@ def test_staged_readings_are_kept_by_columns(spark, tiny_dir, job):
     before = set(folder.glob("*"))
     job(spark, tiny_dir).collect()
     assert set(folder.glob("*")) == before
+
+
+def test_combining_the_history_leaves_its_rows_in_place(spark, tiny_dir):
+    raw, backlog, pages = (read_table(spark, tiny_dir, n) for n in ("bike_status", "bike_backlog", "station_pages"))
+    landed = ingest.station_snapshot_rows(pages)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = warehouse.combined_readings(raw, backlog, landed, pages)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"BroadcastHashJoin \[execution_date#\d+\], \[execution_date#\d+\], LeftAnti", plan)
