@@ -231,13 +231,16 @@ def station_history(stg: DataFrame) -> DataFrame:
     """Versions of each station's attributes: periods of one name and position.
 
     Readings are first reduced to one row per station and instant (choosing
-    attributes as the dimension does), so the window runs over instants, not
-    readings, and the placeholder station listed once per dock weighs no more
-    than any other.
+    attributes as the dimension does), then to the versions within each day. Only
+    these are put in order over a station's whole history, so no task holds more than
+    a few rows for each day of its stations. Repeated readings change nothing.
     """
+    day = ["station_id", "day"]
     per_instant = (
         stg.where(F.col("station_id").isNotNull())
-        .groupBy("station_id", "created_at")
+        .withColumn("day", F.to_date("created_at"))
+        .repartition(*day)
+        .groupBy(*day, "created_at")
         .agg(
             F.min(F.struct(
                 F.col("station_name").isNull(), F.col("station_name"),
@@ -246,21 +249,23 @@ def station_history(stg: DataFrame) -> DataFrame:
             )).alias("a")
         )
         .select(
-            "station_id", "created_at",
+            *day, "created_at",
             F.col("a.station_name").alias("station_name"),
             F.col("a.latitude").alias("latitude"),
             F.col("a.longitude").alias("longitude"),
         )
     )
     state = F.struct("station_name", "latitude", "longitude")
-    r = runs(per_instant, ["station_id"], "created_at", state)
+    attributes = [F.first(c).alias(c) for c in ("station_name", "latitude", "longitude")]
+    daily = runs(per_instant, day, "created_at", state).groupBy(*day, "_run").agg(
+        F.min("created_at").alias("created_at"), *attributes, F.count(F.lit(1)).alias("n")
+    )
+    r = runs(daily.drop("day", "_run"), ["station_id"], "created_at", state)
     return r.groupBy("station_id", "_run").agg(
         F.min("created_at").alias("valid_from"),
         F.max_by("_next", "created_at").alias("valid_to"),
-        F.first("station_name").alias("station_name"),
-        F.first("latitude").alias("latitude"),
-        F.first("longitude").alias("longitude"),
-        F.count(F.lit(1)).alias("readings"),
+        *attributes,
+        F.sum("n").alias("readings"),
     ).select("station_id", "valid_from", "valid_to", "station_name", "latitude", "longitude", "readings")
 
 

@@ -71,3 +71,9 @@ def _moves_of_readings(plan):
 ])
 def test_readings_are_shuffled_once_for_each_version_of_the_hours(spark, tiny_dir, name, times):
     assert len(_moves_of_readings(_plan(getattr(jobs, name)(spark, tiny_dir)))) == times
+
+
+def test_station_history_orders_readings_within_days(spark, tiny_dir):
+    plan = jobs.station_history(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    windows = [line for line in plan.splitlines() if re.search(r"Window \[", line)]
+    assert any(re.search(r"\[station_id#\d+, day#\d+\], ", line) for line in windows)
