@@ -77,3 +77,12 @@ def test_station_history_orders_readings_within_days(spark, tiny_dir):
     plan = jobs.station_history(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
     windows = [line for line in plan.splitlines() if re.search(r"Window \[", line)]
     assert any(re.search(r"\[station_id#\d+, day#\d+\], ", line) for line in windows)
+
+
+def test_reconciliation_finds_shared_snapshots_without_moving_the_history(spark, tiny_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.landing_reconciliation(spark, tiny_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)

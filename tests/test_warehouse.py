@@ -14,6 +14,7 @@ from pedalspark.plans import ingest, warehouse
 from pedalspark.schemas import BIKE_BACKLOG, BIKE_STATUS, FORECAST_ITEMS, STATION_PAGES
 from pedalspark.session import ensure_checkpoint_dir
 from pedalspark.sinks import published
+from pedalspark.sinks.writers import load_time
 from pedalspark.sources.tables import read_table
 
 NOON = dt.datetime(2024, 3, 1, 12)
@@ -116,7 +117,7 @@ def test_staged_readings_are_kept_by_columns(spark, tiny_dir, job):
 
 def test_combining_the_history_leaves_its_rows_in_place(spark, tiny_dir):
     raw, backlog, pages = (read_table(spark, tiny_dir, n) for n in ("bike_status", "bike_backlog", "station_pages"))
-    landed = ingest.station_snapshot_rows(pages)
+    landed = ingest.station_snapshot_rows(pages).withColumn("created_at", load_time())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = warehouse.combined_readings(raw, backlog, landed, pages)._jdf.queryExecution().executedPlan().toString()
