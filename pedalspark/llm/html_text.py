@@ -71,7 +71,8 @@ CLOSED_BY = {
 }
 #: Different pages that must have a text in the same slot before it can belong to the frame.
 REPEATS = 3
-#: Parts of a wrapper. Pages that share little would let it grow without end; a text without a slot always stays.
+#: Parts of a wrapper. Pages that share little would let it grow without end; where it has no slot for a text, the
+#: elements around the text take the slot's place.
 WIDEST = 1000
 REPEATED = re.compile(r"((?:<[^>]*>){1,12}?)\1+")
 
@@ -240,7 +241,8 @@ def align(one: str, other: str) -> str:
     """The wrapper that covers all pages of two wrappers.
 
     A stretch that one side repeats becomes a group on both sides; what remains on one side only
-    becomes optional. Beyond ``WIDEST`` parts nothing more of the other side is added.
+    becomes optional. Beyond ``WIDEST`` parts nothing more of the other side is added; texts there are
+    placed by their elements (see :func:`element_slot`).
     """
     if one == other:
         return one
@@ -274,7 +276,7 @@ def _matched_nodes(pattern: str, wrapper: str) -> list[tuple[list[str], bool, in
 def match_slots(stream: list[str], wrapper: str) -> dict[int, str]:
     """The wrapper's slot for each text of a page's tag stream, by the text's place in the stream.
 
-    Texts that the wrapper has no slot for are left out.
+    Texts that the wrapper has no slot for are left out; :func:`element_slot` places them.
     """
     slots, at = {}, 0
     for tags, repeats, place in _matched_nodes(pattern_of(stream), wrapper):
@@ -383,11 +385,19 @@ def _code(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def element_slot(block: Block) -> str:
+    """The place of a text by the two elements next around it, which needs no wrapper."""
+    return "/" + "/".join(block.within[-2:])
+
+
 FILLED = "host string, slot string, text bigint, page bigint"
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts outside the region with their slots; ``page`` is the same for pages with the same text."""
+    """Texts outside the region with their slots; ``page`` is the same for pages with the same text.
+
+    Every text also counts for its elements, so that those count alike on pages that the wrapper covers or not.
+    """
     for batch in batches:
         rows = set()
         for host, html, wrapper, region in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -398,9 +408,11 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots = match_slots(page.stream, wrapper)
             code = _code("\n".join(b.text for b in inside or page.blocks))
             rows.update(
-                (host, slots[b.place], _code(b.text), code)
+                (host, slot, _code(b.text), code)
                 for b in page.blocks
-                if b.place in slots and not _in_region(b, region)
+                if not _in_region(b, region)
+                for slot in (slots.get(b.place), element_slot(b))
+                if slot is not None
             )
         columns = list(zip(*rows, strict=True)) or [()] * 4
         kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
@@ -431,13 +443,14 @@ def main_text(
     """The page's blocks, one a line, without texts that repeat in the ``frame`` slots of the host's ``wrapper``.
 
     Blocks of the ``region`` always stay. Headings and other text beside it stay as they differ from page to page.
+    A text for which the wrapper has no slot is judged by its place among the page's elements.
     """
     page, frame = read_page(html), set(frame or ())
     slots = match_slots(page.stream, wrapper) if wrapper and frame else {}
     return "\n".join(
         b.text
         for b in page.blocks
-        if not slots or _in_region(b, region) or f"{slots.get(b.place)} {_code(b.text)}" not in frame
+        if not frame or _in_region(b, region) or f"{slots.get(b.place) or element_slot(b)} {_code(b.text)}" not in frame
     )
 
 

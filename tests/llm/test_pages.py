@@ -158,3 +158,13 @@ def test_varied_pages_leave_wrappers_bounded_and_lose_no_text(spark):
     wrapper = html_text.infer_wrappers(pages).first()
     assert len(html_text._nodes(wrapper.wrapper)) <= html_text.WIDEST and wrapper.pages == 300
     assert sorted(r.text for r in html_text.extract_text(pages).collect()) == sorted(texts)
+
+
+def test_repeated_texts_beyond_a_wrapper_are_frame(spark):
+    """Made-up pages of one host, the first of which fills its wrapper."""
+    stories = [f"Words of page {i} " * 9 for i in range(6)]
+    page = '<article><p>{}</article><section class="legal"><p>All rights reserved</section>'
+    html = ["".join(f'<div class="a{i}">' for i in range(html_text.WIDEST))] + [page.format(story) for story in stories]
+    pages = spark.createDataFrame([(i, "http://a.org/", text, 0) for i, text in enumerate(html)], PAGE).coalesce(1)
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {0: "", **{i: story.strip() for i, story in enumerate(stories, 1)}}
