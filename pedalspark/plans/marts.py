@@ -138,34 +138,52 @@ def station_hours(stg: DataFrame, known_from: str = "datum_hour") -> DataFrame:
     that came too late for their own hour aren't counted, but later hours see them as earlier readings.
     """
     hourly = stg if "datum_hour" in stg.columns else stg.withColumn("datum_hour", hour_bucket("created_at"))
-    hourly = hourly.withColumn("_from", F.col(known_from))
-    group = ["station_id", "datum_hour", "_from"]
+    late = known_from != "datum_hour"
+    group = ["station_id", "datum_hour", *([known_from] if late else [])]
     within = Window.partitionBy(*group).orderBy("created_at", F.col("bike_count").asc_nulls_last())
-    seq = measured(hourly.withColumn("prev_bike_count", F.lag("bike_count").over(within)))
-    place = F.struct("created_at", F.col("bike_count").isNull().alias("unknown"), "bike_count")
+    seq = measured(
+        hourly.withColumn("prev_bike_count", F.lag("bike_count").over(within))
+        .withColumn("_begins", F.lag(F.lit(1)).over(within).isNull())
+        .withColumn("_ends", F.lead(F.lit(1)).over(within).isNull())
+    )
     sums = {
         "readings": F.count(F.lit(1)), "util_sum": F.sum("utilization"), "util_n": F.count("utilization"),
         "rate_sum": F.sum(load_rate()), "rate_n": F.count(load_rate()),
         "estimated_rentals": F.sum("rental"), "bikes_in": F.sum(rental_delta("bike_count", "prev_bike_count")),
     }
-    parts = seq.groupBy(*group).agg(
-        *(total.alias(name) for name, total in sums.items()), F.min(place).alias("_first"), F.max(place).alias("_last")
-    )
-    in_time = F.col("datum_hour") == F.col("_from")
-    hours = parts.groupBy("station_id", "_from").agg(
-        *(F.max(F.when(in_time, F.col(name))).alias(name) for name in [*sums, "_first"]),
-        F.max("_last").alias("_last"), F.max(F.when(~in_time, F.col("_last"))).alias("_late"),
-    )
-    earlier = Window.partitionBy("station_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max("_last").over(earlier), F.col("_late"))
-    first, last = F.col("_first.bike_count"), F.col("_before.bike_count")
-    return hours.withColumn("_before", before).where("readings IS NOT NULL").select(
-        "station_id", F.col("_from").alias("datum_hour"), "readings", "util_sum", "util_n", "rate_sum", "rate_n",
+    # Plain maxima pick the first and last count: a maximum of structs would need a sorting aggregate.
+    ends = {"_first": F.max(F.when(F.col("_begins"), F.col("bike_count"))), "_last": F.max(F.when(F.col("_ends"), F.col("bike_count")))}
+    if late:
+        ends["_at"] = F.max("created_at")
+    hours = seq.groupBy(*group).agg(*(value.alias(name) for name, value in {**sums, **ends}.items()))
+    if late:
+        hours = _hours_as_known(hours, known_from, [*sums, "_first"])
+    else:
+        hours = hours.withColumn("_before", F.lag("_last").over(Window.partitionBy("station_id").orderBy("datum_hour")))
+    first, last = F.col("_first"), F.col("_before")
+    return hours.select(
+        "station_id", "datum_hour", "readings", "util_sum", "util_n", "rate_sum", "rate_n",
         (F.col("estimated_rentals") + rental_delta(last, first)).alias("estimated_rentals"),
         (F.col("bikes_in") + rental_delta(first, last)).alias("bikes_in"),
     )
 
 
+def _hours_as_known(parts: DataFrame, known_from: str, figures: list[str]) -> DataFrame:
+    """Hours whose readings were known in time, with the bikes (``_before``) of the newest earlier reading known by then.
+
+    ``parts`` has a row for each station, hour and first hour for which its readings were known.
+    """
+    in_time = F.col("datum_hour") == F.col(known_from)
+    place = F.struct(F.col("_at"), F.col("_last").isNull().alias("unknown"), F.col("_last").alias("bikes"))
+    hours = parts.groupBy("station_id", F.col(known_from).alias("_from")).agg(
+        *(F.max(F.when(in_time, F.col(name))).alias(name) for name in figures),
+        F.max(place).alias("_newest"), F.max(F.when(~in_time, place)).alias("_late"),
+    )
+    earlier = Window.partitionBy("station_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("_newest").over(earlier), F.col("_late"))
+    return hours.withColumn("_before", before["bikes"]).where("readings IS NOT NULL").withColumnRenamed("_from", "datum_hour")
+
+
 def hourly_usage(hours: DataFrame) -> DataFrame:
     """City-wide readings, occupancy and estimated rentals of each hour, from the hours of all stations."""
     return hours.groupBy("datum_hour").agg(

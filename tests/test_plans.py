@@ -86,3 +86,8 @@ def test_reconciliation_finds_shared_snapshots_without_moving_the_history(spark,
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+
+
+def test_hours_are_added_up_without_sorting_aggregates(spark, tiny_dir):
+    hours = marts.station_hours(_stg(spark, tiny_dir))
+    assert "SortAggregate" not in hours._jdf.queryExecution().sparkPlan().toString()
