@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pedalspark import jobs
-from pedalspark.plans import marts, staging
+from pedalspark.plans import marts, refresh, staging
 from pedalspark.sources.tables import read_table
 
 
@@ -91,3 +91,10 @@ def test_reconciliation_finds_shared_snapshots_without_moving_the_history(spark,
 def test_hours_are_added_up_without_sorting_aggregates(spark, tiny_dir):
     hours = marts.station_hours(_stg(spark, tiny_dir))
     assert "SortAggregate" not in hours._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_stored_readings_take_no_room_for_their_key(spark, tiny_dir):
+    raw = read_table(spark, tiny_dir, "bike_status")
+    stored, staged = refresh.stored_readings(raw), staging.readings_by_hour(raw)
+    assert "bike_status_id" not in spark.read.parquet(*stored.inputFiles()).columns
+    assert stored.columns == staged.columns and stored.exceptAll(staged).isEmpty() and staged.exceptAll(stored).isEmpty()
