@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pedalspark import jobs
-from pedalspark.plans import marts, refresh, staging
+from pedalspark.plans import availability, marts, refresh, staging
 from pedalspark.sources.tables import read_table
 
 
@@ -98,3 +98,9 @@ def test_stored_readings_take_no_room_for_their_key(spark, tiny_dir):
     stored, staged = refresh.stored_readings(raw), staging.readings_by_hour(raw)
     assert "bike_status_id" not in spark.read.parquet(*stored.inputFiles()).columns
     assert stored.columns == staged.columns and stored.exceptAll(staged).isEmpty() and staged.exceptAll(stored).isEmpty()
+
+
+def test_situations_are_stored_by_columns(spark, tiny_dir):
+    raw, items = (read_table(spark, tiny_dir, name) for name in ("bike_status", "forecast_items"))
+    situations = availability.stored_situations(staging.typed_readings(raw), items)
+    assert "parquet" in situations.select("bikes")._jdf.queryExecution().sparkPlan().toString()
