@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pedalspark.functions.text import strict_cast
@@ -136,19 +139,26 @@ def station_hours(stg: DataFrame, known_from: str = "datum_hour") -> DataFrame:
 
     ``known_from`` names a column with the first hour for which a reading was known, its own at the earliest. Readings
     that came too late for their own hour aren't counted, but later hours see them as earlier readings.
+
+    ``stg`` may also hold the rows of :func:`counts_by_hour`. Repeated ones lie next to each other in an hour's order, so they
+    are left out there, which takes far less memory than removing them before.
     """
     hourly = stg if "datum_hour" in stg.columns else stg.withColumn("datum_hour", hour_bucket("created_at"))
     late = known_from != "datum_hour"
     group = ["station_id", "datum_hour", *([known_from] if late else [])]
-    within = Window.partitionBy(*group).orderBy("created_at", F.col("bike_count").asc_nulls_last())
+    values = ["rack_count", "shared_count", "attributes"] if "attributes" in stg.columns else []
+    within = Window.partitionBy(*group).orderBy("created_at", F.col("bike_count").asc_nulls_last(), *values)
     seq = measured(
         hourly.withColumn("prev_bike_count", F.lag("bike_count").over(within))
         .withColumn("_begins", F.lag(F.lit(1)).over(within).isNull())
         .withColumn("_ends", F.lead(F.lit(1)).over(within).isNull())
+        .withColumn("_new", _differs_from_previous(["created_at", "bike_count", *values], within) if values else F.lit(True))
     )
+    # Repeated rows have no falls or rises between them, so only counts and means must leave them out.
+    utilization, rate = F.when(F.col("_new"), F.col("utilization")), F.when(F.col("_new"), load_rate())
     sums = {
-        "readings": F.count(F.lit(1)), "util_sum": F.sum("utilization"), "util_n": F.count("utilization"),
-        "rate_sum": F.sum(load_rate()), "rate_n": F.count(load_rate()),
+        "readings": F.count_if("_new"), "util_sum": F.sum(utilization), "util_n": F.count(utilization),
+        "rate_sum": F.sum(rate), "rate_n": F.count(rate),
         "estimated_rentals": F.sum("rental"), "bikes_in": F.sum(rental_delta("bike_count", "prev_bike_count")),
     }
     # Plain maxima pick the first and last count: a maximum of structs would need a sorting aggregate.
@@ -168,6 +178,12 @@ def station_hours(stg: DataFrame, known_from: str = "datum_hour") -> DataFrame:
     )
 
 
+def _differs_from_previous(values: list[str], order: WindowSpec) -> Column:
+    """Whether a row is the first of its window or differs from the one before in any of the ``values``."""
+    same = reduce(and_, (F.lag(v).over(order).eqNullSafe(F.col(v)) for v in values))
+    return F.lag(F.lit(1)).over(order).isNull() | ~same
+
+
 def _hours_as_known(parts: DataFrame, known_from: str, figures: list[str]) -> DataFrame:
     """Hours whose readings were known in time, with the bikes (``_before``) of the newest earlier reading known by then.
 

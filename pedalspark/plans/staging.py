@@ -45,6 +45,25 @@ def readings_by_hour(bike_status: DataFrame) -> DataFrame:
     return distinct.select(surrogate_key().alias("bike_status_id"), *STG_BIKE_COLUMNS[1:], "datum_hour")
 
 
+def reading_counts(bike_status: DataFrame) -> DataFrame:
+    """The counts of all readings, repeated rows included, for figures that don't show names and positions.
+
+    Such figures need a reading's name and position only to tell different readings of one instant apart. So
+    a 64-bit hash, ``attributes``, stands for these three: rows take half of the room on their way and in a task's memory.
+    Only rows that agree in station, instant and all counts are told apart by it.
+    """
+    # The zeros keep a missing value from looking like one that is missing next to it.
+    attributes = F.xxhash64("station_name", F.lit(0), "latitude", F.lit(0), "longitude")
+    return typed_readings(bike_status).select(
+        "created_at", "rack_count", attributes.alias("attributes"), "station_id", "bike_count", "shared_count"
+    )
+
+
+def counts_by_hour(bike_status: DataFrame) -> DataFrame:
+    """The rows of :func:`reading_counts` with their ``datum_hour``, each station's hour in one task."""
+    return dealt_by_hour(reading_counts(bike_status))
+
+
 def stg_bike_realtime(bike_status: DataFrame) -> DataFrame:
     """One row per distinct reading, ignoring the load time ``created_at``.
 

@@ -104,3 +104,8 @@ def test_situations_are_stored_by_columns(spark, tiny_dir):
     raw, items = (read_table(spark, tiny_dir, name) for name in ("bike_status", "forecast_items"))
     situations = availability.stored_situations(staging.typed_readings(raw), items)
     assert "parquet" in situations.select("bikes")._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_station_hours_are_added_up_without_names_and_positions(spark, tiny_dir):
+    for job in (jobs.cell_hourly_usage, jobs.rentals_by_rain_type, jobs.station_rentals_daily):
+        assert not re.search(r"keys=\[[^\]]*station_name", _plan(job(spark, tiny_dir)))

@@ -76,3 +76,15 @@ def test_history_of_a_renamed_station(spark):
         (_at(0), _at(20), "Gate", 2), (_at(20), _at(30), "New gate", 1),
         (_at(30), _at(40), "Gate", 1), (_at(40), None, None, 1),
     ]
+
+
+def test_hours_count_repeated_rows_once_and_different_docks_apart(spark):
+    same = (10, "Dock", 4, 40, 37.5, 127.0, "A", _at(0), DAY)
+    rows = [same, same, (*same[:8], NEXT)]
+    rows += [(*same[:4], *place, *same[6:]) for place in ((None, 127.0), (127.0, None), (None, None), (37.5, 127.1))]
+    rows += [(10, None, *same[2:]), (10, "Dock", 4, None, *same[4:]), (None, *same[1:]), (10, "Dock", None, *same[3:])]
+    rows += [(10, "Dock", None, *same[3:]), (10, "Dock", 1, 10, 37.5, 127.0, "A", _at(70), DAY), (10, "Lost", 1, 10, 1.0, 1.0, None, _at(0), DAY)]
+    raw = spark.createDataFrame(rows, BIKE_STATUS)
+    found = _found(marts.station_hours(staging.counts_by_hour(raw)))
+    assert found == _found(marts.station_hours(staging.readings_by_hour(raw)))
+    assert [(row[0], row[1], row[2], row[7]) for row in found] == [("A", DAY, 9, 0), ("A", _at(60), 1, 0), (None, DAY, 1, 0)]
