@@ -52,16 +52,18 @@ def station_cells(dim: DataFrame) -> DataFrame:
     )
 
 
-def _station_hours_with_weather(stg: DataFrame, dim: DataFrame, stg_w: DataFrame) -> DataFrame:
-    hours = station_hours(stg).where("station_id IS NOT NULL").join(station_cells(dim), "station_id", "left")
-    wide = forecast_wide_hourly(stg_w)
+def _station_hours_in_cells(stg: DataFrame, dim: DataFrame) -> DataFrame:
+    return station_hours(stg).where("station_id IS NOT NULL").join(station_cells(dim), "station_id", "left")
+
+
+def _beside_cell_weather(hours: DataFrame, stg_w: DataFrame) -> DataFrame:
     # Cells and hours are few next to readings; the forecast side is small.
-    return hours.join(wide, ["nx", "ny", "datum_hour"], "left")
+    return hours.join(forecast_wide_hourly(stg_w), ["nx", "ny", "datum_hour"], "left")
 
 
 def station_weather_hourly(stg: DataFrame, dim: DataFrame, stg_w: DataFrame) -> DataFrame:
     """Per station and hour: readings, utilization, rentals and the station cell's forecast."""
-    return _station_hours_with_weather(stg, dim, stg_w).select(
+    return _beside_cell_weather(_station_hours_in_cells(stg, dim), stg_w).select(
         "station_id", "datum_hour", "readings",
         (F.col("util_sum") / F.col("util_n")).alias("avg_utilization_rate"),
         "estimated_rentals", "nx", "ny", *WEATHER_COLUMNS,
@@ -104,14 +106,14 @@ LEFT JOIN w ON w.nx = d.nx AND w.ny = d.ny AND w.datum_hour = h.datum_hour
 
 def cell_hourly_usage(stg: DataFrame, dim: DataFrame, stg_w: DataFrame) -> DataFrame:
     """Per cell and hour: stations, readings, utilization over all readings, rentals, forecast."""
-    sh = _station_hours_with_weather(stg, dim, stg_w)
-    return sh.groupBy("nx", "ny", "datum_hour").agg(
+    cells = _station_hours_in_cells(stg, dim).groupBy("nx", "ny", "datum_hour").agg(
         F.count(F.lit(1)).alias("stations"),
         F.sum("readings").cast("long").alias("readings"),
         (F.sum("util_sum") / F.sum("util_n")).alias("avg_utilization_rate"),
         F.sum("estimated_rentals").cast("long").alias("estimated_rentals"),
-        *[F.max(c).alias(c) for c in WEATHER_COLUMNS],
     )
+    # Stations are added up first, so that only a row for each cell and hour meets the forecasts.
+    return _beside_cell_weather(cells, stg_w)
 
 
 CELL_HOURLY_USAGE_SQL = f"""

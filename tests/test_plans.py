@@ -109,3 +109,9 @@ def test_situations_are_stored_by_columns(spark, tiny_dir):
 def test_station_hours_are_added_up_without_names_and_positions(spark, tiny_dir):
     for job in (jobs.cell_hourly_usage, jobs.rentals_by_rain_type, jobs.station_rentals_daily):
         assert not re.search(r"keys=\[[^\]]*station_name", _plan(job(spark, tiny_dir)))
+
+
+def test_cells_are_added_up_before_they_meet_forecasts(spark, tiny_dir):
+    lines = jobs.cell_hourly_usage(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = next(i for i, line in enumerate(lines) if re.search(r"Join LeftOuter.*datum_hour", line))
+    assert joined < next(i for i, line in enumerate(lines) if "Aggregate [nx" in line)
