@@ -115,3 +115,10 @@ def test_cells_are_added_up_before_they_meet_forecasts(spark, tiny_dir):
     lines = jobs.cell_hourly_usage(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     joined = next(i for i, line in enumerate(lines) if re.search(r"Join LeftOuter.*datum_hour", line))
     assert joined < next(i for i, line in enumerate(lines) if "Aggregate [nx" in line)
+
+
+@pytest.mark.parametrize("name", ["last_update", "snapshot_kpis", "station_map"])
+def test_only_the_newest_snapshot_is_moved(spark, tiny_dir, name):
+    lines = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moves = [i for i, line in enumerate(lines) if "RepartitionByExpression" in line]
+    assert moves and all("scalar-subquery" in "".join(lines[i:i + 4]) for i in moves)
