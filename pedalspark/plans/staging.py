@@ -64,6 +64,11 @@ def counts_by_hour(bike_status: DataFrame) -> DataFrame:
     return dealt_by_hour(reading_counts(bike_status))
 
 
+def counts_by_snapshot(bike_status: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`reading_counts`, each snapshot in one task."""
+    return reading_counts(bike_status).repartition("created_at").distinct()
+
+
 def stg_bike_realtime(bike_status: DataFrame) -> DataFrame:
     """One row per distinct reading, ignoring the load time ``created_at``.
 

@@ -122,3 +122,8 @@ def test_only_the_newest_snapshot_is_moved(spark, tiny_dir, name):
     lines = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     moves = [i for i, line in enumerate(lines) if "RepartitionByExpression" in line]
     assert moves and all("scalar-subquery" in "".join(lines[i:i + 4]) for i in moves)
+
+
+def test_quantiles_need_no_second_shuffle(spark, tiny_dir):
+    plan = _plan(jobs.load_rate_quantiles_approx(spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_percentile" in plan
