@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalspark.functions.measures import surrogate_key
@@ -39,9 +39,19 @@ def dealt_by_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("datum_hour", hour_bucket("created_at")).repartition("station_id", "datum_hour")
 
 
+def without_repeats(readings: DataFrame) -> DataFrame:
+    """One of all equal rows, for the rows of :func:`dealt_by_hour`.
+
+    They are found by sorting each task's rows once. ``distinct`` would keep all of them in two hash tables.
+    """
+    keys = ["station_id", "datum_hour"]
+    alike = Window.partitionBy(*keys, *(c for c in readings.columns if c not in keys)).orderBy(F.lit(1))
+    return readings.withColumn("_copy", F.row_number().over(alike)).where("_copy = 1").drop("_copy")
+
+
 def readings_by_hour(bike_status: DataFrame) -> DataFrame:
     """The staged readings of :func:`stg_bike_realtime` with their ``datum_hour``, each station's hour in one task."""
-    distinct = dealt_by_hour(typed_readings(bike_status)).distinct()
+    distinct = without_repeats(dealt_by_hour(typed_readings(bike_status)))
     return distinct.select(surrogate_key().alias("bike_status_id"), *STG_BIKE_COLUMNS[1:], "datum_hour")
 
 

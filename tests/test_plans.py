@@ -127,3 +127,8 @@ def test_only_the_newest_snapshot_is_moved(spark, tiny_dir, name):
 def test_quantiles_need_no_second_shuffle(spark, tiny_dir):
     plan = _plan(jobs.load_rate_quantiles_approx(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_percentile" in plan
+
+
+def test_repeated_readings_are_found_without_hash_tables(spark, tiny_dir):
+    plan = _plan(_stg(spark, tiny_dir))
+    assert "HashAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
