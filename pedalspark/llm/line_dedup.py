@@ -139,6 +139,31 @@ def _candidates(firsts: DataFrame, laters: DataFrame) -> DataFrame:
     )
 
 
+def _needed(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    """Lines whose full sets are needed, together for each document: ``doc_id, wanted``.
+
+    A line is ``paired`` if it is in one of the pairs, and ``common`` if it has an entry with a common shingle.
+    """
+    paired = pairs.select(F.explode(F.array("first", "later")).alias("at"), F.lit(True).alias("paired"), F.lit(False).alias("common"))
+    lines = paired.union(common.select("at", F.lit(False), F.lit(True))).groupBy("at").agg(
+        F.max("paired").alias("paired"), F.max("common").alias("common")
+    )
+    return lines.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("at.line", "paired", "common")).alias("wanted")
+    )
+
+
+def _contents(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """The needed lines with their ``content``. Documents are moved once, and lines are picked where these arrive."""
+    split = documents.join(needed, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
+    picked = F.transform("wanted", lambda one: F.struct(one, F.get("lines", one["line"]).alias("content")))
+    return (
+        split.select("doc_id", F.inline(picked).alias("one", "content"))
+        .filter("content IS NOT NULL")
+        .select(F.struct("doc_id", "one.line").alias("at"), "one.paired", "one.common", "content")
+    )
+
+
 def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Later lines of the pairs whose full sets are similar: ``at``. Only the sets of the pairs' lines are moved."""
     wanted = pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()
@@ -195,21 +220,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     seldom = index.filter(F.col("lines") <= COMMON)
     pairs = kept(_candidates(seldom, seldom), "pairs")
-    common = kept(index.filter(F.col("lines") > COMMON).select("at").distinct(), "common")
-    needed = kept(pairs.select(F.explode(F.array("first", "later")).alias("at")).union(common).distinct(), "needed")
-    texts = documents.join(needed.select(F.col("at.doc_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    needed = _needed(pairs, index.filter(F.col("lines") > COMMON))
     sets = kept(
-        _lines(texts)
-        .select(F.struct("doc_id", "line").alias("at"), "content")
-        .join(needed, "at", "left_semi")
-        .select("at", _words(F.col("content")).alias("words"))
-        .select("at", _shingles(F.col("words")).alias("shingles")),
+        _contents(documents, needed)
+        .select("at", "paired", "common", _words(F.col("content")).alias("words"))
+        .select("at", "paired", "common", _shingles(F.col("words")).alias("shingles")),
         "sets",
     )
-    matched = kept(_matched(pairs, sets), "matched")
+    matched = kept(_matched(pairs, sets.filter("paired")), "matched")
 
     # Two similar lines that share only common shingles in front are both here, whatever the order.
-    crowded = sets.join(common, "at", "left_semi")
+    crowded = sets.filter("common").select("at", "shingles")
     ordered = crowded.select(
         "at", F.size("shingles").alias("size"), _signature(F.col("shingles")).alias("signature"),
         _rarest_first(F.col("shingles"), _rarity(crowded)).alias("ordered")
@@ -221,9 +242,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # One earlier match is enough, so most lines of a large group only meet the first one of each shingle.
     heads = rarest.groupBy("shingle").agg(F.min(F.struct("at", "size", "place", "signature")).alias("head")).select("shingle", "head.*")
     met = kept(_candidates(heads, rarest), "head_pairs")
-    matched = kept(matched.union(_matched(met, sets)).distinct(), "matched_heads")
+    matched = kept(matched.union(_matched(met, crowded)).distinct(), "matched_heads")
     left = rarest.join(matched, "at", "left_anti")
-    matched = matched.union(_matched(kept(_candidates(rarest, left), "other_pairs"), sets))
+    matched = matched.union(_matched(kept(_candidates(rarest, left), "other_pairs"), crowded))
 
     verdicts = firsts.select("digest", "at").join(matched.withColumn("repeats", F.lit(True)), "at", "left")
     return (

@@ -304,6 +304,21 @@ def test_many_variants_of_one_line(spark):
     assert {tuple(r) for r in line_dedup.repeated_lines(documents).collect()} == expected
 
 
+def test_lines_are_picked_where_their_documents_arrive(spark):
+    # Made-up documents; two rows share an id, and one of them has fewer lines.
+    documents = spark.createDataFrame([(1, "a\nb\nc"), (1, "d"), (2, None), (3, "e\n\nf"), (4, "g")], "doc_id long, text string")
+    at = "struct<doc_id: long, line: int>"
+    pairs = spark.createDataFrame([((1, 0), (3, 2)), ((1, 0), (2, 0))], f"first {at}, later {at}")
+    common = spark.createDataFrame([((1, 0),), ((1, 2),), ((1, 2),), ((3, 1),)], f"at {at}")
+    needed = line_dedup._needed(pairs, common).localCheckpoint()
+    contents = line_dedup._contents(documents, needed)
+    assert sorted((*r["at"], r.paired, r.common, r.content) for r in contents.collect()) == [
+        (1, 0, True, True, "a"), (1, 0, True, True, "d"), (1, 2, False, True, "c"), (3, 1, False, True, ""), (3, 2, True, False, "f"),
+    ]
+    # Only whole documents are joined, not their lines once more.
+    assert contents._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_documents_without_repeated_lines(documents):
     shorter = line_dedup.without_repeated_lines(documents)
     assert shorter.columns == documents.columns
